@@ -121,3 +121,19 @@ def round_half_even_2(c: str | Column) -> Column:
 def month_of(ts: str | Column) -> Column:
     """First day of the timestamp's month, as DATE."""
     return F.trunc(F.to_date(_col(ts)), "month")
+
+
+# Sums are accumulated as decimals with six fractional digits: exact for the cent and
+# microsecond values trips carry, so a report does not change with the partitioning
+# or task order, and ties in the two-decimal rounding always break the same way.
+EXACT_SUM_TYPE = "decimal(28,6)"
+
+
+def exact_sum(c: str | Column) -> Column:
+    """Sum of a DOUBLE column accumulated exactly, returned as DOUBLE."""
+    return F.sum(_col(c).cast(EXACT_SUM_TYPE)).cast("double")
+
+
+def exact_mean(c: str | Column) -> Column:
+    """Arithmetic mean from the exact sum and the count of non-null values."""
+    return exact_sum(c) / F.count(_col(c))

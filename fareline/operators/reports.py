@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from fareline.functions.trips import (
     day_type,
+    exact_mean,
+    exact_sum,
     iso_week_key,
     legacy_week_key,
     rate_category,
@@ -58,7 +60,7 @@ def weekly_aggregates() -> list:
         out += [
             F.min(source).alias(f"min_{name}"),
             F.max(source).alias(f"max_{name}"),
-            F.avg(source).alias(f"mean_{name}"),
+            exact_mean(source).alias(f"mean_{name}"),
         ]
     out.append(F.count("total_amount").alias("total_services"))
     return out
@@ -120,8 +122,8 @@ def monthly_stats(clean: DataFrame) -> DataFrame:
         .groupBy("rate_category", "year_month", "day_type")
         .agg(
             F.count("trip_distance").alias("services"),
-            F.sum("trip_distance").alias("distances"),
-            F.sum("passenger_count").alias("passengers"),
+            exact_sum("trip_distance").alias("distances"),
+            exact_sum("passenger_count").alias("passengers"),
         )
         .select(*MONTHLY_REPORT_COLUMNS)
     )

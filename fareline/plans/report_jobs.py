@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from fareline.functions.trips import (
     DROPOFF,
     PICKUP,
+    exact_mean,
+    exact_sum,
     iso_week_key,
     legacy_week_key,
     rate_category,
@@ -83,9 +85,9 @@ def daily_trip_stats(spark: SparkSession, tables_dir: str, start: str = FULL_STA
         .groupBy("year_month_day")
         .agg(
             F.count(F.lit(1)).alias("trips"),
-            F.sum("trip_distance").alias("distances"),
-            F.sum("total_amount").alias("amounts"),
-            F.avg("trip_time_in_seconds").alias("mean_trip_time"),
+            exact_sum("trip_distance").alias("distances"),
+            exact_sum("total_amount").alias("amounts"),
+            exact_mean("trip_time_in_seconds").alias("mean_trip_time"),
         )
     )
 
