@@ -21,6 +21,7 @@ from fareline.functions.trips import (
     rate_category,
     round_half_even_2,
     year_month,
+    year_month_day,
 )
 
 WEEK_STYLES = ("iso", "legacy")
@@ -115,6 +116,22 @@ def with_report_keys(clean: DataFrame) -> DataFrame:
     )
 
 
+CALENDAR_COLUMNS = ["year_month", "year_week", "year_month_day", "day_type", "rate_category"]
+
+
+def with_calendar_columns(clean: DataFrame) -> DataFrame:
+    """Clean trips with every key the reports use, all taken from the drop-off."""
+    return clean.withColumns(
+        {
+            "year_month": year_month(),
+            "year_week": iso_week_key(),
+            "year_month_day": year_month_day(),
+            "day_type": day_type(),
+            "rate_category": rate_category("RatecodeID"),
+        }
+    )
+
+
 def monthly_stats(clean: DataFrame) -> DataFrame:
     """Trips, miles and passengers per rate category, drop-off month and day type; unrounded."""
     return (

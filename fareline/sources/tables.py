@@ -37,16 +37,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def project_trips(df: DataFrame) -> DataFrame:
-    """The six report columns with fixed types: NTZ times, DOUBLE numbers, NaN as NULL.
-
-    Integer layouts widen to DOUBLE with the same value. Other columns are dropped.
-    """
-    return df.select(
+def report_column_exprs() -> list:
+    """Expressions for the six report columns: NTZ times, DOUBLE numbers, NaN as NULL."""
+    return [
         F.col(PICKUP).cast("timestamp_ntz").alias(PICKUP),
         F.col(DROPOFF).cast("timestamp_ntz").alias(DROPOFF),
         *[as_double(c).alias(c) for c in NUMERIC_TRIP_COLUMNS],
-    )
+    ]
+
+
+def project_trips(df: DataFrame) -> DataFrame:
+    """The six report columns with fixed types; integer layouts widen to DOUBLE, other columns drop."""
+    return df.select(*report_column_exprs())
 
 
 def read_trips(spark: SparkSession, tables_dir: str, tables: Iterable[str] = (CURRENT_LAYOUT,)) -> DataFrame:
