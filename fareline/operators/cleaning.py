@@ -203,15 +203,18 @@ def outcome_counts(trips: DataFrame, window: TripWindow, thresholds: Thresholds
     return totals.selectExpr(f"stack({len(OUTCOMES)}, {stack}) as (outcome, rows)")
 
 
-def rejected_copies(trips: DataFrame, window: TripWindow, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """One row per raw row copy that cleaning drops, with the first rule it fails.
-
-    Copies beyond the first of a six-column row are 'A1'; the first copy carries its
-    first failed plausibility rule, if any. To keep a row repeated a third of the
-    table from landing in one task, copies are counted per input partition first
-    (the partial aggregate collapses them map-side) and the repeats are emitted from
-    each (row, partition) group, whose size is bounded by one input split. A second,
-    much smaller aggregate then picks one surviving copy per distinct row.
+def copies_by_disposition(trips: DataFrame, window: TripWindow, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """Every raw row copy with its fate: six columns, ``rule`` (NULL when kept) and ``output``.
+
+    ``output`` is 'clean' for the one kept copy of each surviving trip and
+    'rejected' for every dropped copy. Copies beyond the first of a six-column row
+    are 'A1'; the first copy carries its first failed plausibility rule, if any.
+
+    To keep a row repeated a third of the table from landing in one task, copies
+    are counted per input split first (the partial aggregate collapses them
+    map-side) and the repeats are emitted from each (row, split) group, whose size
+    is bounded by one input split. A second, much smaller aggregate then picks
+    one surviving copy per distinct row.
     """
     rules = rule_predicates(window, thresholds)
     per_split = trips.withColumn("_split", F.spark_partition_id()).groupBy(*TRIP_COLUMNS, "_split").agg(
@@ -224,6 +227,19 @@ def rejected_copies(trips: DataFrame, window: TripWindow, thresholds: Thresholds
     split_repeats = per_row.where(F.col("_splits") > 1).select(
         *TRIP_COLUMNS, F.explode(F.sequence(F.lit(2), F.col("_splits").cast("int"))).alias("_i")
     )
-    repeats = local_repeats.unionByName(split_repeats).select(*TRIP_COLUMNS, F.lit(REPEAT_RULE).alias("rule"))
-    firsts = per_row.select(*TRIP_COLUMNS, first_failed_rule(rules).alias("rule")).where(F.col("rule").isNotNull())
+    repeats = local_repeats.unionByName(split_repeats).select(
+        *TRIP_COLUMNS, F.lit(REPEAT_RULE).alias("rule"), F.lit("rejected").alias("output")
+    )
+    firsts = per_row.select(*TRIP_COLUMNS, first_failed_rule(rules).alias("rule")).withColumn(
+        "output", F.when(F.col("rule").isNull(), F.lit("clean")).otherwise(F.lit("rejected"))
+    )
     return repeats.unionByName(firsts)
+
+
+def rejected_copies(trips: DataFrame, window: TripWindow, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """One row per raw row copy that cleaning drops, with the first rule it fails."""
+    return (
+        copies_by_disposition(trips, window, thresholds)
+        .where(F.col("output") == "rejected")
+        .select(*TRIP_COLUMNS, "rule")
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.trips import (
+    EXACT_SUM_TYPE,
     day_type,
     exact_mean,
     exact_sum,
@@ -168,3 +169,55 @@ def with_position(df: DataFrame, *order: str) -> DataFrame:
     partition is harmless.
     """
     return df.withColumn("row_number", F.row_number().over(Window.orderBy(*order)))
+
+
+def report_cube(clean: DataFrame, style: str = "iso") -> DataFrame:
+    """Mergeable partial statistics at the finest grain both reports need.
+
+    One row per (week, month, day type, rate category): min / max / exact sum /
+    count of each weekly measure, and the monthly sums. Its size depends on the
+    calendar, not on the trip volume, so a run can compute it once, cut its
+    lineage, and derive both reports from it without reading trips again.
+    """
+    keyed = with_report_keys(clean).withColumn("year_week", week_key(style))
+    aggs = []
+    for name, source in WEEKLY_MEASURES:
+        aggs += [
+            F.min(source).alias(f"min_{name}"),
+            F.max(source).alias(f"max_{name}"),
+            F.sum(F.col(source).cast(EXACT_SUM_TYPE)).alias(f"sum_{name}"),
+            F.count(source).alias(f"n_{name}"),
+        ]
+    aggs += [
+        F.count("total_amount").alias("total_services"),
+        F.count("trip_distance").alias("services"),
+        F.sum(F.col("trip_distance").cast(EXACT_SUM_TYPE)).alias("distances"),
+        F.sum(F.col("passenger_count").cast(EXACT_SUM_TYPE)).alias("passengers"),
+    ]
+    return keyed.groupBy("year_week", "rate_category", "year_month", "day_type").agg(*aggs)
+
+
+def weekly_report_from_cube(cube: DataFrame) -> DataFrame:
+    aggs = []
+    for name, _ in WEEKLY_MEASURES:
+        aggs += [
+            F.min(f"min_{name}").alias(f"min_{name}"),
+            F.max(f"max_{name}").alias(f"max_{name}"),
+            (F.sum(f"sum_{name}").cast("double") / F.sum(f"n_{name}")).alias(f"mean_{name}"),
+        ]
+    aggs.append(F.sum("total_services").alias("total_services"))
+    stats = cube.groupBy("year_week").agg(*aggs).select(*WEEKLY_STATS_COLUMNS)
+    return round_doubles(with_variation(stats)).select(*WEEKLY_REPORT_COLUMNS).orderBy("year_week")
+
+
+def monthly_report_from_cube(cube: DataFrame) -> DataFrame:
+    return (
+        cube.groupBy("rate_category", "year_month", "day_type")
+        .agg(
+            F.sum("services").alias("services"),
+            F.sum("distances").cast("double").alias("distances"),
+            F.sum("passengers").cast("double").alias("passengers"),
+        )
+        .select(*MONTHLY_REPORT_COLUMNS)
+        .orderBy("rate_category", "year_month", "day_type")
+    )
