@@ -60,6 +60,7 @@ LEGACY_WEEKLY_REPORT_SQL = _weekly_report(CLEAN_TRIPS_SQL, _LEGACY)
 WEEKLY_REPORT_CURRENT_LAYOUT_SQL = _weekly_report(_clean(PROJECTED_TRIPS_SQL, "2022-09-01", "2024-12-31"), _ISO)
 
 WEEKLY_STATS_SQL = _weekly_stats(CLEAN_CURRENT_TRIPS_SQL, _ISO)
+CURRENT_LAYOUT_WEEKLY_REPORT_SQL = _weekly_report(CLEAN_CURRENT_TRIPS_SQL, _ISO)
 
 WEEKLY_VARIATION_SQL = f"""
 SELECT year_week, total_services,
