@@ -16,10 +16,10 @@ from fareline.functions.trips import (
     year_month,
     year_month_day,
 )
-from fareline.operators import reports
+from fareline.operators import approx, reports
 from fareline.operators.compare import compare_headers_and_counts, diff_weekly_reports
 from fareline.plans.trip_jobs import CURRENT_END, CURRENT_START, FULL_END, FULL_START, load_clean
-from fareline.sources.tables import CURRENT_LAYOUT, TRIP_TABLES
+from fareline.sources.tables import CURRENT_LAYOUT, TRIP_TABLES, read_trips
 
 
 def weekly_report(spark: SparkSession, tables_dir: str, start: str = FULL_START, end: str = FULL_END,
@@ -150,3 +150,14 @@ def legacy_week_collisions(spark: SparkSession, tables_dir: str, start: str = FU
         )
         .where(F.col("iso_weeks") >= 2)
     )
+
+
+def approx_weekly_trip_time_quantiles(spark: SparkSession, tables_dir: str, start: str = FULL_START,
+                                      end: str = FULL_END) -> DataFrame:
+    """Approximate median and 95th percentile of trip duration per ISO week."""
+    return approx.weekly_duration_quantiles(load_clean(spark, tables_dir, start, end))
+
+
+def approx_distinct_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct raw trips of both layouts per drop-off month, with exact raw counts."""
+    return approx.distinct_trips_per_month(read_trips(spark, tables_dir, TRIP_TABLES))
