@@ -86,6 +86,43 @@ def legacy_week_key(ts: str | Column = DROPOFF) -> Column:
     return F.when(t.isNotNull(), F.format_string("%04d-%03d", F.year(t), F.weekofyear(t)))
 
 
+# Grouping on integer calendar ids is much cheaper per trip than on formatted text;
+# the ids sort like their labels, and labels are written once per group after aggregation.
+
+
+def iso_week_id(ts: str | Column = DROPOFF) -> Column:
+    """ISO week-year * 100 + ISO week (2024-12-30 gives 202501)."""
+    t = _col(ts)
+    return F.extract(F.lit("YEAROFWEEK"), t) * 100 + F.weekofyear(t)
+
+
+def legacy_week_id(ts: str | Column = DROPOFF) -> Column:
+    """Calendar year * 1000 + ISO week (2024-12-30 gives 2024001)."""
+    t = _col(ts)
+    return F.year(t) * 1000 + F.weekofyear(t)
+
+
+def iso_week_label(week_id: str | Column) -> Column:
+    w = _col(week_id)
+    return F.format_string("%04d-%02d", F.floor(w / 100).cast("int"), w % 100)
+
+
+def legacy_week_label(week_id: str | Column) -> Column:
+    w = _col(week_id)
+    return F.format_string("%04d-%03d", F.floor(w / 1000).cast("int"), w % 1000)
+
+
+def month_id(ts: str | Column = DROPOFF) -> Column:
+    """Year * 100 + month."""
+    t = _col(ts)
+    return F.year(t) * 100 + F.month(t)
+
+
+def month_label(month_id_col: str | Column) -> Column:
+    m = _col(month_id_col)
+    return F.format_string("%04d-%02d", F.floor(m / 100).cast("int"), m % 100)
+
+
 def day_type(ts: str | Column = DROPOFF) -> Column:
     """2 for a Saturday or Sunday, 1 for any other day; public holidays are ordinary days."""
     t = _col(ts)

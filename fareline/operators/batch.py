@@ -11,7 +11,7 @@ of overlapping windows), each trip is labelled with two small integers:
 
 A request whose start is the j-th distinct start and whose end is the k-th
 distinct end admits exactly the trips with ``p >= j`` and ``d < k``. Trips are
-aggregated by (ISO week, legacy week, p, d) into mergeable partial statistics
+aggregated by (ISO week id, legacy week id, p, d) into mergeable partial statistics
 (min, max, exact sum, count) -- a table of a few thousand rows whatever the trip
 volume -- and only that table is joined with the requests and merged again.
 
@@ -25,7 +25,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions.trips import DROPOFF, EXACT_SUM_TYPE, PICKUP, iso_week_key, legacy_week_key
+from fareline.functions.trips import (
+    DROPOFF,
+    EXACT_SUM_TYPE,
+    PICKUP,
+    iso_week_id,
+    iso_week_label,
+    legacy_week_id,
+    legacy_week_label,
+)
 from fareline.operators.reports import WEEKLY_MEASURES, WEEKLY_REPORT_COLUMNS, round_doubles, with_variation
 
 MAX_LITERAL_BOUNDS = 2048
@@ -83,7 +91,11 @@ def _finish(partials: DataFrame) -> DataFrame:
             F.col(f"max_{name}"),
             (F.col(f"sum_{name}").cast("double") / F.col(f"n_{name}")).alias(f"mean_{name}"),
         ]
-    stats = partials.select("request_id", "year_week", *means, "total_services")
+    labelled = partials.withColumn(
+        "year_week",
+        F.when(F.col("style") == "legacy", legacy_week_label("_week")).otherwise(iso_week_label("_week")),
+    )
+    stats = labelled.select("request_id", "year_week", *means, "total_services")
     report = round_doubles(with_variation(stats, by=("request_id",)))
     return report.select("request_id", *WEEKLY_REPORT_COLUMNS)
 
@@ -106,13 +118,13 @@ def weekly_reports_for_requests(clean_any_window: DataFrame, requests: DataFrame
         return _finish(_direct_stats(clean_any_window, requests, broadcast_ok=n_requests <= MAX_BROADCAST_REQUESTS))
 
     labelled = clean_any_window.select(
-        iso_week_key().alias("iso_key"),
-        legacy_week_key().alias("legacy_key"),
+        iso_week_id().alias("iso_week"),
+        legacy_week_id().alias("legacy_week"),
         _rank_at_or_before(F.col(PICKUP), starts).alias("p"),
         _rank_before(F.col(DROPOFF), ends).alias("d"),
         *[F.col(source) for _, source in WEEKLY_MEASURES],
     )
-    buckets = labelled.groupBy("iso_key", "legacy_key", "p", "d").agg(*_partials())
+    buckets = labelled.groupBy("iso_week", "legacy_week", "p", "d").agg(*_partials())
     ranked = requests.select(
         "request_id",
         "style",
@@ -124,9 +136,9 @@ def weekly_reports_for_requests(clean_any_window: DataFrame, requests: DataFrame
         (buckets["p"] >= ranked["j_start"]) & (buckets["d"] < ranked["j_end"]),
     )
     keyed = joined.withColumn(
-        "year_week", F.when(F.col("style") == "legacy", F.col("legacy_key")).otherwise(F.col("iso_key"))
+        "_week", F.when(F.col("style") == "legacy", F.col("legacy_week")).otherwise(F.col("iso_week"))
     )
-    stats = keyed.groupBy("request_id", "year_week").agg(*_merge_partials())
+    stats = keyed.groupBy("request_id", "style", "_week").agg(*_merge_partials())
     return _finish(stats)
 
 
@@ -136,6 +148,6 @@ def _direct_stats(clean_any_window: DataFrame, requests: DataFrame, broadcast_ok
     joined = clean_any_window.join(
         reqs, (F.col(PICKUP) >= F.col("start_ts")) & (F.col(DROPOFF) <= F.col("end_ts"))
     ).withColumn(
-        "year_week", F.when(F.col("style") == "legacy", legacy_week_key()).otherwise(iso_week_key())
+        "_week", F.when(F.col("style") == "legacy", legacy_week_id()).otherwise(iso_week_id())
     )
-    return joined.groupBy("request_id", "year_week").agg(*_partials())
+    return joined.groupBy("request_id", "style", "_week").agg(*_partials())

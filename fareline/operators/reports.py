@@ -17,8 +17,14 @@ from fareline.functions.trips import (
     day_type,
     exact_mean,
     exact_sum,
+    iso_week_id,
     iso_week_key,
+    iso_week_label,
+    legacy_week_id,
     legacy_week_key,
+    legacy_week_label,
+    month_id,
+    month_label,
     rate_category,
     round_half_even_2,
     year_month,
@@ -55,6 +61,20 @@ def week_key(style: str = "iso"):
     raise ValueError(f"unknown week style {style!r}; expected one of {WEEK_STYLES}")
 
 
+def week_id(style: str = "iso"):
+    """Integer week id of a report style, for grouping; see ``week_label``."""
+    if style == "iso":
+        return iso_week_id()
+    if style == "legacy":
+        return legacy_week_id()
+    raise ValueError(f"unknown week style {style!r}; expected one of {WEEK_STYLES}")
+
+
+def week_label(week_id_col, style: str = "iso"):
+    """The week key text of an integer week id."""
+    return iso_week_label(week_id_col) if style == "iso" else legacy_week_label(week_id_col)
+
+
 def weekly_aggregates() -> list:
     """min, max and mean of each weekly measure, then the trip count."""
     out = []
@@ -71,9 +91,10 @@ def weekly_aggregates() -> list:
 def weekly_stats(clean: DataFrame, style: str = "iso", by: tuple[str, ...] = ()) -> DataFrame:
     """Per week (and optional extra keys): unrounded measures and the trip count."""
     return (
-        clean.withColumn("year_week", week_key(style))
-        .groupBy(*by, "year_week")
+        clean.withColumn("_week", week_id(style))
+        .groupBy(*by, "_week")
         .agg(*weekly_aggregates())
+        .withColumn("year_week", week_label("_week", style))
         .select(*by, *WEEKLY_STATS_COLUMNS)
     )
 
@@ -117,6 +138,17 @@ def with_report_keys(clean: DataFrame) -> DataFrame:
     )
 
 
+def with_report_key_ids(clean: DataFrame) -> DataFrame:
+    """The monthly report's keys with the month as an integer id (``_month``), for grouping."""
+    return clean.withColumns(
+        {
+            "rate_category": rate_category("RatecodeID"),
+            "_month": month_id(),
+            "day_type": day_type(),
+        }
+    )
+
+
 CALENDAR_COLUMNS = ["year_month", "year_week", "year_month_day", "day_type", "rate_category"]
 
 
@@ -136,13 +168,14 @@ def with_calendar_columns(clean: DataFrame) -> DataFrame:
 def monthly_stats(clean: DataFrame) -> DataFrame:
     """Trips, miles and passengers per rate category, drop-off month and day type; unrounded."""
     return (
-        with_report_keys(clean)
-        .groupBy("rate_category", "year_month", "day_type")
+        with_report_key_ids(clean)
+        .groupBy("rate_category", "_month", "day_type")
         .agg(
             F.count("trip_distance").alias("services"),
             exact_sum("trip_distance").alias("distances"),
             exact_sum("passenger_count").alias("passengers"),
         )
+        .withColumn("year_month", month_label("_month"))
         .select(*MONTHLY_REPORT_COLUMNS)
     )
 
@@ -179,7 +212,7 @@ def report_cube(clean: DataFrame, style: str = "iso") -> DataFrame:
     calendar, not on the trip volume, so a run can compute it once, cut its
     lineage, and derive both reports from it without reading trips again.
     """
-    keyed = with_report_keys(clean).withColumn("year_week", week_key(style))
+    keyed = with_report_key_ids(clean).withColumn("_week", week_id(style))
     aggs = []
     for name, source in WEEKLY_MEASURES:
         aggs += [
@@ -194,7 +227,8 @@ def report_cube(clean: DataFrame, style: str = "iso") -> DataFrame:
         F.sum(F.col("trip_distance").cast(EXACT_SUM_TYPE)).alias("distances"),
         F.sum(F.col("passenger_count").cast(EXACT_SUM_TYPE)).alias("passengers"),
     ]
-    return keyed.groupBy("year_week", "rate_category", "year_month", "day_type").agg(*aggs)
+    cube = keyed.groupBy("_week", "rate_category", "_month", "day_type").agg(*aggs)
+    return cube.withColumn("year_week", week_label("_week", style)).withColumn("year_month", month_label("_month"))
 
 
 def weekly_report_from_cube(cube: DataFrame) -> DataFrame:

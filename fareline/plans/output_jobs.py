@@ -62,7 +62,7 @@ def monthly_workbook(spark: SparkSession, tables_dir: str, target: str | None =
     """Writes the monthly report as a workbook (JFK, Regular, Others) and returns the sheet rows."""
     target = target or storage.output_dir(spark, "reports", "monthly_report.xlsx")
     sheets = reports.split_monthly(reports.monthly_stats(load_clean(spark, tables_dir, FULL_START, FULL_END)))
-    return _sheet_rows(spark, write_workbook(spark, sheets, target))
+    return _sheet_rows(spark, write_workbook(spark, sheets, target, sort_by=["year_month", "day_type"]))
 
 
 def trip_report_job(spark: SparkSession, tables_dir: str, start: str = FULL_START, end: str = FULL_END,
@@ -83,7 +83,7 @@ def trip_report_job(spark: SparkSession, tables_dir: str, start: str = FULL_STAR
     weekly = reports.weekly_report_from_cube(cube)
     write_single_file(spark, _weekly_lines(weekly), f"{out_dir}/weekly_report.csv")
     sheets = reports.split_monthly(reports.monthly_report_from_cube(cube))
-    written = write_workbook(spark, sheets, f"{out_dir}/monthly_report.xlsx")
+    written = write_workbook(spark, sheets, f"{out_dir}/monthly_report.xlsx", sort_by=["year_month", "day_type"])
     weekly_rows = read_lines(spark, f"{out_dir}/weekly_report.csv").where(F.col("line_number") > 1)
     counts = weekly_rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("weekly_csv").alias("output"), "rows")
     sheet_counts = spark.createDataFrame(
