@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fareline.functions.trips import (
     DROPOFF,
     PICKUP,
+    day_type,
     exact_mean,
     exact_sum,
     iso_week_key,
@@ -161,3 +162,17 @@ def approx_weekly_trip_time_quantiles(spark: SparkSession, tables_dir: str, star
 def approx_distinct_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct raw trips of both layouts per drop-off month, with exact raw counts."""
     return approx.distinct_trips_per_month(read_trips(spark, tables_dir, TRIP_TABLES))
+
+
+def hourly_trip_profile(spark: SparkSession, tables_dir: str, start: str = FULL_START, end: str = FULL_END) -> DataFrame:
+    """Clean trips, mean duration and mean distance per day type and drop-off hour (0-23)."""
+    clean = load_clean(spark, tables_dir, start, end)
+    return (
+        clean.select(day_type().alias("day_type"), F.hour(DROPOFF).alias("hour"), "trip_time_in_seconds", "trip_distance")
+        .groupBy("day_type", "hour")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            exact_mean("trip_time_in_seconds").alias("mean_trip_time"),
+            exact_mean("trip_distance").alias("mean_trip_distance"),
+        )
+    )

@@ -138,3 +138,10 @@ SELECT {_LEGACY} AS legacy_key, CAST(count(DISTINCT {_ISO}) AS BIGINT) AS iso_we
        min(CAST(tpep_dropoff_datetime AS DATE)) AS first_day, max(CAST(tpep_dropoff_datetime AS DATE)) AS last_day
 FROM ({CLEAN_TRIPS_SQL}) GROUP BY 1 HAVING count(DISTINCT {_ISO}) >= 2
 """
+
+HOURLY_TRIP_PROFILE_SQL = f"""
+SELECT CAST(CASE WHEN isodow(tpep_dropoff_datetime) >= 6 THEN 2 ELSE 1 END AS INTEGER) AS day_type,
+       CAST(hour(tpep_dropoff_datetime) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS trips,
+       {_mean('trip_time_in_seconds')} AS mean_trip_time, {_mean('trip_distance')} AS mean_trip_distance
+FROM ({CLEAN_TRIPS_SQL}) GROUP BY ALL
+"""

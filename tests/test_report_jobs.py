@@ -22,6 +22,7 @@ CASES = [
     (report_jobs.report_diff, report_sql.REPORT_DIFF_SQL),
     (report_jobs.month_boundary_trips, report_sql.MONTH_BOUNDARY_TRIPS_SQL),
     (report_jobs.legacy_week_collisions, report_sql.LEGACY_WEEK_COLLISIONS_SQL),
+    (report_jobs.hourly_trip_profile, report_sql.HOURLY_TRIP_PROFILE_SQL),
 ]
 
 
