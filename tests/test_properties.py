@@ -74,7 +74,6 @@ def test_cleaning_is_idempotent_and_totals_agree(spark, rows):
     assert n + rejected == len(rows)
 
 
-
 def test_weekly_plan_pushes_the_window_and_stays_in_the_jvm(spark, sf001):
     report = report_jobs.weekly_report(spark, sf001)
     plan = report._jdf.queryExecution().explainString(
