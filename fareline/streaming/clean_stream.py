@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from fareline.functions.trips import TRIP_COLUMNS, rate_code, trip_seconds
 from fareline.operators.cleaning import REPEAT_RULE, TripWindow, first_failed_rule, rule_predicates
 from fareline.sources.tables import TRIP_SCHEMA_DDL, report_column_exprs
+from fareline.streaming.state import use_disk_backed_state
 
 VERDICT_SCHEMA = f"{TRIP_SCHEMA_DDL}, rule STRING, first_copy BOOLEAN, repeats BIGINT"
 SEEN_STATE_SCHEMA = "seen BOOLEAN"
@@ -88,6 +89,7 @@ def start_clean_stream(spark: SparkSession, source_dir: str, schema: StructType
     With ``available_now`` the query processes every file present and stops; run
     it again (same checkpoint) after more files arrive to continue where it left off.
     """
+    use_disk_backed_state(spark)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -35,6 +35,7 @@ from fareline.operators.reports import (
     with_variation,
 )
 from fareline.sources.tables import report_column_exprs
+from fareline.streaming.state import use_disk_backed_state
 
 WEEKLY_KEYS = ["year_week"]
 MONTHLY_KEYS = ["rate_category", "year_month", "day_type"]
@@ -154,6 +155,7 @@ def _monthly_batch(out_dir: str):
 
 def _start(spark: SparkSession, source_dir: str, schema, partials, handler, checkpoint_dir: str,
            files_per_batch: int | None, available_now: bool):
+    use_disk_backed_state(spark)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
