@@ -160,15 +160,45 @@ def month_of(ts: str | Column) -> Column:
     return F.trunc(F.to_date(_col(ts)), "month")
 
 
-# Sums are accumulated as decimals with six fractional digits: exact for the cent and
-# microsecond values trips carry, so a report does not change with the partitioning
-# or task order, and ties in the two-decimal rounding always break the same way.
-EXACT_SUM_TYPE = "decimal(28,6)"
+# Sums are exact: each value is split into whole units and micro-units (both BIGINT),
+# which Spark sums as plain longs -- as fast as a double sum, unlike a wide decimal sum,
+# which goes through BigDecimal for every row. A report therefore does not change with
+# the partitioning or task order, and ties in the two-decimal rounding always break the
+# same way. Values carry at most six decimals (cents, microsecond durations).
+MICROS = 1_000_000
+
+
+def _micro_parts(c: str | Column) -> tuple[Column, Column]:
+    micros = F.rint(_col(c) * F.lit(float(MICROS)))
+    whole = F.floor(micros / F.lit(float(MICROS)))
+    return whole, (micros - whole * F.lit(float(MICROS))).cast("long")
+
+
+def exact_sum_partials(c: str | Column, name: str) -> list[Column]:
+    """Mergeable partial sums of a column: ``<name>_whole`` and ``<name>_micros``."""
+    whole, micros = _micro_parts(c)
+    return [F.sum(whole).alias(f"{name}_whole"), F.sum(micros).alias(f"{name}_micros")]
+
+
+def merge_exact_sum_partials(name: str) -> list[Column]:
+    """Sums partials made by ``exact_sum_partials`` again (for a coarser grouping)."""
+    return [F.sum(f"{name}_whole").alias(f"{name}_whole"), F.sum(f"{name}_micros").alias(f"{name}_micros")]
+
+
+def _total(whole: Column, micros: Column) -> Column:
+    exact = whole.cast("decimal(38,0)") * F.lit(MICROS) + micros.cast("decimal(38,0)")
+    return (exact / F.lit(MICROS)).cast("double")
+
+
+def exact_total(name: str) -> Column:
+    """The DOUBLE nearest to the exact sum held in ``<name>_whole`` / ``<name>_micros``."""
+    return _total(F.col(f"{name}_whole"), F.col(f"{name}_micros"))
 
 
 def exact_sum(c: str | Column) -> Column:
     """Sum of a DOUBLE column accumulated exactly, returned as DOUBLE."""
-    return F.sum(_col(c).cast(EXACT_SUM_TYPE)).cast("double")
+    whole, micros = _micro_parts(c)
+    return _total(F.sum(whole), F.sum(micros))
 
 
 def exact_mean(c: str | Column) -> Column:

@@ -27,12 +27,14 @@ from pyspark.sql import functions as F
 
 from fareline.functions.trips import (
     DROPOFF,
-    EXACT_SUM_TYPE,
     PICKUP,
+    exact_sum_partials,
+    exact_total,
     iso_week_id,
     iso_week_label,
     legacy_week_id,
     legacy_week_label,
+    merge_exact_sum_partials,
 )
 from fareline.operators.reports import WEEKLY_MEASURES, WEEKLY_REPORT_COLUMNS, round_doubles, with_variation
 
@@ -62,7 +64,7 @@ def _partials() -> list:
         out += [
             F.min(source).alias(f"min_{name}"),
             F.max(source).alias(f"max_{name}"),
-            F.sum(F.col(source).cast(EXACT_SUM_TYPE)).alias(f"sum_{name}"),
+            *exact_sum_partials(source, f"sum_{name}"),
             F.count(source).alias(f"n_{name}"),
         ]
     out.append(F.count("total_amount").alias("total_services"))
@@ -75,7 +77,7 @@ def _merge_partials() -> list:
         out += [
             F.min(f"min_{name}").alias(f"min_{name}"),
             F.max(f"max_{name}").alias(f"max_{name}"),
-            F.sum(f"sum_{name}").alias(f"sum_{name}"),
+            *merge_exact_sum_partials(f"sum_{name}"),
             F.sum(f"n_{name}").alias(f"n_{name}"),
         ]
     out.append(F.sum("total_services").alias("total_services"))
@@ -89,7 +91,7 @@ def _finish(partials: DataFrame) -> DataFrame:
         means += [
             F.col(f"min_{name}"),
             F.col(f"max_{name}"),
-            (F.col(f"sum_{name}").cast("double") / F.col(f"n_{name}")).alias(f"mean_{name}"),
+            (exact_total(f"sum_{name}") / F.col(f"n_{name}")).alias(f"mean_{name}"),
         ]
     labelled = partials.withColumn(
         "year_week",

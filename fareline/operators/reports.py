@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.trips import (
-    EXACT_SUM_TYPE,
     day_type,
     exact_mean,
     exact_sum,
+    exact_sum_partials,
+    exact_total,
+    merge_exact_sum_partials,
     iso_week_id,
     iso_week_key,
     iso_week_label,
@@ -218,14 +220,14 @@ def report_cube(clean: DataFrame, style: str = "iso") -> DataFrame:
         aggs += [
             F.min(source).alias(f"min_{name}"),
             F.max(source).alias(f"max_{name}"),
-            F.sum(F.col(source).cast(EXACT_SUM_TYPE)).alias(f"sum_{name}"),
+            *exact_sum_partials(source, f"sum_{name}"),
             F.count(source).alias(f"n_{name}"),
         ]
     aggs += [
         F.count("total_amount").alias("total_services"),
         F.count("trip_distance").alias("services"),
-        F.sum(F.col("trip_distance").cast(EXACT_SUM_TYPE)).alias("distances"),
-        F.sum(F.col("passenger_count").cast(EXACT_SUM_TYPE)).alias("passengers"),
+        *exact_sum_partials("trip_distance", "distances"),
+        *exact_sum_partials("passenger_count", "passengers"),
     ]
     cube = keyed.groupBy("_week", "rate_category", "_month", "day_type").agg(*aggs)
     return cube.withColumn("year_week", week_label("_week", style)).withColumn("year_month", month_label("_month"))
@@ -237,10 +239,14 @@ def weekly_report_from_cube(cube: DataFrame) -> DataFrame:
         aggs += [
             F.min(f"min_{name}").alias(f"min_{name}"),
             F.max(f"max_{name}").alias(f"max_{name}"),
-            (F.sum(f"sum_{name}").cast("double") / F.sum(f"n_{name}")).alias(f"mean_{name}"),
+            *merge_exact_sum_partials(f"sum_{name}"),
+            F.sum(f"n_{name}").alias(f"n_{name}"),
         ]
     aggs.append(F.sum("total_services").alias("total_services"))
-    stats = cube.groupBy("year_week").agg(*aggs).select(*WEEKLY_STATS_COLUMNS)
+    merged = cube.groupBy("year_week").agg(*aggs)
+    stats = merged.withColumns(
+        {f"mean_{name}": exact_total(f"sum_{name}") / F.col(f"n_{name}") for name, _ in WEEKLY_MEASURES}
+    ).select(*WEEKLY_STATS_COLUMNS)
     return round_doubles(with_variation(stats)).select(*WEEKLY_REPORT_COLUMNS).orderBy("year_week")
 
 
@@ -249,9 +255,10 @@ def monthly_report_from_cube(cube: DataFrame) -> DataFrame:
         cube.groupBy("rate_category", "year_month", "day_type")
         .agg(
             F.sum("services").alias("services"),
-            F.sum("distances").cast("double").alias("distances"),
-            F.sum("passengers").cast("double").alias("passengers"),
+            *merge_exact_sum_partials("distances"),
+            *merge_exact_sum_partials("passengers"),
         )
+        .withColumns({"distances": exact_total("distances"), "passengers": exact_total("passengers")})
         .select(*MONTHLY_REPORT_COLUMNS)
         .orderBy("rate_category", "year_month", "day_type")
     )

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline import storage
-from fareline.functions.trips import EXACT_SUM_TYPE, TRIP_COLUMNS
+from fareline.functions.trips import TRIP_COLUMNS, exact_sum_partials, exact_total
 from fareline.operators.cleaning import TripWindow, all_rules, rule_predicates, with_clean_columns
 from fareline.operators.reports import (
     MONTHLY_REPORT_COLUMNS,
@@ -54,7 +54,7 @@ def weekly_partials(clean: DataFrame, style: str = "iso") -> DataFrame:
         aggs += [
             F.min(source).alias(f"min_{name}"),
             F.max(source).alias(f"max_{name}"),
-            F.sum(F.col(source).cast(EXACT_SUM_TYPE)).alias(f"sum_{name}"),
+            *exact_sum_partials(source, f"sum_{name}"),
             F.count(source).alias(f"n_{name}"),
         ]
     aggs.append(F.count("total_amount").alias("total_services"))
@@ -67,8 +67,8 @@ def monthly_partials(clean: DataFrame) -> DataFrame:
         .groupBy(*MONTHLY_KEYS)
         .agg(
             F.count("trip_distance").alias("services"),
-            F.sum(F.col("trip_distance").cast(EXACT_SUM_TYPE)).alias("distances"),
-            F.sum(F.col("passenger_count").cast(EXACT_SUM_TYPE)).alias("passengers"),
+            *exact_sum_partials("trip_distance", "distances"),
+            *exact_sum_partials("passenger_count", "passengers"),
         )
     )
 
@@ -79,7 +79,7 @@ def weekly_report_from_partials(stats: DataFrame) -> DataFrame:
         means += [
             F.col(f"min_{name}"),
             F.col(f"max_{name}"),
-            (F.col(f"sum_{name}").cast("double") / F.col(f"n_{name}")).alias(f"mean_{name}"),
+            (exact_total(f"sum_{name}") / F.col(f"n_{name}")).alias(f"mean_{name}"),
         ]
     report = stats.select("year_week", *means, "total_services").select(*WEEKLY_STATS_COLUMNS)
     return round_doubles(with_variation(report)).select(*WEEKLY_REPORT_COLUMNS)
@@ -89,8 +89,8 @@ def monthly_report_from_partials(stats: DataFrame) -> DataFrame:
     return stats.select(
         *MONTHLY_KEYS,
         "services",
-        F.col("distances").cast("double").alias("distances"),
-        F.col("passengers").cast("double").alias("passengers"),
+        exact_total("distances").alias("distances"),
+        exact_total("passengers").alias("passengers"),
     ).select(*MONTHLY_REPORT_COLUMNS)
 
 
