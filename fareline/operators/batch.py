@@ -11,9 +11,9 @@ of overlapping windows), each trip is labelled with two small integers:
 
 A request whose start is the j-th distinct start and whose end is the k-th
 distinct end admits exactly the trips with ``p >= j`` and ``d < k``. Trips are
-aggregated by (ISO week id, legacy week id, p, d) into mergeable partial statistics
-(min, max, exact sum, count) -- a table of a few thousand rows whatever the trip
-volume -- and only that table is joined with the requests and merged again.
+aggregated by (drop-off day, p, d) into mergeable partial statistics (min, max,
+exact sum, count) -- a table of a few thousand rows whatever the trip volume --
+and only that table is joined with the requests and merged by week.
 
 The distinct bounds come from the request table, a control table of bounded size;
 beyond ``MAX_LITERAL_BOUNDS`` distinct bounds the job joins trips with requests
@@ -25,18 +25,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions.trips import (
-    DROPOFF,
-    PICKUP,
-    exact_sum_partials,
-    exact_total,
-    iso_week_id,
-    iso_week_label,
-    legacy_week_id,
-    legacy_week_label,
-    merge_exact_sum_partials,
+from fareline.functions.trips import DROPOFF, PICKUP, iso_week_id, iso_week_label, legacy_week_id, legacy_week_label
+from fareline.operators.reports import (
+    DAY,
+    WEEKLY_MEASURES,
+    WEEKLY_REPORT_COLUMNS,
+    measure_partials,
+    measures_from_partials,
+    merge_measure_partials,
+    round_doubles,
+    with_variation,
 )
-from fareline.operators.reports import WEEKLY_MEASURES, WEEKLY_REPORT_COLUMNS, round_doubles, with_variation
 
 MAX_LITERAL_BOUNDS = 2048
 MAX_BROADCAST_REQUESTS = 100_000
@@ -58,46 +57,14 @@ def _rank_before(value: Column, sorted_bounds: list) -> Column:
     return expr
 
 
-def _partials() -> list:
-    out = []
-    for name, source in WEEKLY_MEASURES:
-        out += [
-            F.min(source).alias(f"min_{name}"),
-            F.max(source).alias(f"max_{name}"),
-            *exact_sum_partials(source, f"sum_{name}"),
-            F.count(source).alias(f"n_{name}"),
-        ]
-    out.append(F.count("total_amount").alias("total_services"))
-    return out
-
-
-def _merge_partials() -> list:
-    out = []
-    for name, _ in WEEKLY_MEASURES:
-        out += [
-            F.min(f"min_{name}").alias(f"min_{name}"),
-            F.max(f"max_{name}").alias(f"max_{name}"),
-            *merge_exact_sum_partials(f"sum_{name}"),
-            F.sum(f"n_{name}").alias(f"n_{name}"),
-        ]
-    out.append(F.sum("total_services").alias("total_services"))
-    return out
+def _week_of_style(day: Column) -> Column:
+    return F.when(F.col("style") == "legacy", legacy_week_id(day)).otherwise(iso_week_id(day))
 
 
 def _finish(partials: DataFrame) -> DataFrame:
-    """Means from exact sums, then percent change per request and rounding."""
-    means = []
-    for name, _ in WEEKLY_MEASURES:
-        means += [
-            F.col(f"min_{name}"),
-            F.col(f"max_{name}"),
-            (exact_total(f"sum_{name}") / F.col(f"n_{name}")).alias(f"mean_{name}"),
-        ]
-    labelled = partials.withColumn(
-        "year_week",
-        F.when(F.col("style") == "legacy", legacy_week_label("_week")).otherwise(iso_week_label("_week")),
-    )
-    stats = labelled.select("request_id", "year_week", *means, "total_services")
+    """Means from exact sums, week labels, then percent change per request and rounding."""
+    label = F.when(F.col("style") == "legacy", legacy_week_label("_week")).otherwise(iso_week_label("_week"))
+    stats = partials.select("request_id", label.alias("year_week"), *measures_from_partials(), "total_services")
     report = round_doubles(with_variation(stats, by=("request_id",)))
     return report.select("request_id", *WEEKLY_REPORT_COLUMNS)
 
@@ -114,19 +81,16 @@ def weekly_reports_for_requests(clean_any_window: DataFrame, requests: DataFrame
         F.count(F.lit(1)).alias("n"),
     ).first()
     starts, ends, n_requests = bounds["starts"] or [], bounds["ends"] or [], bounds["n"]
-    if n_requests == 0:
-        return _finish(_direct_stats(clean_any_window, requests))
-    if len(starts) + len(ends) > MAX_LITERAL_BOUNDS:
-        return _finish(_direct_stats(clean_any_window, requests, broadcast_ok=n_requests <= MAX_BROADCAST_REQUESTS))
+    if n_requests == 0 or len(starts) + len(ends) > MAX_LITERAL_BOUNDS:
+        return _finish(_direct_partials(clean_any_window, requests, n_requests <= MAX_BROADCAST_REQUESTS))
 
     labelled = clean_any_window.select(
-        iso_week_id().alias("iso_week"),
-        legacy_week_id().alias("legacy_week"),
+        F.to_date(DROPOFF).alias(DAY),
         _rank_at_or_before(F.col(PICKUP), starts).alias("p"),
         _rank_before(F.col(DROPOFF), ends).alias("d"),
         *[F.col(source) for _, source in WEEKLY_MEASURES],
     )
-    buckets = labelled.groupBy("iso_week", "legacy_week", "p", "d").agg(*_partials())
+    buckets = labelled.groupBy(DAY, "p", "d").agg(*measure_partials())
     ranked = requests.select(
         "request_id",
         "style",
@@ -137,19 +101,16 @@ def weekly_reports_for_requests(clean_any_window: DataFrame, requests: DataFrame
         F.broadcast(ranked) if n_requests <= MAX_BROADCAST_REQUESTS else ranked,
         (buckets["p"] >= ranked["j_start"]) & (buckets["d"] < ranked["j_end"]),
     )
-    keyed = joined.withColumn(
-        "_week", F.when(F.col("style") == "legacy", F.col("legacy_week")).otherwise(F.col("iso_week"))
+    weeks = joined.groupBy("request_id", "style", _week_of_style(F.col(DAY)).alias("_week")).agg(
+        *merge_measure_partials()
     )
-    stats = keyed.groupBy("request_id", "style", "_week").agg(*_merge_partials())
-    return _finish(stats)
+    return _finish(weeks)
 
 
-def _direct_stats(clean_any_window: DataFrame, requests: DataFrame, broadcast_ok: bool = True) -> DataFrame:
+def _direct_partials(clean_any_window: DataFrame, requests: DataFrame, broadcast_ok: bool = True) -> DataFrame:
     """Exact fallback: every trip joined with every request whose window admits it."""
     reqs = F.broadcast(requests) if broadcast_ok else requests
-    joined = clean_any_window.join(
-        reqs, (F.col(PICKUP) >= F.col("start_ts")) & (F.col(DROPOFF) <= F.col("end_ts"))
-    ).withColumn(
-        "_week", F.when(F.col("style") == "legacy", legacy_week_id()).otherwise(iso_week_id())
+    joined = clean_any_window.join(reqs, (F.col(PICKUP) >= F.col("start_ts")) & (F.col(DROPOFF) <= F.col("end_ts")))
+    return joined.groupBy("request_id", "style", _week_of_style(F.to_date(DROPOFF)).alias("_week")).agg(
+        *measure_partials()
     )
-    return joined.groupBy("request_id", "style", "_week").agg(*_partials())

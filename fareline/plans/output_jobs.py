@@ -79,8 +79,8 @@ def trip_report_job(spark: SparkSession, tables_dir: str, start: str = FULL_STAR
     out_dir = out_dir or storage.output_dir(spark, "trip_report_job")
     storage.ensure_checkpoint_dir(spark)
     clean = cleaning.clean_trips(read_trips(spark, tables_dir, TRIP_TABLES), window)
-    cube = reports.report_cube(clean, style).checkpoint(eager=True)
-    weekly = reports.weekly_report_from_cube(cube)
+    cube = reports.report_cube(clean).checkpoint(eager=True)
+    weekly = reports.weekly_report_from_cube(cube, style)
     write_single_file(spark, _weekly_lines(weekly), f"{out_dir}/weekly_report.csv")
     sheets = reports.split_monthly(reports.monthly_report_from_cube(cube))
     written = write_workbook(spark, sheets, f"{out_dir}/monthly_report.xlsx", sort_by=["year_month", "day_type"])

@@ -2,10 +2,10 @@
 
 The stream projects and cleans arriving rows, drops trips already seen (Spark's
 streaming deduplication keeps the distinct clean trips in the state store), and
-maintains mergeable aggregates per report key with a streaming aggregation in
-update mode. Each micro-batch therefore carries only the keys whose aggregates
-changed, with their new totals; those rows are upserted by key into a small
-report table.
+maintains mergeable partials per drop-off day (and rate category) with a streaming
+aggregation in update mode. Each micro-batch therefore carries only the days whose
+partials changed, with their new totals; those rows are upserted by key into a
+small table, from which the reports are derived on read.
 
 The report table is versioned by batch: batch ``n`` merges its updates into the
 latest version written by an earlier batch and writes ``v=<n>``. A batch replayed
@@ -22,23 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline import storage
-from fareline.functions.trips import TRIP_COLUMNS, exact_sum_partials, exact_total
+from fareline.functions.trips import DROPOFF, TRIP_COLUMNS, rate_category
+from fareline.operators import reports
 from fareline.operators.cleaning import TripWindow, all_rules, rule_predicates, with_clean_columns
-from fareline.operators.reports import (
-    MONTHLY_REPORT_COLUMNS,
-    WEEKLY_MEASURES,
-    WEEKLY_REPORT_COLUMNS,
-    WEEKLY_STATS_COLUMNS,
-    round_doubles,
-    week_key,
-    with_report_keys,
-    with_variation,
-)
+from fareline.operators.reports import MONTHLY_REPORT_COLUMNS, WEEKLY_REPORT_COLUMNS
 from fareline.sources.tables import report_column_exprs
 from fareline.streaming.state import use_disk_backed_state
 
-WEEKLY_KEYS = ["year_week"]
-MONTHLY_KEYS = ["rate_category", "year_month", "day_type"]
+WEEKLY_KEYS = [reports.DAY]
+MONTHLY_KEYS = ["rate_category", reports.DAY]
 
 
 def clean_trip_stream(raw: DataFrame, window: TripWindow) -> DataFrame:
@@ -48,50 +40,24 @@ def clean_trip_stream(raw: DataFrame, window: TripWindow) -> DataFrame:
     return with_clean_columns(clean)
 
 
-def weekly_partials(clean: DataFrame, style: str = "iso") -> DataFrame:
-    aggs = []
-    for name, source in WEEKLY_MEASURES:
-        aggs += [
-            F.min(source).alias(f"min_{name}"),
-            F.max(source).alias(f"max_{name}"),
-            *exact_sum_partials(source, f"sum_{name}"),
-            F.count(source).alias(f"n_{name}"),
-        ]
-    aggs.append(F.count("total_amount").alias("total_services"))
-    return clean.withColumn("year_week", week_key(style)).groupBy("year_week").agg(*aggs)
+def weekly_partials(clean: DataFrame) -> DataFrame:
+    """Weekly-measure partials per drop-off day; weeks of either style are derived on read."""
+    return reports.day_partials(clean)
 
 
 def monthly_partials(clean: DataFrame) -> DataFrame:
-    return (
-        with_report_keys(clean)
-        .groupBy(*MONTHLY_KEYS)
-        .agg(
-            F.count("trip_distance").alias("services"),
-            *exact_sum_partials("trip_distance", "distances"),
-            *exact_sum_partials("passenger_count", "passengers"),
-        )
-    )
+    """Monthly partials per (rate category, drop-off day)."""
+    return clean.groupBy(
+        rate_category("RatecodeID").alias("rate_category"), F.to_date(DROPOFF).alias(reports.DAY)
+    ).agg(*reports.monthly_partials())
 
 
-def weekly_report_from_partials(stats: DataFrame) -> DataFrame:
-    means = []
-    for name, _ in WEEKLY_MEASURES:
-        means += [
-            F.col(f"min_{name}"),
-            F.col(f"max_{name}"),
-            (exact_total(f"sum_{name}") / F.col(f"n_{name}")).alias(f"mean_{name}"),
-        ]
-    report = stats.select("year_week", *means, "total_services").select(*WEEKLY_STATS_COLUMNS)
-    return round_doubles(with_variation(report)).select(*WEEKLY_REPORT_COLUMNS)
+def weekly_report_from_partials(days: DataFrame, style: str = "iso") -> DataFrame:
+    return reports.finish_weekly(reports.weekly_stats_from_days(days, style))
 
 
-def monthly_report_from_partials(stats: DataFrame) -> DataFrame:
-    return stats.select(
-        *MONTHLY_KEYS,
-        "services",
-        exact_total("distances").alias("distances"),
-        exact_total("passengers").alias("passengers"),
-    ).select(*MONTHLY_REPORT_COLUMNS)
+def monthly_report_from_partials(days: DataFrame) -> DataFrame:
+    return reports.monthly_stats_from_days(days).select(*MONTHLY_REPORT_COLUMNS)
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
@@ -135,12 +101,13 @@ def revisions(before: DataFrame, after: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def _weekly_batch(out_dir: str):
+def _weekly_batch(out_dir: str, style: str):
     def handle(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         previous, current = upsert(spark, f"{out_dir}/stats", updates, WEEKLY_KEYS, batch_id)
         if previous is not None:
-            log = revisions(weekly_report_from_partials(previous), weekly_report_from_partials(current), batch_id)
+            before = weekly_report_from_partials(previous, style)
+            log = revisions(before, weekly_report_from_partials(current, style), batch_id)
             log.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/revisions/batch_id={batch_id}")
 
     return handle
@@ -174,8 +141,8 @@ def start_weekly_report_stream(spark: SparkSession, source_dir: str, schema, out
                                available_now: bool = True):
     """Starts the stream that keeps the weekly report (and its revision log) current."""
     return _start(
-        spark, source_dir, schema, lambda raw: weekly_partials(clean_trip_stream(raw, window), style),
-        _weekly_batch(out_dir), checkpoint_dir, files_per_batch, available_now,
+        spark, source_dir, schema, lambda raw: weekly_partials(clean_trip_stream(raw, window)),
+        _weekly_batch(out_dir, style), checkpoint_dir, files_per_batch, available_now,
     )
 
 
@@ -188,14 +155,14 @@ def start_monthly_report_stream(spark: SparkSession, source_dir: str, schema, ou
     )
 
 
-def current_weekly_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    stats = latest_version(spark, f"{out_dir}/stats")
-    return weekly_report_from_partials(stats).orderBy("year_week")
+def current_weekly_report(spark: SparkSession, out_dir: str, style: str = "iso") -> DataFrame:
+    """The weekly report as of the newest complete batch."""
+    return weekly_report_from_partials(latest_version(spark, f"{out_dir}/stats"), style)
 
 
 def current_monthly_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    stats = latest_version(spark, f"{out_dir}/stats")
-    return monthly_report_from_partials(stats).orderBy(*MONTHLY_KEYS)
+    """The monthly report as of the newest complete batch."""
+    return monthly_report_from_partials(latest_version(spark, f"{out_dir}/stats")).orderBy(*reports.MONTHLY_KEYS)
 
 
 def revision_log(spark: SparkSession, out_dir: str) -> DataFrame:
