@@ -28,7 +28,6 @@ NUMERIC_TRIP_COLUMNS = ("passenger_count", "trip_distance", "RatecodeID", "total
 # Rate codes with a category of their own; every other code, NULL included, is 'other'.
 REGULAR_RATE_CODE = 1
 JFK_RATE_CODE = 2
-RATE_CATEGORIES = ("jfk", "other", "regular")
 
 
 def _col(c: str | Column) -> Column:
@@ -155,10 +154,6 @@ def round_half_even_2(c: str | Column) -> Column:
     return F.rint(_col(c) * F.lit(100.0)) / F.lit(100.0) + F.lit(0.0)
 
 
-def month_of(ts: str | Column) -> Column:
-    """First day of the timestamp's month, as DATE."""
-    return F.trunc(F.to_date(_col(ts)), "month")
-
 
 # Sums are exact: each value is split into whole units and micro-units (both BIGINT),
 # which Spark sums as plain longs -- as fast as a double sum, unlike a wide decimal sum,

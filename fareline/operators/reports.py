@@ -23,7 +23,6 @@ from fareline.functions.trips import (
     iso_week_key,
     iso_week_label,
     legacy_week_id,
-    legacy_week_key,
     legacy_week_label,
     merge_exact_sum_partials,
     month_id,
@@ -63,12 +62,6 @@ def _check_style(style: str) -> None:
         raise ValueError(f"unknown week style {style!r}; expected one of {WEEK_STYLES}")
 
 
-def week_key(style: str = "iso") -> Column:
-    """The week key text of each trip's drop-off, for per-trip outputs."""
-    _check_style(style)
-    return iso_week_key() if style == "iso" else legacy_week_key()
-
-
 def week_id(style: str = "iso", ts: str | Column = DROPOFF) -> Column:
     """Integer week id of a report style (sorts like its label); see ``week_label``."""
     _check_style(style)
@@ -205,9 +198,6 @@ def weekly_report(clean: DataFrame, style: str = "iso", by: tuple[str, ...] = ()
 # ---- monthly report -------------------------------------------------------------
 
 
-CALENDAR_COLUMNS = ["year_month", "year_week", "year_month_day", "day_type", "rate_category"]
-
-
 def with_calendar_columns(clean: DataFrame) -> DataFrame:
     """Clean trips with every key the reports use, all taken from the drop-off."""
     return clean.withColumns(
@@ -221,12 +211,6 @@ def with_calendar_columns(clean: DataFrame) -> DataFrame:
     )
 
 
-def with_report_keys(clean: DataFrame) -> DataFrame:
-    """Adds the monthly report's keys per trip: rate category, drop-off month and day type."""
-    return clean.withColumns(
-        {"rate_category": rate_category("RatecodeID"), "year_month": year_month(), "day_type": day_type()}
-    )
-
 
 def monthly_stats_from_days(days: DataFrame) -> DataFrame:
     """The monthly report from (rate_category, day) partials."""

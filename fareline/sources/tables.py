@@ -62,7 +62,3 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-def trip_columns() -> list[str]:
-    return list(TRIP_COLUMNS)

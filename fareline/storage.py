@@ -32,11 +32,6 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(shared_root(spark), LIBRARY_FOLDER, *parts)
 
 
-def run_dir(spark: SparkSession, *parts: str) -> str:
-    """A fresh folder for one run's intermediate files under the shared root."""
-    return posixpath.join(shared_root(spark), LIBRARY_FOLDER, *parts, f"run-{uuid.uuid4().hex}")
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Makes ``DataFrame.checkpoint()`` write under the shared root."""
     sc = spark.sparkContext
@@ -100,20 +95,3 @@ def remove_own(spark: SparkSession, path: str) -> None:
     """Removes a folder this run created itself (never a caller's path)."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines) + ("\n" if lines else "")
-    finally:
-        stream.close()
