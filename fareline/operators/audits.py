@@ -106,14 +106,15 @@ def audit_monthly(report: DataFrame) -> DataFrame:
     return _unpivot(totals, names, "violations").withColumnRenamed("name", "check")
 
 
-def reconcile(clean: DataFrame, weekly: DataFrame, legacy: DataFrame, monthly: DataFrame) -> DataFrame:
+def reconcile(trip_counts: DataFrame, weekly: DataFrame, legacy: DataFrame, monthly: DataFrame) -> DataFrame:
     """One row: clean trip count against the totals of the weekly, legacy and monthly reports.
 
-    The four totals come from one aggregate over a tagged union of small inputs
-    (the clean count is pre-aggregated to one row).
+    ``trip_counts`` holds clean trip counts in a ``trips`` column (one row per group
+    of any grouping). The four totals come from one aggregate over a tagged union of
+    small inputs.
     """
     parts = (
-        clean.agg(F.count(F.lit(1)).alias("v")).select(F.lit("clean").alias("k"), "v")
+        trip_counts.select(F.lit("clean").alias("k"), F.col("trips").alias("v"))
         .unionByName(weekly.select(F.lit("weekly").alias("k"), F.col("total_services").alias("v")))
         .unionByName(legacy.select(F.lit("legacy").alias("k"), F.col("total_services").alias("v")))
         .unionByName(monthly.select(F.lit("monthly").alias("k"), F.col("services").alias("v")))

@@ -152,8 +152,8 @@ def filter_by_rule(trips: DataFrame, name: str, window: TripWindow | None = None
     return trips.where(predicates[name])
 
 
-def with_clean_columns(trips: DataFrame) -> DataFrame:
-    """The clean-trip shape: six columns, integer rate code, duration in seconds."""
+def with_clean_columns(trips: DataFrame, *keep: str) -> DataFrame:
+    """The clean-trip shape: six columns, integer rate code, duration in seconds (plus ``keep``)."""
     return trips.select(
         PICKUP,
         DROPOFF,
@@ -162,6 +162,7 @@ def with_clean_columns(trips: DataFrame) -> DataFrame:
         rate_code("RatecodeID").alias("RatecodeID"),
         "total_amount",
         trip_seconds().alias("trip_time_in_seconds"),
+        *keep,
     )
 
 

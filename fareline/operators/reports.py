@@ -265,7 +265,7 @@ def report_cube(clean: DataFrame) -> DataFrame:
     reports -- in either week style -- without reading trips again.
     """
     return clean.groupBy(F.to_date(DROPOFF).alias(DAY), rate_category("RatecodeID").alias("rate_category")).agg(
-        *measure_partials(), *monthly_partials()
+        F.count(F.lit(1)).alias("trips"), *measure_partials(), *monthly_partials()
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareline import storage
 from fareline.operators import audits, profiles, reports
 from fareline.operators.cleaning import TripWindow, parse_instant
 from fareline.plans import report_jobs
@@ -39,13 +40,18 @@ def audit_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_reconciliation(spark: SparkSession, tables_dir: str, start: str = FULL_START,
                           end: str = FULL_END) -> DataFrame:
-    """Clean trip count against the weekly, legacy weekly and monthly report totals."""
-    clean = load_clean(spark, tables_dir, start, end)
+    """Clean trip count against the weekly, legacy weekly and monthly report totals.
+
+    All four come from one checkpointed (day x category) cube of the clean trips, each
+    through the code that derives the published report from it.
+    """
+    storage.ensure_checkpoint_dir(spark)
+    cube = reports.report_cube(load_clean(spark, tables_dir, start, end)).checkpoint(eager=True)
     return audits.reconcile(
-        clean,
-        reports.weekly_stats(clean, "iso"),
-        reports.weekly_stats(clean, "legacy"),
-        reports.monthly_stats(clean),
+        cube,
+        reports.weekly_report_from_cube(cube, "iso"),
+        reports.weekly_report_from_cube(cube, "legacy"),
+        reports.monthly_report_from_cube(cube),
     )
 
 

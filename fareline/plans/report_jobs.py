@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.trips import (
     DROPOFF,
+    TRIP_COLUMNS,
     PICKUP,
     day_type,
     exact_mean,
@@ -17,10 +18,12 @@ from fareline.functions.trips import (
     year_month,
     year_month_day,
 )
-from fareline.operators import approx, reports
+from fareline import storage
+from fareline.operators import approx, cleaning, reports
+from fareline.operators.cleaning import TripWindow
 from fareline.operators.compare import compare_headers_and_counts, diff_weekly_reports
 from fareline.plans.trip_jobs import CURRENT_END, CURRENT_START, FULL_END, FULL_START, load_clean
-from fareline.sources.tables import CURRENT_LAYOUT, TRIP_TABLES, read_trips
+from fareline.sources.tables import CURRENT_LAYOUT, TRIP_TABLES, project_trips, read_table, read_trips, union_all
 
 
 def weekly_report(spark: SparkSession, tables_dir: str, start: str = FULL_START, end: str = FULL_END,
@@ -100,15 +103,42 @@ def weekly_report_by_category(spark: SparkSession, tables_dir: str, start: str =
     return reports.weekly_report(clean, "iso", by=("rate_category",))
 
 
-def compare_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Header and row-count check of the ISO weekly report against the legacy-keyed one."""
-    return compare_headers_and_counts(weekly_report(spark, tables_dir), weekly_report_legacy(spark, tables_dir))
+def compare_reports(spark: SparkSession, tables_dir: str, start: str = FULL_START, end: str = FULL_END) -> DataFrame:
+    """Header and row-count check of the ISO weekly report against the legacy-keyed one.
+
+    Both reports come from one checkpointed (day x category) cube of the clean trips.
+    """
+    storage.ensure_checkpoint_dir(spark)
+    cube = reports.report_cube(load_clean(spark, tables_dir, start, end)).checkpoint(eager=True)
+    return compare_headers_and_counts(
+        reports.weekly_report_from_cube(cube, "iso"), reports.weekly_report_from_cube(cube, "legacy")
+    )
 
 
 def report_diff(spark: SparkSession, tables_dir: str, start: str = FULL_START, end: str = FULL_END) -> DataFrame:
-    """Week-by-week differences between the report of both layouts and of the current layout alone."""
-    left = weekly_report(spark, tables_dir, start, end)
-    right = weekly_report(spark, tables_dir, start, end, tables=(CURRENT_LAYOUT,))
+    """Week-by-week differences between the report of both layouts and of the current layout alone.
+
+    Both sides come from one deduplication of the stacked layouts that also records
+    whether each distinct trip has a copy in the current layout (the trips of the
+    current layout alone are exactly those), then from one set of day partials
+    split by that flag. The day partials are a small table; it is checkpointed and
+    both weekly reports are derived from it: the left one merges both flags, the
+    right one keeps the flagged rows.
+    """
+    window = TripWindow.of(start, end)
+    tagged = union_all(
+        [
+            project_trips(read_table(spark, tables_dir, t)).withColumn("_current", F.lit(t == CURRENT_LAYOUT))
+            for t in TRIP_TABLES
+        ]
+    )
+    distinct = tagged.groupBy(*TRIP_COLUMNS).agg(F.max("_current").alias("_current"))
+    kept = distinct.where(cleaning.all_rules(cleaning.rule_predicates(window)))
+    clean = cleaning.with_clean_columns(kept, "_current")
+    storage.ensure_checkpoint_dir(spark)
+    days = reports.day_partials(clean, by=("_current",)).checkpoint(eager=True)
+    left = reports.finish_weekly(reports.weekly_stats_from_days(days))
+    right = reports.finish_weekly(reports.weekly_stats_from_days(days.where(F.col("_current"))))
     return diff_weekly_reports(left, right)
 
 
