@@ -28,7 +28,7 @@ def broken(predicate: Column) -> Column:
 
 
 def audit_raw(trips: DataFrame, window: TripWindow) -> DataFrame:
-    """Per rule, raw row copies breaking it, each rule judged on its own; share of all rows.
+    """Per rule, raw row copies breaking it, each rule applied on its own; share of all rows.
 
     Rows are first collapsed to distinct six-column rows with their number of
     copies (a partial aggregate, so repeats never pile up in one task); every rule

@@ -2,7 +2,7 @@
 
 Requests arrive as free text typed by people and schedulers: padded dates,
 slashes, reversed windows, unknown styles. Each is parsed with built-in
-expressions and judged; an invalid request carries the first reason it fails
+expressions and checked; an invalid request carries the first reason it fails
 instead of stopping the batch it belongs to.
 """
 

@@ -20,7 +20,7 @@ COVERED_PERIODS = {
 
 def audit_raw_trips(spark: SparkSession, tables_dir: str, start: str = CURRENT_START,
                     end: str = CURRENT_END) -> DataFrame:
-    """Raw rows breaking each cleaning rule, every rule judged on its own."""
+    """Raw rows breaking each cleaning rule, every rule applied on its own."""
     return audits.audit_raw(project_trips(spark, tables_dir), TripWindow.of(start, end))
 
 

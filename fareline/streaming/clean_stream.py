@@ -1,8 +1,8 @@
 """Cleaning trips continuously as trip files arrive.
 
-Each arriving row is projected and judged by the cleaning rules (a rule is a
+Each arriving row is projected and checked by the cleaning rules (a rule is a
 function of the six report columns, so every copy of a trip gets the same
-verdict). A stateful operator keyed by the six columns remembers which trips
+outcome). A stateful operator keyed by the six columns remembers which trips
 were already seen: the first copy ever seen is kept (clean) or rejected with its
 first failed rule; every later copy, in the same batch or any later one, is
 rejected as a repeat. The state is one boolean per distinct trip, kept by
@@ -28,11 +28,11 @@ from fareline.operators.cleaning import REPEAT_RULE, TripWindow, first_failed_ru
 from fareline.sources.tables import TRIP_SCHEMA_DDL, report_column_exprs
 from fareline.streaming.state import use_disk_backed_state
 
-VERDICT_SCHEMA = f"{TRIP_SCHEMA_DDL}, rule STRING, first_copy BOOLEAN, repeats BIGINT"
+OUTCOME_SCHEMA = f"{TRIP_SCHEMA_DDL}, rule STRING, first_copy BOOLEAN, repeats BIGINT"
 SEEN_STATE_SCHEMA = "seen BOOLEAN"
 
 
-def _verdicts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _first_copy_outcomes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """One row per trip key and batch: its rule, whether this batch holds its first copy, and repeats."""
     n = 0
     rule = None
@@ -50,23 +50,23 @@ def _verdicts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     yield pd.DataFrame([row], columns=[*TRIP_COLUMNS, "rule", "first_copy", "repeats"])
 
 
-def verdict_stream(raw: DataFrame, window: TripWindow) -> DataFrame:
+def outcome_stream(raw: DataFrame, window: TripWindow) -> DataFrame:
     """Per (trip, batch): the trip's first failed rule, whether it was first seen now, and repeats."""
     projected = raw.select(*report_column_exprs())
-    judged = projected.withColumn("rule", first_failed_rule(rule_predicates(window)))
-    return judged.groupBy(*TRIP_COLUMNS).applyInPandasWithState(
-        _verdicts, VERDICT_SCHEMA, SEEN_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    checked = projected.withColumn("rule", first_failed_rule(rule_predicates(window)))
+    return checked.groupBy(*TRIP_COLUMNS).applyInPandasWithState(
+        _first_copy_outcomes, OUTCOME_SCHEMA, SEEN_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
-def expand_verdicts(verdicts: DataFrame) -> DataFrame:
-    """Turns verdict rows into row copies: (six columns, rule, output) with output clean/rejected."""
-    firsts = verdicts.where("first_copy").select(
+def expand_outcomes(outcomes: DataFrame) -> DataFrame:
+    """Turns outcome rows into row copies: (six columns, rule, output) with output clean/rejected."""
+    firsts = outcomes.where("first_copy").select(
         *TRIP_COLUMNS,
         "rule",
         F.when(F.col("rule").isNull(), F.lit("clean")).otherwise(F.lit("rejected")).alias("output"),
     )
-    repeats = verdicts.where(F.col("repeats") > 0).select(
+    repeats = outcomes.where(F.col("repeats") > 0).select(
         *TRIP_COLUMNS,
         F.explode(F.sequence(F.lit(1), F.col("repeats"))).alias("_i"),
     ).select(*TRIP_COLUMNS, F.lit(REPEAT_RULE).alias("rule"), F.lit("rejected").alias("output"))
@@ -75,7 +75,7 @@ def expand_verdicts(verdicts: DataFrame) -> DataFrame:
 
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = expand_verdicts(batch).withColumn("trip_time_in_seconds", trip_seconds())
+        rows = expand_outcomes(batch).withColumn("trip_time_in_seconds", trip_seconds())
         rows.write.mode("overwrite").partitionBy("output").parquet(f"{out_dir}/batches/batch_id={batch_id}")
 
     return write
@@ -94,7 +94,7 @@ def start_clean_stream(spark: SparkSession, source_dir: str, schema: StructType
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     raw = reader.parquet(source_dir)
-    writer = verdict_stream(raw, window).writeStream.foreachBatch(_write_batch(out_dir)).option(
+    writer = outcome_stream(raw, window).writeStream.foreachBatch(_write_batch(out_dir)).option(
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
