@@ -1,7 +1,10 @@
 """Jobs that write files: enriched trips, report files, monthly trip files, quarantine, the full run.
 
 Outputs default to folders under the shared root (``spark.checkpoint.dir``);
-every job also takes an explicit destination.
+every job also takes an explicit destination. Table outputs go to a new folder per
+run (an explicit destination must not exist yet); the report files are replaced by
+renaming the new file over the old one; monthly trip folders are replaced month by
+month, as reloading a month requires.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ ENRICHED_SCHEMA = (
 def add_calendar_columns(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          start: str = FULL_START, end: str = FULL_END) -> DataFrame:
     """Writes clean trips with every report key as a table partitioned by month; returns the table."""
-    out_dir = out_dir or storage.output_dir(spark, "enriched_trips")
+    out_dir = out_dir or storage.new_run_dir(spark, "enriched_trips")
     enriched = reports.with_calendar_columns(load_clean(spark, tables_dir, start, end))
     write_partitioned(enriched, out_dir, "year_month")
     stored = spark.read.schema(ENRICHED_SCHEMA).parquet(out_dir)
@@ -108,7 +111,7 @@ def quarantine_rejected_trips(spark: SparkSession, tables_dir: str, out_dir: str
     partitions of one write (``output=clean`` and ``output=rejected``).
     """
     window = TripWindow.of(start, end)
-    out_dir = out_dir or storage.output_dir(spark, "quarantine")
+    out_dir = out_dir or storage.new_run_dir(spark, "quarantine")
     trips = read_trips(spark, tables_dir, TRIP_TABLES)
     dispositions = cleaning.copies_by_disposition(trips, window)
     write_partitioned(dispositions.withColumn("trip_time_in_seconds", trip_seconds()), out_dir, "output")

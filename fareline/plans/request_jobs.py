@@ -33,11 +33,12 @@ def window_reports_batch(spark: SparkSession, tables_dir: str, log_dir: str | No
     """The weekly report of every valid request, each with its own window and week style.
 
     Invalid requests are written with their reason to ``log_dir`` (by default a
-    folder under the shared root) instead of failing the batch.
+    new folder under the shared root; an explicit one must not exist yet) instead of
+    failing the batch.
     """
     parsed = parse_requests(read_table(spark, tables_dir, REQUESTS_TABLE))
-    log_dir = log_dir or storage.output_dir(spark, "window_reports_batch", "rejected_requests")
-    parsed.where(~F.col("valid")).select("request_id", "reason").write.mode("overwrite").parquet(log_dir)
+    log_dir = log_dir or storage.new_run_dir(spark, "window_reports_batch", "rejected_requests")
+    parsed.where(~F.col("valid")).select("request_id", "reason").write.mode("errorifexists").parquet(log_dir)
     valid = parsed.where(F.col("valid")).select("request_id", "start_ts", "end_ts", "style")
     trips = read_trips(spark, tables_dir, TRIP_TABLES)
     clean_any_window = cleaning.with_clean_columns(

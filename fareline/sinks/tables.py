@@ -9,10 +9,10 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str, replace_parti
     """Writes ``df`` as Parquet partitioned by one column.
 
     With ``replace_partitions_only`` a rerun replaces just the partitions present
-    in ``df`` (dynamic partition overwrite) and leaves the others in place;
-    otherwise the whole table is replaced.
+    in ``df`` (dynamic partition overwrite) and leaves the others in place.
+    Otherwise the table must not exist yet: nothing already at ``path`` is removed.
     """
-    writer = df.write.mode("overwrite").partitionBy(partition_by)
     if replace_partitions_only:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
+    else:
+        df.write.mode("errorifexists").partitionBy(partition_by).parquet(path)

@@ -115,11 +115,12 @@ def stage_files(sources: DataFrame, dest_root: str, manifest_path: str, parallel
     Each file is one row, spread over tasks so many files download at once; a
     copy lands under a temporary name and is renamed into place, so a retried or
     restarted copy never leaves a partial file under the final name. The manifest
-    is written once to ``manifest_path`` and read back, so later reads of it do
-    not copy the files again.
+    is written once, to a new ``run-<id>`` folder under ``manifest_path``, and read
+    back, so later reads of it do not copy the files again.
     """
     spark = sources.sparkSession
     n = parallelism or max(1, spark.sparkContext.defaultParallelism)
     manifest = sources.repartition(n).mapInPandas(_copy_batches(dest_root), MANIFEST_SCHEMA)
-    manifest.write.mode("overwrite").parquet(manifest_path)
-    return spark.read.parquet(manifest_path)
+    path = f"{manifest_path.rstrip('/')}/run-{uuid.uuid4().hex}"
+    manifest.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -32,6 +32,11 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(shared_root(spark), LIBRARY_FOLDER, *parts)
 
 
+def new_run_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder name under the shared root that no earlier run has used."""
+    return posixpath.join(shared_root(spark), LIBRARY_FOLDER, *parts, f"run-{uuid.uuid4().hex}")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Makes ``DataFrame.checkpoint()`` write under the shared root."""
     sc = spark.sparkContext
