@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.functions.trips import TRIP_COLUMNS, iso_week_key, year_month
+from fareline.functions.trips import TRIP_COLUMNS, iso_week_id, iso_week_label, month_id, month_label
 
 # Rank error of the quantile summary is about 1 / QUANTILE_ACCURACY of a week's trips.
 QUANTILE_ACCURACY = 10_000
@@ -26,10 +26,9 @@ def weekly_duration_quantiles(clean: DataFrame, accuracy: int = QUANTILE_ACCURAC
     """
     q = F.percentile_approx("trip_time_in_seconds", [0.5, 0.95], accuracy)
     return (
-        clean.withColumn("year_week", iso_week_key())
-        .groupBy("year_week")
+        clean.groupBy(iso_week_id().alias("_week"))
         .agg(F.count(F.lit(1)).alias("trips"), q.alias("_q"))
-        .select("year_week", "trips", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
+        .select(iso_week_label("_week").alias("year_week"), "trips", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
     )
 
 
@@ -41,11 +40,14 @@ def distinct_trips_per_month(trips: DataFrame, rsd: float = DISTINCT_RSD) -> Dat
     estimate is capped by the exact row count, which it can never exceed.
     """
     return (
-        trips.withColumn("year_month", year_month())
-        .groupBy("year_month")
+        trips.groupBy(month_id().alias("_month"))
         .agg(
             F.count(F.lit(1)).alias("raw_rows"),
             F.approx_count_distinct(F.struct(*TRIP_COLUMNS), rsd).alias("_estimate"),
         )
-        .select("year_month", "raw_rows", F.least("_estimate", "raw_rows").cast("double").alias("distinct_estimate"))
+        .select(
+            F.when(F.col("_month").isNotNull(), month_label("_month")).alias("year_month"),
+            "raw_rows",
+            F.least("_estimate", "raw_rows").cast("double").alias("distinct_estimate"),
+        )
     )

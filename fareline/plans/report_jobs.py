@@ -12,10 +12,14 @@ from fareline.functions.trips import (
     day_type,
     exact_mean,
     exact_sum,
+    exact_sum_partials,
+    exact_total,
     iso_week_key,
     legacy_week_key,
+    merge_exact_sum_partials,
+    month_id,
+    month_label,
     rate_category,
-    year_month,
     year_month_day,
 )
 from fareline import storage
@@ -85,14 +89,14 @@ def daily_trip_stats(spark: SparkSession, tables_dir: str, start: str = FULL_STA
     """Per drop-off day: trips, miles, revenue and mean duration."""
     clean = load_clean(spark, tables_dir, start, end)
     return (
-        clean.withColumn("year_month_day", year_month_day())
-        .groupBy("year_month_day")
+        clean.groupBy(F.to_date(DROPOFF).alias("_day"))
         .agg(
             F.count(F.lit(1)).alias("trips"),
             exact_sum("trip_distance").alias("distances"),
             exact_sum("total_amount").alias("amounts"),
             exact_mean("trip_time_in_seconds").alias("mean_trip_time"),
         )
+        .select(year_month_day("_day").alias("year_month_day"), "trips", "distances", "amounts", "mean_trip_time")
     )
 
 
@@ -144,13 +148,17 @@ def report_diff(spark: SparkSession, tables_dir: str, start: str = FULL_START, e
 
 def month_boundary_trips(spark: SparkSession, tables_dir: str, start: str = FULL_START,
                          end: str = FULL_END) -> DataFrame:
-    """Clean trips that start in one month and end in another, per month pair."""
+    """Clean trips that start in one month and end in another, per month pair.
+
+    Months are compared as integer ids per trip and written as text per pair.
+    """
     clean = load_clean(spark, tables_dir, start, end)
     return (
-        clean.select(year_month(PICKUP).alias("pickup_month"), year_month(DROPOFF).alias("dropoff_month"))
-        .where(F.col("pickup_month") != F.col("dropoff_month"))
-        .groupBy("pickup_month", "dropoff_month")
+        clean.select(month_id(PICKUP).alias("_from"), month_id(DROPOFF).alias("_to"))
+        .where(F.col("_from") != F.col("_to"))
+        .groupBy("_from", "_to")
         .agg(F.count(F.lit(1)).alias("trips"))
+        .select(month_label("_from").alias("pickup_month"), month_label("_to").alias("dropoff_month"), "trips")
     )
 
 
@@ -158,18 +166,15 @@ def legacy_week_collisions(spark: SparkSession, tables_dir: str, start: str = FU
                            end: str = FULL_END) -> DataFrame:
     """Legacy week keys that gather trips of more than one ISO week.
 
-    Two small aggregates instead of a distinct count: first per (legacy key, ISO
-    key), which collapses the trips map-side, then per legacy key.
+    Trips are counted per drop-off day first; both week keys are derived from the
+    day rows, which are then grouped per (legacy key, ISO key) and per legacy key.
     """
     clean = load_clean(spark, tables_dir, start, end)
+    days = clean.groupBy(F.to_date(DROPOFF).alias("day")).agg(F.count(F.lit(1)).alias("trips"))
     per_pair = (
-        clean.select(
-            legacy_week_key().alias("legacy_key"),
-            iso_week_key().alias("iso_key"),
-            F.to_date(DROPOFF).alias("day"),
-        )
+        days.select(legacy_week_key("day").alias("legacy_key"), iso_week_key("day").alias("iso_key"), "day", "trips")
         .groupBy("legacy_key", "iso_key")
-        .agg(F.count(F.lit(1)).alias("trips"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+        .agg(F.sum("trips").alias("trips"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     )
     return (
         per_pair.groupBy("legacy_key")
@@ -197,12 +202,19 @@ def approx_distinct_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_trip_profile(spark: SparkSession, tables_dir: str, start: str = FULL_START, end: str = FULL_END) -> DataFrame:
     """Clean trips, mean duration and mean distance per day type and drop-off hour (0-23)."""
     clean = load_clean(spark, tables_dir, start, end)
+    by_day_hour = clean.groupBy(F.to_date(DROPOFF).alias("_day"), F.hour(DROPOFF).alias("hour")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        *exact_sum_partials("trip_time_in_seconds", "time"),
+        *exact_sum_partials("trip_distance", "dist"),
+    )
     return (
-        clean.select(day_type().alias("day_type"), F.hour(DROPOFF).alias("hour"), "trip_time_in_seconds", "trip_distance")
-        .groupBy("day_type", "hour")
-        .agg(
-            F.count(F.lit(1)).alias("trips"),
-            exact_mean("trip_time_in_seconds").alias("mean_trip_time"),
-            exact_mean("trip_distance").alias("mean_trip_distance"),
+        by_day_hour.groupBy(day_type("_day").alias("day_type"), "hour")
+        .agg(F.sum("trips").alias("trips"), *merge_exact_sum_partials("time"), *merge_exact_sum_partials("dist"))
+        .select(
+            "day_type",
+            "hour",
+            "trips",
+            (exact_total("time") / F.col("trips")).alias("mean_trip_time"),
+            (exact_total("dist") / F.col("trips")).alias("mean_trip_distance"),
         )
     )
