@@ -21,6 +21,7 @@ from fareline import storage
 from fareline.functions.trips import PICKUP
 from fareline.operators.cleaning import parse_instant
 from fareline.sinks.tables import write_partitioned
+from fareline.sources.tables import read_reconciled
 
 MONTH_COLUMN = "year_month"
 NULL_MONTH_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -71,13 +72,14 @@ def scan_months(spark: SparkSession, root: str, start: str, end: str) -> DataFra
     """All stored rows of every month overlapping the window; a missing month is an error.
 
     Only the listed month folders are read, so months outside the window cost
-    nothing; rows are not filtered by day.
+    nothing; rows are not filtered by day. Months stored with different column
+    types are read per schema and widened to one schema.
     """
     folders = [month_folder(root, m) for m in months_between(start, end)]
     missing = [f for f in folders if not storage.exists(spark, f)]
     if missing:
         raise FileNotFoundError(f"no trip files for months: {', '.join(missing)}")
-    return spark.read.parquet(*folders)
+    return read_reconciled(spark, folders)
 
 
 MANIFEST_SCHEMA = "year_month STRING, source STRING, path STRING, bytes BIGINT"

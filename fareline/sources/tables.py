@@ -15,6 +15,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from fareline.functions.trips import DROPOFF, NUMERIC_TRIP_COLUMNS, PICKUP, TRIP_COLUMNS, as_double
 
@@ -57,6 +58,52 @@ def read_trips(spark: SparkSession, tables_dir: str, tables: Iterable[str] = (CU
     return union_all(frames)
 
 
+_NUMERIC_RANK = {"byte": 1, "short": 2, "integer": 3, "long": 4, "float": 5, "double": 6}
+
+
+def _wider(a: DataType, b: DataType) -> DataType:
+    ra, rb = _NUMERIC_RANK.get(a.typeName()), _NUMERIC_RANK.get(b.typeName())
+    if ra is not None and rb is not None:
+        return a if ra >= rb else b
+    return a
+
+
+def read_reconciled(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Reads Parquet folders whose column types may differ (e.g. BIGINT in some months, DOUBLE
+    in others), widening each numeric column to the widest type found.
+
+    Folders are grouped by schema, so each group is one scan; the groups are cast to
+    the common schema and stacked by name. A column missing from a group is NULL.
+    """
+    groups: dict[str, tuple[StructType, list[str]]] = {}
+    for p in paths:
+        schema = spark.read.parquet(p).schema
+        groups.setdefault(schema.json(), (schema, []))[1].append(p)
+    if len(groups) == 1:
+        return spark.read.parquet(*paths)
+    target: dict[str, DataType] = {}
+    order: list[str] = []
+    for schema, _ in groups.values():
+        for f in schema.fields:
+            if f.name not in target:
+                order.append(f.name)
+                target[f.name] = f.dataType
+            else:
+                target[f.name] = _wider(target[f.name], f.dataType)
+    frames = []
+    for schema, group_paths in groups.values():
+        df = spark.read.parquet(*group_paths)
+        frames.append(
+            df.select(
+                *[
+                    (F.col(c).cast(target[c]) if c in schema.fieldNames() else F.lit(None).cast(target[c])).alias(c)
+                    for c in order
+                ]
+            )
+        )
+    return union_all(frames)
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

@@ -67,3 +67,22 @@ def test_stage_files_copies_and_lists_them(spark):
         assert os.path.getsize(local) == r["bytes"] > 0
     staged = monthly.scan_months(spark, f"{root}/staged", "2023-01-01", "2023-03-31")
     assert staged.count() == 3
+
+
+def test_months_with_different_column_types_load_together(spark):
+    # Made-up trips: March stores passenger_count and RatecodeID as integers, April as doubles.
+    root = storage.output_dir(spark, "tests", f"types-{uuid.uuid4().hex}")
+    march = spark.createDataFrame(
+        [(dt.datetime(2023, 3, 5, 9), dt.datetime(2023, 3, 5, 9, 20), 2, 3.5, 1, 18.0)],
+        "tpep_pickup_datetime TIMESTAMP_NTZ, tpep_dropoff_datetime TIMESTAMP_NTZ, passenger_count BIGINT, "
+        "trip_distance DOUBLE, RatecodeID BIGINT, total_amount DOUBLE",
+    )
+    april = spark.createDataFrame(
+        [(dt.datetime(2023, 4, 6, 9), dt.datetime(2023, 4, 6, 9, 25), 1.0, 2.0, 2.0, 52.0)], SCHEMA
+    )
+    monthly.write_monthly_files(march, root)
+    monthly.write_monthly_files(april, root)
+    scanned = monthly.scan_months(spark, root, "2023-03-01", "2023-04-30")
+    types = dict(scanned.dtypes)
+    assert types["passenger_count"] == "double" and types["RatecodeID"] == "double"
+    assert sorted(r["passenger_count"] for r in scanned.collect()) == [1.0, 2.0]
