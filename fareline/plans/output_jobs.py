@@ -22,7 +22,7 @@ from fareline.sinks.delimited import read_lines, report_lines, write_single_file
 from fareline.sinks.tables import write_partitioned
 from fareline.sinks.workbook import write_workbook
 from fareline.sources import monthly
-from fareline.sources.tables import CURRENT_LAYOUT, TRIP_TABLES, read_table, read_trips
+from fareline.sources.tables import CURRENT_LAYOUT, TRIP_TABLES, project_trips, read_table, read_trips, union_all
 
 ENRICHED_SCHEMA = (
     "tpep_pickup_datetime TIMESTAMP_NTZ, tpep_dropoff_datetime TIMESTAMP_NTZ, passenger_count DOUBLE, "
@@ -69,19 +69,28 @@ def monthly_workbook(spark: SparkSession, tables_dir: str, target: str | None =
 
 
 def trip_report_job(spark: SparkSession, tables_dir: str, start: str = FULL_START, end: str = FULL_END,
-                    style: str = "iso", out_dir: str | None = None) -> DataFrame:
+                    style: str = "iso", out_dir: str | None = None,
+                    monthly_roots: dict[str, str] | None = None) -> DataFrame:
     """The full report run: clean both layouts in the window, write the weekly file and the workbook.
 
-    The window is checked before anything is read. Trips are read, deduplicated
-    and cleaned once, then reduced to a small calendar cube that is checkpointed;
-    both reports come from the cube. Each output is written under a temporary
-    name and renamed into place, so a rerun after a stop replaces partial outputs.
-    Returns (output, rows) for the weekly file and each sheet.
+    The window is checked before anything is read. Trips come from the layout
+    tables under ``tables_dir`` or, when ``monthly_roots`` maps layouts to monthly
+    folder trees, from the month folders the window overlaps (a month no layout
+    holds is an error). They are read,
+    deduplicated and cleaned once, then reduced to a small calendar cube that is
+    checkpointed; both reports come from the cube. Each output is written under a
+    temporary name and renamed into place, so a rerun after a stop replaces partial
+    outputs. Returns (output, rows) for the weekly file and each sheet.
     """
     window = TripWindow.of(start, end)
     out_dir = out_dir or storage.output_dir(spark, "trip_report_job")
     storage.ensure_checkpoint_dir(spark)
-    clean = cleaning.clean_trips(read_trips(spark, tables_dir, TRIP_TABLES), window)
+    if monthly_roots:
+        raw = monthly.scan_months_of_layouts(spark, list(monthly_roots.values()), start, end)
+        trips = union_all([project_trips(df) for df in raw])
+    else:
+        trips = read_trips(spark, tables_dir, TRIP_TABLES)
+    clean = cleaning.clean_trips(trips, window)
     cube = reports.report_cube(clean).checkpoint(eager=True)
     weekly = reports.weekly_report_from_cube(cube, style)
     write_single_file(spark, _weekly_lines(weekly), f"{out_dir}/weekly_report.csv")

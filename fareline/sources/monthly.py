@@ -82,6 +82,22 @@ def scan_months(spark: SparkSession, root: str, start: str, end: str) -> DataFra
     return read_reconciled(spark, folders)
 
 
+def scan_months_of_layouts(spark: SparkSession, roots: list[str], start: str, end: str) -> list[DataFrame]:
+    """Raw rows of every month the window overlaps, from several monthly trees (one per layout).
+
+    A month may be stored by some layouts only; it is an error only when no tree
+    holds it. Returns one DataFrame per tree that holds any of the months.
+    """
+    months = months_between(start, end)
+    present = {root: [m for m in months if storage.exists(spark, month_folder(root, m))] for root in roots}
+    missing = [m for m in months if not any(m in held for held in present.values())]
+    if missing:
+        raise FileNotFoundError(f"no trip files for months: {', '.join(missing)}")
+    return [
+        read_reconciled(spark, [month_folder(root, m) for m in held]) for root, held in present.items() if held
+    ]
+
+
 MANIFEST_SCHEMA = "year_month STRING, source STRING, path STRING, bytes BIGINT"
 
 

@@ -130,3 +130,17 @@ def test_quarantine_and_clean_outputs(spark, sf001, duck001):
     raw = trip_jobs.union_months(spark, sf001).count()
     assert clean.count() + rejected.count() == raw
     assert clean.count() == len(duck001.execute(trip_sql.CLEAN_TRIPS_SQL).df())
+
+
+def test_trip_report_job_from_monthly_folders(spark, sf001):
+    roots = {}
+    for layout in ("taxi_trips", "taxi_trips_legacy"):
+        roots[layout] = fresh_dir(spark, f"months-{layout}")
+        monthly.write_monthly_files(spark.read.parquet(os.path.join(sf001, f"{layout}.parquet")), roots[layout])
+    # December 2022 is held by both layouts, January 2023 by the current layout only.
+    window = ("2022-12-01", "2023-01-31")
+    from_tables = output_jobs.trip_report_job(spark, sf001, *window, out_dir=fresh_dir(spark, "t")).collect()
+    from_months = output_jobs.trip_report_job(
+        spark, sf001, *window, out_dir=fresh_dir(spark, "m"), monthly_roots=roots
+    ).collect()
+    assert sorted(map(tuple, from_tables)) == sorted(map(tuple, from_months))
