@@ -33,10 +33,16 @@ ENRICHED_SCHEMA = (
 
 def add_calendar_columns(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          start: str = FULL_START, end: str = FULL_END) -> DataFrame:
-    """Writes clean trips with every report key as a table partitioned by month; returns the table."""
+    """Writes clean trips with every report key as a table partitioned by month; returns the table.
+
+    After deduplication every task holds trips of every month, which would write one
+    small file per task and month; the rebalance hint lets adaptive execution regroup
+    rows by month into partitions of the advisory size first, so each month gets a
+    few files of a useful size.
+    """
     out_dir = out_dir or storage.new_run_dir(spark, "enriched_trips")
     enriched = reports.with_calendar_columns(load_clean(spark, tables_dir, start, end))
-    write_partitioned(enriched, out_dir, "year_month")
+    write_partitioned(enriched.hint("rebalance", "year_month"), out_dir, "year_month")
     stored = spark.read.schema(ENRICHED_SCHEMA).parquet(out_dir)
     return stored.select(*[c.split(" ")[0] for c in ENRICHED_SCHEMA.split(", ")])
 
