@@ -74,14 +74,28 @@ def latest_version(spark: SparkSession, root: str, before: int | None = None) ->
     return spark.read.parquet(f"{root}/v={versions[-1]}") if versions else None
 
 
+# Versions each table root received from this process; only these may be removed by it.
+_WRITTEN_HERE: dict[str, set[int]] = {}
+
+
 def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: list[str], batch_id: int) -> tuple:
     """Merges updated rows by key into the newest earlier version and writes version ``batch_id``.
 
-    Returns (previous version or None, new version), both small report tables.
+    Returns (previous version or None, new version), both small report tables. Once
+    the new version is written, versions this process wrote before the previous one
+    are removed; the previous version stays, as a replay of this batch merges into it.
     """
-    previous = latest_version(spark, root, before=batch_id)
+    earlier = [v for v in _versions(spark, root) if v < batch_id]
+    previous_id = earlier[-1] if earlier else None
+    previous = spark.read.parquet(f"{root}/v={previous_id}") if previous_id is not None else None
     merged = updates if previous is None else previous.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
     merged.coalesce(1).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+    written = _WRITTEN_HERE.setdefault(root, set())
+    written.add(batch_id)
+    for v in sorted(written):
+        if previous_id is not None and v < previous_id:
+            storage.remove_own(spark, f"{root}/v={v}")
+            written.discard(v)
     return previous, spark.read.parquet(f"{root}/v={batch_id}")
 
 

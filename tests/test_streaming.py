@@ -92,3 +92,13 @@ def test_incremental_monthly_report_matches_batch(spark):
     everything = project_trips(spark.createDataFrame(FIRST + SECOND, SCHEMA))
     expected = reports.monthly_report(cleaning.clean_trips(everything, WINDOW))
     assert_same_rows(spark_rows(incremental.current_monthly_report(spark, out)), spark_rows(expected))
+
+
+def test_report_versions_do_not_pile_up(spark):
+    root = storage.output_dir(spark, "tests", f"versions-{uuid.uuid4().hex}")
+    for batch_id in range(5):
+        rows = spark.createDataFrame([(batch_id % 2, batch_id)], "k INT, v INT")
+        incremental.upsert(spark, root, rows, ["k"], batch_id)
+    assert [n for n in storage.list_names(spark, root) if n.startswith("v=")] == ["v=3", "v=4"]
+    latest = {r["k"]: r["v"] for r in spark.read.parquet(f"{root}/v=4").collect()}
+    assert latest == {0: 4, 1: 3}
