@@ -214,8 +214,10 @@ def copies_by_disposition(trips: DataFrame, window: TripWindow, thresholds: Thre
     To keep a row repeated a third of the table from landing in one task, copies
     are counted per input split first (the partial aggregate collapses them
     map-side) and the repeats are emitted from each (row, split) group, whose size
-    is bounded by one input split. A second, much smaller aggregate then picks
-    one surviving copy per distinct row.
+    is bounded by one input split. A second aggregate over those (row, split)
+    counts -- at most one row per split for any trip -- picks one surviving copy
+    per distinct row. This costs a second shuffle of about the distinct rows, the
+    price of never emitting a hot row's repeats from a single task.
     """
     rules = rule_predicates(window, thresholds)
     per_split = trips.withColumn("_split", F.spark_partition_id()).groupBy(*TRIP_COLUMNS, "_split").agg(
