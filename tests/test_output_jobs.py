@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import os
 import re
 import uuid
@@ -12,7 +11,7 @@ import zipfile
 import pytest
 
 from fareline import storage
-from fareline.plans import output_jobs, report_jobs, report_sql, trip_jobs, trip_sql
+from fareline.plans import output_jobs, report_sql, trip_jobs, trip_sql
 from fareline.sources import monthly
 from fareline.sources.report_files import read_weekly_report
 from tests.conftest import assert_same_rows, spark_rows
