@@ -20,18 +20,22 @@ from pyspark.sql.types import DoubleType, StringType
 from fareline import storage
 
 
-@F.pandas_udf(StringType())
-def plain_decimal(values: pd.Series) -> pd.Series:
-    """Shortest decimal text that reads back to the same double, no exponent, e.g. 600.0, 12345678.5."""
-    return values.map(
-        lambda v: None if v is None or (isinstance(v, float) and np.isnan(v))
-        else np.format_float_positional(v, unique=True, trim="0")
-    )
+def plain_decimal_udf():
+    """A vectorised UDF giving the shortest decimal text that reads back to the same double,
+    with no exponent (600.0, 12345678.5). Built as a closure so it ships to executors by value."""
+
+    def plain_decimal(values: pd.Series) -> pd.Series:
+        return values.map(
+            lambda v: None if v is None or (isinstance(v, float) and np.isnan(v))
+            else np.format_float_positional(v, unique=True, trim="0")
+        )
+
+    return F.pandas_udf(plain_decimal, StringType())
 
 
 def _field(df: DataFrame, name: str):
     dtype = df.schema[name].dataType
-    text = plain_decimal(F.col(name)) if isinstance(dtype, DoubleType) else F.col(name).cast("string")
+    text = plain_decimal_udf()(F.col(name)) if isinstance(dtype, DoubleType) else F.col(name).cast("string")
     return F.coalesce(text, F.lit(""))
 
 

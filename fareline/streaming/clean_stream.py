@@ -32,22 +32,31 @@ OUTCOME_SCHEMA = f"{TRIP_SCHEMA_DDL}, rule STRING, first_copy BOOLEAN, repeats B
 SEEN_STATE_SCHEMA = "seen BOOLEAN"
 
 
-def _first_copy_outcomes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One row per trip key and batch: its rule, whether this batch holds its first copy, and repeats."""
-    n = 0
-    rule = None
-    for pdf in batches:
-        if n == 0 and len(pdf):
-            rule = pdf["rule"].iloc[0]
-        n += len(pdf)
-    if n == 0:
-        return
-    seen = state.exists
-    if not seen:
-        state.update((True,))
-    row = dict(zip(TRIP_COLUMNS, key))
-    row.update(rule=rule, first_copy=not seen, repeats=n - (0 if seen else 1))
-    yield pd.DataFrame([row], columns=[*TRIP_COLUMNS, "rule", "first_copy", "repeats"])
+def _first_copy_outcomes():
+    """The per-trip state function, built as a closure so it ships to executors by value.
+
+    For each trip key and batch it yields one row: the trip's rule, whether this batch
+    holds its first copy ever, and how many further copies the batch holds.
+    """
+    columns = list(TRIP_COLUMNS)
+
+    def outcomes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        n = 0
+        rule = None
+        for pdf in batches:
+            if n == 0 and len(pdf):
+                rule = pdf["rule"].iloc[0]
+            n += len(pdf)
+        if n == 0:
+            return
+        seen = state.exists
+        if not seen:
+            state.update((True,))
+        row = dict(zip(columns, key))
+        row.update(rule=rule, first_copy=not seen, repeats=n - (0 if seen else 1))
+        yield pd.DataFrame([row], columns=[*columns, "rule", "first_copy", "repeats"])
+
+    return outcomes
 
 
 def outcome_stream(raw: DataFrame, window: TripWindow) -> DataFrame:
@@ -55,7 +64,7 @@ def outcome_stream(raw: DataFrame, window: TripWindow) -> DataFrame:
     projected = raw.select(*report_column_exprs())
     checked = projected.withColumn("rule", first_failed_rule(rule_predicates(window)))
     return checked.groupBy(*TRIP_COLUMNS).applyInPandasWithState(
-        _first_copy_outcomes, OUTCOME_SCHEMA, SEEN_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        _first_copy_outcomes(), OUTCOME_SCHEMA, SEEN_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
