@@ -102,3 +102,20 @@ def test_report_versions_do_not_pile_up(spark):
     assert [n for n in storage.list_names(spark, root) if n.startswith("v=")] == ["v=3", "v=4"]
     latest = {r["k"]: r["v"] for r in spark.read.parquet(f"{root}/v=4").collect()}
     assert latest == {0: 4, 1: 3}
+
+
+def test_executor_functions_load_where_the_package_is_not_installed(tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from fareline.sinks.delimited import plain_decimal_udf
+    from fareline.streaming.clean_stream import _first_copy_outcomes
+
+    payload = cloudpickle.dumps([_first_copy_outcomes(), plain_decimal_udf().func])
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    probe = "import pickle, sys; fns = pickle.loads(sys.stdin.buffer.read()); print(len(fns))"
+    done = subprocess.run([sys.executable, "-c", probe], input=payload, cwd=tmp_path, env=env, capture_output=True)
+    assert done.returncode == 0, done.stderr.decode()[-500:]
