@@ -12,7 +12,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import balanced_shards, byte_bpe, line_rules, packing
+from fareline.llm import balanced_shards, byte_bpe, line_rules, packing, secret_tags, warc_archives
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,21 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets found in every document: counts per pattern, and all spans."""
+    found = secret_tags.scan_secrets(read_table(spark, tables_dir, "documents"))
+    counts = [secret_tags.count_kind("base_spans", kind).alias(f"n_{kind}") for kind in secret_tags.PATTERN_KINDS]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(F.array_join("base_spans", ",").cast("binary"), 256).alias("base_sha256"),
+        F.array_join("spans", ",").alias("spans"),
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as read back from the WARC archives it was written to."""
+    index = warc_archives.write_archives(read_table(spark, tables_dir, "pages"))
+    return warc_archives.read_records(index).drop("payload")
