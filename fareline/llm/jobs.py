@@ -12,7 +12,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import balanced_shards, byte_bpe, line_rules, packing, secret_tags, warc_archives
+from fareline.llm import balanced_shards, byte_bpe, line_rules, packing, secret_tags, set_join, warc_archives
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -85,3 +85,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page as read back from the WARC archives it was written to."""
     index = warc_archives.write_archives(read_table(spark, tables_dir, "pages"))
     return warc_archives.read_records(index).drop("payload")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return set_join.linked_documents(read_table(spark, tables_dir, "documents"))
