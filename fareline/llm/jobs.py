@@ -12,7 +12,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import balanced_shards, byte_bpe, line_rules, packing, secret_tags, set_join, warc_archives
+from fareline.llm import balanced_shards, byte_bpe, line_rules, packing, secret_tags, set_join, suffix_dedup, warc_archives
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -90,3 +90,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return set_join.linked_documents(read_table(spark, tables_dir, "documents"))
+
+
+def unrepeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats passages of earlier ones, with a digest of what is left."""
+    kept = suffix_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
