@@ -12,7 +12,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import balanced_shards, byte_bpe, line_rules, packing, secret_tags, set_join, suffix_dedup, warc_archives
+from fareline.llm import balanced_shards, byte_bpe, line_rules, packing, secret_tags, set_join, suffix_dedup, syncmer_prints, warc_archives
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -96,3 +96,17 @@ def unrepeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats passages of earlier ones, with a digest of what is left."""
     kept = suffix_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprints of every document and of an edited version, and how alike they are."""
+    compared = syncmer_prints.compare_with_edits(read_table(spark, tables_dir, "documents"))
+    return compared.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        syncmer_prints.as_text(F.col("anchors")).alias("fingerprint"),
+        syncmer_prints.as_text(F.col("edited_anchors")).alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+    )
