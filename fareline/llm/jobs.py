@@ -12,7 +12,18 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import balanced_shards, byte_bpe, line_rules, packing, secret_tags, set_join, suffix_dedup, syncmer_prints, warc_archives
+from fareline.llm import (
+    balanced_shards,
+    byte_bpe,
+    license_scan,
+    line_rules,
+    packing,
+    secret_tags,
+    set_join,
+    suffix_dedup,
+    syncmer_prints,
+    warc_archives,
+)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -110,3 +121,15 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "near_edited",
         "near_next",
     )
+
+
+def declared_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence families that each document declares, and how sure and how close its best notice is."""
+    found = license_scan.scan_licenses(read_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id",
+        F.array_join("licenses", ",").alias("licenses"),
+        F.size("notices").cast("long").alias("n_notices"),
+        F.array_max(F.transform("notices", lambda n: n["probability"])).alias("probability"),
+        F.array_max(F.transform("notices", lambda n: n["similarity"])).alias("similarity"),
+    )
