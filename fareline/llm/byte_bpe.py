@@ -13,11 +13,9 @@ import base64
 import re
 from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
-from fareline.llm.common import batch_of, slices, text_rows
+from fareline.llm.common import kept_in_worker, map_texts, text_rows
 
 # The vocabulary's own split pattern.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -59,17 +57,12 @@ def encode_text(encoding, text: str) -> list[int]:
 def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, ids (array<int>), decoded (binary)`` of every document.
 
-    ``rank_file`` is a path that every executor can open, or the name of a file
-    shipped with ``SparkContext.addFile``. NULL and empty texts have no ids.
+    ``rank_file`` is a path that every executor can open. NULL and empty texts have no ids.
     """
-    fields = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("decoded", pa.binary())])
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(rank_file if "/" in rank_file else SparkFiles.get(rank_file))
-        for batch in batches:
-            for part in slices(batch):
-                ids = [encode_text(encoding, text.as_py()) for text in part.column(1)]
-                decoded = [encoding.decode_bytes(x) for x in ids]
-                yield batch_of(fields, [part.column(0), ids, decoded])
+    def encode(texts: list[str]) -> list[tuple[list[int], bytes]]:
+        encoding = kept_in_worker(f"ranks {rank_file}", lambda: load_encoding(rank_file))
+        ids = [encode_text(encoding, text) for text in texts]
+        return [(x, encoding.decode_bytes(x)) for x in ids]
 
-    return text_rows(docs, id_col, text_col).mapInArrow(apply, "doc_id long, ids array<int>, decoded binary")
+    return map_texts(text_rows(docs, id_col, text_col), encode, "ids array<int>, decoded binary")

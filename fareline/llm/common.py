@@ -2,26 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+import types
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fareline import storage
 
 CLEANUP_CONF = "spark.sql.shuffleDependency.fileCleanup.enabled"
 
 
-def text_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The two columns the operators work on, as ``doc_id`` (long) and ``text`` (string, NULL as empty)."""
+def text_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: bool = False) -> DataFrame:
+    """The columns the operators work on: ``doc_id`` (long, NULL as -1) and ``text`` (string, NULL as empty).
+
+    Other columns are not read, whatever their names. With ``carry`` they and the id travel
+    along in one more column, the struct ``carried``.
+    """
+    rest = [docs[c] for c in docs.columns if c != text_col]
     return docs.select(
-        docs[id_col].cast("long").alias("doc_id"),
+        F.coalesce(docs[id_col].cast("long"), F.lit(-1)).alias("doc_id"),
         F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"),
+        *([F.struct(*rest).alias("carried")] if carry else []),
     )
 
 
+def map_texts(
+    rows: DataFrame, judge: Callable[..., list[tuple]], schema: str, inputs: int = 1, batch_rows: int = 1000
+) -> DataFrame:
+    """Applies ``judge`` to the texts of ``rows`` in short lists; it returns one tuple per text.
+
+    The result has ``doc_id``, the columns of ``schema``, and ``carried`` if ``rows`` has it.
+    ``inputs`` is how many columns after ``doc_id`` are handed over, the text first.
+    """
+    result = T.StructType([rows.schema["doc_id"], *T.StructType.fromDDL(schema), *rows.schema[inputs + 1 :]])
+    fields = to_arrow_schema(result)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, batch_rows):
+                found = zip(*judge(*(c.to_pylist() for c in part.columns[1 : inputs + 1])))
+                yield batch_of(fields, [part.column(0), *found, *part.columns[inputs + 1 :]])
+
+    return rows.mapInArrow(apply, result)
+
+
 @contextmanager
 def _session_conf(spark: SparkSession, settings: dict[str, str]):
     before = {key: spark.conf.get(key, None) for key in settings}
@@ -64,5 +94,16 @@ def slices(batch: pa.RecordBatch, rows: int = 1000) -> Iterator[pa.RecordBatch]:
 
 def batch_of(fields: pa.Schema, columns: list) -> pa.RecordBatch:
     """A record batch from plain sequences or arrays, one for each field."""
-    arrays = [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, fields, strict=True)]
+    arrays = [
+        (c if c.type == f.type else c.cast(f.type)) if isinstance(c, pa.Array) else pa.array(c, f.type)
+        for c, f in zip(columns, fields, strict=True)
+    ]
     return pa.RecordBatch.from_arrays(arrays, schema=fields)
+
+
+def kept_in_worker(name: str, make: Callable[[], object]) -> object:
+    """An object that a Python worker makes once and keeps for the tasks that follow, such as a vocabulary."""
+    kept = sys.modules.setdefault("fareline_kept_in_worker", types.ModuleType("fareline_kept_in_worker"))
+    if name not in vars(kept):
+        setattr(kept, name, make())
+    return vars(kept)[name]

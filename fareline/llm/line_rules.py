@@ -12,13 +12,11 @@ Words are runs of characters other than space, tab and the line-break controls
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fareline.llm.common import batch_of, slices, text_rows
+from fareline.llm.common import map_texts, text_rows
 
 CLOSING_MARKS = tuple(".!?:;…。！？\"'”’»)")
 SYMBOLS = "#*$%&|<>"
@@ -35,6 +33,7 @@ class LineRules:
     """Limits of the rules; shares are of a line's words unless said otherwise."""
 
     min_words: int = 50
+    prose_words: int = 10  # a line of so many words with a sentence end inside needs no closing mark
     max_repeated_words_pct: int = 50
     max_symbols_per_word: float = 0.1
     max_separator_share: float = 0.2
@@ -45,7 +44,7 @@ class LineRules:
 
 
 SCHEMA = (
-    "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean, n_lines long, n_removed_lines long, kept_chars long, clean_text string"
 )
 
@@ -66,7 +65,7 @@ def failed_rule(line: str, rules: LineRules) -> str | None:
     """The first rule that a line with words breaks, or None."""
     words = line.encode().split()
     n = len(words)
-    if not line.rstrip(WHITE_SPACE).endswith(CLOSING_MARKS):
+    if not line.rstrip(WHITE_SPACE).endswith(CLOSING_MARKS) and not (n >= rules.prose_words and ". " in line):
         return "punctuation"
     if (line.count("|") + line.count(" > ") + line.count(" » ")) > rules.max_separator_share * n:
         return "navigation"
@@ -82,7 +81,7 @@ def failed_rule(line: str, rules: LineRules) -> str | None:
 
 
 def judge(text: str, rules: LineRules) -> tuple:
-    """The result columns of one text, in the order of ``SCHEMA`` after ``doc_id``."""
+    """The result columns of one text, in the order of ``SCHEMA``."""
     raw = text.encode()
     words = raw.split()
     n = len(words)
@@ -122,25 +121,15 @@ def judge(text: str, rules: LineRules) -> tuple:
 
 
 def clean_lines(
-    docs: DataFrame, rules: LineRules = LineRules(), id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    rules: LineRules = LineRules(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    carry: bool = False,
 ) -> DataFrame:
     """One row per document: its counts, whether it is kept, and its text without the failed lines.
 
-    ``clean_text`` is NULL for rejected documents. Repeated rows give repeated
-    results; other columns of ``docs`` are not read.
+    ``clean_text`` is NULL for rejected documents. Repeated rows give repeated results.
+    ``carry`` adds the other columns as the struct ``carried``.
     """
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                judged = [judge(text.as_py(), rules) for text in part.column(1)]
-                yield batch_of(fields, [part.column(0), *zip(*judged)])
-
-    fields = pa.schema(
-        [("doc_id", pa.int64())]
-        + [(c, pa.int64()) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-        + [("base_failed", pa.bool_()), ("kept", pa.bool_())]
-        + [(c, pa.int64()) for c in ("n_lines", "n_removed_lines", "kept_chars")]
-        + [("clean_text", pa.string())]
-    )
-    return text_rows(docs, id_col, text_col).mapInArrow(apply, SCHEMA)
+    return map_texts(text_rows(docs, id_col, text_col, carry), lambda texts: [judge(t, rules) for t in texts], SCHEMA)

@@ -11,7 +11,6 @@ belongs to one pattern, so dealing pieces to sequences is a join with a small ta
 
 from __future__ import annotations
 
-import os
 import struct
 from collections import Counter
 from collections.abc import Iterator
@@ -22,38 +21,64 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.llm.common import batch_of, slices, text_rows, written
+from fareline.llm.common import batch_of, kept_in_worker, slices, text_rows, written
 
 SEQUENCE_TOKENS = 4096
 STEP = 64
 END_OF_DOCUMENT = 2
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 
 
-class WordEncoder:
-    """Encodes texts word by word with a tokenizer that never joins words across spaces.
+def byte_characters() -> dict[int, str]:
+    """The printable character that byte-level vocabularies write for each byte."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + n) for n, b in enumerate(rest)}
 
-    Ids of words seen are kept, up to ``CACHED_WORDS``; they are little-endian unsigned
-    32-bit, so the ids of a text are its words' bytes in a row.
+
+class WordEncoder(dict):
+    """Maps words to their ids, as little-endian unsigned 32-bit bytes, so a text's ids are its words' bytes in a row.
+
+    For tokenizers that never join words across spaces. Words are encoded when first seen.
+    Words of Latin letters, with or without a closing mark, go straight to the BPE model in
+    lower case, which is what the tokenizer's other steps would make of them. The last
+    ``CACHED_WORDS`` to twice as many words are remembered.
     """
 
     def __init__(self, tokenizer_file: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self.words: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.characters = byte_characters()
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.encode_word(word)
+        self[word] = ids
+        return ids
+
+    def encode_word(self, word: str) -> bytes:
+        if word[-1:] in (".", ",") and word[-2:-1].isalpha():
+            return self[word[:-1]] + self[word[-1]]
+        lower = word.lower()
+        if lower.isalpha() and max(word) < "\u0250":
+            if lower != word:
+                return self[lower]
+            found = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.characters))]
+        else:
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(found)}I", *found)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        missing = list(set().union(*split) - self.words.keys())
-        if len(self.words) + len(missing) > CACHED_WORDS:
-            self.words.clear()
-            missing = list(set().union(*split))
-        for word, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            self.words[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+    def encode(self, text: str) -> bytes:
+        if len(self) > CACHED_WORDS:
+            self.older = dict(self)
+            self.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def cut_lengths(n_tokens: int) -> list[int]:
@@ -160,13 +185,14 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: s
     )
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, ranks = WordEncoder(tokenizer_file), TaskContext.get().partitionId(), Counter()
+        encoder = kept_in_worker(f"words {tokenizer_file}", lambda: WordEncoder(tokenizer_file))
+        part, ranks = TaskContext.get().partitionId(), Counter()
         end = struct.pack("<I", END_OF_DOCUMENT)
         for batch in batches:
             for rows in slices(batch, 500):
                 pieces = []
-                for doc_id, ids in zip(rows.column(0).to_pylist(), encoder.encode(rows.column(1).to_pylist())):
-                    ids, start = ids + end, 0
+                for doc_id, text in zip(rows.column(0).to_pylist(), rows.column(1)):
+                    ids, start = encoder.encode(text.as_py()) + end, 0
                     for length in cut_lengths(len(ids) // 4):
                         piece = ids[4 * start : 4 * (start + length)]
                         pieces.append((doc_id, start, length, piece, len(ids) // 4, part, ranks[length]))

@@ -20,11 +20,10 @@ from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.common import batch_of, slices, text_rows
+from fareline.llm.common import map_texts, text_rows
 
 ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -217,17 +216,20 @@ def train_tagger(
 ) -> ChainModel:
     """Fits the model on at most ``training_texts`` texts that hold a digit, half of them with a secret's key word.
 
-    Texts are chosen by a hash of their id, and only the runs around digits leave the
-    tasks. Without such texts the model has no weights and tags nothing.
+    Texts are chosen by a hash of their id, at most 20,000 characters each. Without such texts the model has no weights and tags nothing.
     """
-    texts = text_rows(docs, id_col, text_col).where(F.length("text") <= 20_000)
+    texts = text_rows(docs, id_col, text_col).where((F.length("text") <= 20_000) & F.col("text").rlike("[0-9]"))
     keyed = F.greatest(*[F.contains("text", F.lit(x)) for x in ("password", "token", "secret", "AKIA", "key=")])
-
-    def chosen(rows: DataFrame) -> DataFrame:
-        return rows.orderBy(F.xxhash64("doc_id"), "text").limit(training_texts // 2)
-
-    sample = chosen(texts.where(keyed)).unionAll(chosen(texts.where(~keyed & F.col("text").rlike("[0-9]"))))
-    examples = [example for row in sample.toLocalIterator() for example in labelled_runs(row.text)]
+    drawn = F.xxhash64("doc_id")
+    # One id from each of a fixed number of hash classes, so no task ever holds more than the sample.
+    chosen = (
+        texts.groupBy(keyed, F.pmod(drawn, F.lit(training_texts // 2)))
+        .agg(F.min(F.struct(F.xxhash64(drawn), "doc_id"))["doc_id"].alias("doc_id"))
+        .collect()
+    )
+    ids = sorted({row.doc_id for row in chosen})
+    sample = texts.where(F.col("doc_id").isin(ids)).dropDuplicates(["doc_id"]).orderBy("doc_id").collect() if ids else []
+    examples = [example for row in sample for example in labelled_runs(row.text)]
     return ChainModel().fit(examples)
 
 
@@ -261,31 +263,25 @@ def scan_secrets(
     text_col: str = "text",
     placeholder: str = "[secret]",
     model: ChainModel | None = None,
+    carry: bool = False,
 ) -> DataFrame:
     """``doc_id``, the spans found and the text with every span replaced by ``placeholder``.
 
     ``base_spans`` holds the pattern matches, ``spans`` all; each is a list of ``kind:start:end``.
-    NULL and empty texts have no spans and an empty masked text.
+    NULL and empty texts have no spans and an empty masked text. ``carry`` adds the other
+    columns as the struct ``carried``.
     """
     model = model or train_tagger(docs, id_col, text_col)
-    fields = pa.schema(
-        [("doc_id", pa.int64()), ("base_spans", pa.list_(pa.string())), ("spans", pa.list_(pa.string()))]
-        + [("masked_text", pa.string())]
-    )
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written_as = lambda spans: [f"{s.kind}:{s.start}:{s.end}" for s in spans]
-        for batch in batches:
-            for part in slices(batch):
-                rows = []
-                for value in part.column(1):
-                    text = value.as_py()
-                    base, spans = find_spans(text, model)
-                    rows.append((written_as(base), written_as(spans), mask(text, spans, placeholder)))
-                yield batch_of(fields, [part.column(0), *zip(*rows)])
-
-    return text_rows(docs, id_col, text_col).mapInArrow(
-        apply, "doc_id long, base_spans array<string>, spans array<string>, masked_text string"
+    def scan(text: str) -> tuple[list[str], list[str], str]:
+        base, spans = find_spans(text, model)
+        written_as = lambda found: [f"{s.kind}:{s.start}:{s.end}" for s in found]
+        return written_as(base), written_as(spans), mask(text, spans, placeholder)
+
+    return map_texts(
+        text_rows(docs, id_col, text_col, carry),
+        lambda texts: [scan(text) for text in texts],
+        "base_spans array<string>, spans array<string>, masked_text string",
     )
 
 

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.common import batch_of, text_rows, written
+from fareline.llm.common import batch_of, map_texts, text_rows, written
 from fareline.llm.set_join import mix
 from fareline.llm.shared_keys import Entries, group_starts, shared_entries
 
@@ -299,40 +299,33 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
     )
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without(text: str, ranges: list[dict] | None) -> tuple[int, int, int, bytes]:
+    """Bytes, removed bytes, removed runs and what is left of a text, for byte ranges in any order."""
+    raw = text.encode()
+    spans: list[list[int]] = []
+    for start, end in sorted((r["start"], r["end"]) for r in ranges or []):
+        if spans and start <= spans[-1][1]:
+            spans[-1][1] = max(end, spans[-1][1])
+        else:
+            spans.append([start, end])
+    edges = [0, *(x for span in spans for x in span), len(raw)]
+    kept = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))
+    return len(raw), len(raw) - len(kept), len(spans), kept
+
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: bool = False) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept (binary)`` of every document.
 
     NULL and empty texts have nothing to remove. Rows with the same id count as one
-    document: they do not cover each other. ``kept`` may end inside a character where a
-    passage did.
+    document: they do not cover each other. ``kept`` may hold part of a character where a
+    passage ended inside it. ``carry`` adds the other columns as the struct ``carried``.
     """
-    texts = text_rows(docs, id_col, text_col)
-    covered = written(repeated_passages(texts), "repeated-passages")
+    covered = written(repeated_passages(text_rows(docs, id_col, text_col)), "repeated-passages")
     by_doc = covered.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    fields = pa.schema(
-        [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]
-        + [("kept", pa.binary())]
-    )
-
-    def without(raw: bytes, ranges: list[dict] | None) -> tuple[int, int, int, bytes]:
-        spans: list[list[int]] = []
-        for start, end in sorted((r["start"], r["end"]) for r in ranges or []):
-            if spans and start <= spans[-1][1]:
-                spans[-1][1] = max(end, spans[-1][1])
-            else:
-                spans.append([start, end])
-        edges = [0, *(x for span in spans for x in span), len(raw)]
-        kept = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))
-        return len(raw), len(raw) - len(kept), len(spans), kept
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                raw, ranges = part.column(1).cast(pa.binary()), part.column(2)
-                rows = [without(x.as_py(), r.as_py()) for x, r in zip(raw, ranges)]
-                yield batch_of(fields, [part.column(0), *zip(*rows)])
-
-    return texts.join(by_doc, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(
-        apply, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    rows = text_rows(docs, id_col, text_col, carry).join(by_doc, "doc_id", "left")
+    return map_texts(
+        rows.select("doc_id", "text", "ranges", *(["carried"] if carry else [])),
+        lambda texts, ranges: [without(*row) for row in zip(texts, ranges)],
+        "n_bytes long, n_removed long, n_spans long, kept binary",
+        inputs=2,
     )
