@@ -15,14 +15,15 @@ aggregated by (drop-off day, p, d) into mergeable partial statistics (min, max,
 exact sum, count) -- a table of a few thousand rows whatever the trip volume --
 and only that table is joined with the requests and merged by week.
 
-The distinct bounds come from the request table, a control table of bounded size;
-beyond ``MAX_LITERAL_BOUNDS`` distinct bounds the job joins trips with requests
-directly instead, which is exact but costs a comparison per trip and request.
+The bounds are kept per calendar day: how many lie on earlier days, and the sorted ones
+of that day. A trip therefore meets only the bounds of its own days, and a request is
+spread over its days before it is joined with the aggregate, so every join is on the day.
+The plan is the same for ten requests and for many thousands.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.trips import DROPOFF, PICKUP, iso_week_id, iso_week_label, legacy_week_id, legacy_week_label
@@ -37,24 +38,16 @@ from fareline.operators.reports import (
     with_variation,
 )
 
-MAX_LITERAL_BOUNDS = 2048
-MAX_BROADCAST_REQUESTS = 100_000
 
-
-def _rank_at_or_before(value: Column, sorted_bounds: list) -> Column:
-    """Number of bounds <= value, for ascending distinct bounds given as literals."""
-    expr = F.lit(0)
-    for i, b in enumerate(sorted_bounds, start=1):
-        expr = F.when(value >= F.lit(b).cast("timestamp_ntz"), F.lit(i)).otherwise(expr)
-    return expr
-
-
-def _rank_before(value: Column, sorted_bounds: list) -> Column:
-    """Number of bounds < value, for ascending distinct bounds given as literals."""
-    expr = F.lit(0)
-    for i, b in enumerate(sorted_bounds, start=1):
-        expr = F.when(value > F.lit(b).cast("timestamp_ntz"), F.lit(i)).otherwise(expr)
-    return expr
+def _bounds_by_day(requests: DataFrame, column: str, days: DataFrame, prefix: str) -> DataFrame:
+    """Per calendar day: ``<prefix>_before``, the distinct bounds of earlier days, and ``<prefix>_here``, its own sorted."""
+    own = requests.groupBy(F.to_date(column).alias("day")).agg(F.array_sort(F.collect_set(column)).alias("here"))
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return days.join(own, "day", "left").select(
+        F.col("day").alias(f"{prefix}_day"),
+        F.coalesce(F.sum(F.coalesce(F.size("here"), F.lit(0))).over(earlier), F.lit(0)).alias(f"{prefix}_before"),
+        F.coalesce("here", F.array().cast("array<timestamp_ntz>")).alias(f"{prefix}_here"),
+    )
 
 
 def _week_of_style(day: Column) -> Column:
@@ -75,42 +68,42 @@ def weekly_reports_for_requests(clean_any_window: DataFrame, requests: DataFrame
     ``clean_any_window`` holds trips cleaned by every rule but the window;
     ``requests`` holds valid parsed requests (request_id, start_ts, end_ts, style).
     """
-    bounds = requests.agg(
-        F.array_sort(F.collect_set(F.col("start_ts").cast("string"))).alias("starts"),
-        F.array_sort(F.collect_set(F.col("end_ts").cast("string"))).alias("ends"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    starts, ends, n_requests = bounds["starts"] or [], bounds["ends"] or [], bounds["n"]
-    if n_requests == 0 or len(starts) + len(ends) > MAX_LITERAL_BOUNDS:
-        return _finish(_direct_partials(clean_any_window, requests, n_requests <= MAX_BROADCAST_REQUESTS))
-
-    labelled = clean_any_window.select(
-        F.to_date(DROPOFF).alias(DAY),
-        _rank_at_or_before(F.col(PICKUP), starts).alias("p"),
-        _rank_before(F.col(DROPOFF), ends).alias("d"),
-        *[F.col(source) for _, source in WEEKLY_MEASURES],
+    span = requests.agg(F.to_date(F.min("start_ts")).alias("first"), F.to_date(F.max("end_ts")).alias("last"))
+    days = span.where("first IS NOT NULL").select(F.explode(F.sequence("first", "last")).alias("day"))
+    starts = _bounds_by_day(requests, "start_ts", days, "start")
+    ends = _bounds_by_day(requests, "end_ts", days, "end")
+
+    def rank(prefix: str, counts) -> Column:
+        return (F.col(f"{prefix}_before") + F.size(F.filter(f"{prefix}_here", counts))).cast("long")
+
+    labelled = (
+        clean_any_window.withColumn("start_day", F.to_date(PICKUP))
+        .withColumn("end_day", F.to_date(DROPOFF))
+        .join(starts, "start_day")
+        .join(ends, "end_day")
+        .select(
+            F.col("end_day").alias(DAY),
+            rank("start", lambda b: b <= F.col(PICKUP)).alias("p"),
+            rank("end", lambda b: b < F.col(DROPOFF)).alias("d"),
+            *[F.col(source) for _, source in WEEKLY_MEASURES],
+        )
     )
     buckets = labelled.groupBy(DAY, "p", "d").agg(*measure_partials())
-    ranked = requests.select(
-        "request_id",
-        "style",
-        _rank_at_or_before(F.col("start_ts"), starts).alias("j_start"),
-        _rank_at_or_before(F.col("end_ts"), ends).alias("j_end"),
-    )
-    joined = buckets.join(
-        F.broadcast(ranked) if n_requests <= MAX_BROADCAST_REQUESTS else ranked,
-        (buckets["p"] >= ranked["j_start"]) & (buckets["d"] < ranked["j_end"]),
+    ranked = (
+        requests.withColumn("start_day", F.to_date("start_ts"))
+        .withColumn("end_day", F.to_date("end_ts"))
+        .join(starts, "start_day")
+        .join(ends, "end_day")
+        .select(
+            "request_id",
+            "style",
+            rank("start", lambda b: b <= F.col("start_ts")).alias("j_start"),
+            rank("end", lambda b: b <= F.col("end_ts")).alias("j_end"),
+            F.explode(F.sequence("start_day", "end_day")).alias(DAY),
+        )
     )
+    joined = buckets.join(ranked, DAY).where("p >= j_start AND d < j_end")
     weeks = joined.groupBy("request_id", "style", _week_of_style(F.col(DAY)).alias("_week")).agg(
         *merge_measure_partials()
     )
     return _finish(weeks)
-
-
-def _direct_partials(clean_any_window: DataFrame, requests: DataFrame, broadcast_ok: bool = True) -> DataFrame:
-    """Exact fallback: every trip joined with every request whose window admits it."""
-    reqs = F.broadcast(requests) if broadcast_ok else requests
-    joined = clean_any_window.join(reqs, (F.col(PICKUP) >= F.col("start_ts")) & (F.col(DROPOFF) <= F.col("end_ts")))
-    return joined.groupBy("request_id", "style", _week_of_style(F.to_date(DROPOFF)).alias("_week")).agg(
-        *measure_partials()
-    )

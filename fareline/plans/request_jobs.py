@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fareline import storage
 from fareline.operators import cleaning
 from fareline.operators.batch import weekly_reports_for_requests
+from fareline.operators.cleaning import TripWindow
 from fareline.operators.requests import months_of_requests, parse_requests, sundays_of_requests
 from fareline.sources.tables import TRIP_TABLES, read_table, read_trips
 
@@ -40,8 +41,11 @@ def window_reports_batch(spark: SparkSession, tables_dir: str, log_dir: str | No
     log_dir = log_dir or storage.new_run_dir(spark, "window_reports_batch", "rejected_requests")
     parsed.where(~F.col("valid")).select("request_id", "reason").write.mode("errorifexists").parquet(log_dir)
     valid = parsed.where(F.col("valid")).select("request_id", "start_ts", "end_ts", "style")
+    span = valid.agg(F.min("start_ts").alias("start"), F.max("end_ts").alias("end")).first()
+    # Trips outside every window need not be read; each request's own window is applied in the batch.
+    window = TripWindow(span["start"], span["end"]) if span["start"] else None
     trips = read_trips(spark, tables_dir, TRIP_TABLES)
     clean_any_window = cleaning.with_clean_columns(
-        cleaning.dedup_trips(trips).where(cleaning.all_rules(cleaning.rule_predicates(None)))
+        cleaning.dedup_trips(trips).where(cleaning.all_rules(cleaning.rule_predicates(window)))
     )
     return weekly_reports_for_requests(clean_any_window, valid)
