@@ -30,6 +30,7 @@ from fareline.functions.trips import (
 
 REPEAT_RULE = "A1"
 RULE_NAMES = ("F1", "F2", "F3", "F4", "F5", "F6", "F7", "F8")
+COPIES_PER_ENTRY = 10_000
 OUTCOMES = ("raw", REPEAT_RULE, *RULE_NAMES, "clean")
 
 
@@ -211,32 +212,29 @@ def copies_by_disposition(trips: DataFrame, window: TripWindow, thresholds: Thre
     'rejected' for every dropped copy. Copies beyond the first of a six-column row
     are 'A1'; the first copy carries its first failed plausibility rule, if any.
 
-    To keep a row repeated a third of the table from landing in one task, copies
-    are counted per input split first (the partial aggregate collapses them
-    map-side) and the repeats are emitted from each (row, split) group, whose size
-    is bounded by one input split. A second aggregate over those (row, split)
-    counts -- at most one row per split for any trip -- picks one surviving copy
-    per distinct row. This costs a second shuffle of about the distinct rows, the
-    price of never emitting a hot row's repeats from a single task.
+    One pass: rows are counted per distinct trip, which collapses repeats map-side.
+    Each trip then becomes one entry for its first copy and further entries of at most
+    ``COPIES_PER_ENTRY`` repeats, and the entries are dealt out evenly before they are
+    expanded, so a trip repeated in a third of all rows is written by many tasks.
     """
-    rules = rule_predicates(window, thresholds)
-    per_split = trips.withColumn("_split", F.spark_partition_id()).groupBy(*TRIP_COLUMNS, "_split").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    local_repeats = per_split.where(F.col("_n") > 1).select(
-        *TRIP_COLUMNS, F.explode(F.sequence(F.lit(2), F.col("_n").cast("int"))).alias("_i")
-    )
-    per_row = per_split.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("_splits"))
-    split_repeats = per_row.where(F.col("_splits") > 1).select(
-        *TRIP_COLUMNS, F.explode(F.sequence(F.lit(2), F.col("_splits").cast("int"))).alias("_i")
-    )
-    repeats = local_repeats.unionByName(split_repeats).select(
-        *TRIP_COLUMNS, F.lit(REPEAT_RULE).alias("rule"), F.lit("rejected").alias("output")
+    first_rule = F.col("rule")
+    n_entries = F.ceil((F.col("copies") - 1) / COPIES_PER_ENTRY).cast("int")
+    left = lambda i: F.col("copies") - 1 - (i - 1) * COPIES_PER_ENTRY
+    entries = F.transform(
+        F.sequence(F.lit(0), n_entries),
+        lambda i: F.struct(
+            F.when(i == 0, F.lit(1)).otherwise(F.least(left(i), F.lit(COPIES_PER_ENTRY))).cast("int").alias("n"),
+            F.when(i == 0, first_rule).otherwise(F.lit(REPEAT_RULE)).alias("rule"),
+        ),
     )
-    firsts = per_row.select(*TRIP_COLUMNS, first_failed_rule(rules).alias("rule")).withColumn(
-        "output", F.when(F.col("rule").isNull(), F.lit("clean")).otherwise(F.lit("rejected"))
+    dealt = (
+        classify_copies(trips, window, thresholds)
+        .select(*TRIP_COLUMNS, F.explode(entries).alias("entry"))
+        .hint("rebalance")
+        .select(*TRIP_COLUMNS, "entry.rule", F.explode(F.sequence(F.lit(1), F.col("entry.n"))).alias("_copy"))
     )
-    return repeats.unionByName(firsts)
+    output = F.when(F.col("rule").isNull(), F.lit("clean")).otherwise(F.lit("rejected"))
+    return dealt.select(*TRIP_COLUMNS, "rule", output.alias("output"))
 
 
 def rejected_copies(trips: DataFrame, window: TripWindow, thresholds: Thresholds = Thresholds()) -> DataFrame:
