@@ -155,45 +155,48 @@ def round_half_even_2(c: str | Column) -> Column:
 
 
 
-# Sums are exact: each value is split into whole units and micro-units (both BIGINT),
-# which Spark sums as plain longs -- as fast as a double sum, unlike a wide decimal sum,
-# which goes through BigDecimal for every row. A report therefore does not change with
-# the partitioning or task order, and ties in the two-decimal rounding always break the
-# same way. Values carry at most six decimals (cents, microsecond durations).
+# Sums are exact: each value is split into whole units, micro-units and what lies below a
+# millionth (all BIGINT), which Spark sums as plain longs -- as fast as a double sum, unlike
+# a wide decimal sum, which goes through BigDecimal for every row. A report therefore does
+# not change with the partitioning or task order, and ties in the two-decimal rounding
+# always break the same way. The third part is 0 for values of up to six decimals (cents,
+# microsecond durations) and keeps six more digits of others.
 MICROS = 1_000_000
+PARTS = ("whole", "micros", "picos")
 
 
-def _micro_parts(c: str | Column) -> tuple[Column, Column]:
-    micros = F.rint(_col(c) * F.lit(float(MICROS)))
-    whole = F.floor(micros / F.lit(float(MICROS)))
-    return whole, (micros - whole * F.lit(float(MICROS))).cast("long")
+def _sum_parts(c: str | Column) -> tuple[Column, Column, Column]:
+    value = _col(c)
+    micros = F.rint(value * F.lit(float(MICROS)))
+    near = micros / F.lit(float(MICROS))
+    whole = F.floor(near)
+    below = F.when(value == near, F.lit(0)).otherwise(F.rint((value - near) * F.lit(1e12)).cast("long"))
+    return whole, (micros - whole * F.lit(float(MICROS))).cast("long"), below
 
 
 def exact_sum_partials(c: str | Column, name: str) -> list[Column]:
-    """Mergeable partial sums of a column: ``<name>_whole`` and ``<name>_micros``."""
-    whole, micros = _micro_parts(c)
-    return [F.sum(whole).alias(f"{name}_whole"), F.sum(micros).alias(f"{name}_micros")]
+    """Mergeable partial sums of a column: ``<name>_whole``, ``<name>_micros`` and ``<name>_picos``."""
+    return [F.sum(part).alias(f"{name}_{kind}") for kind, part in zip(PARTS, _sum_parts(c))]
 
 
 def merge_exact_sum_partials(name: str) -> list[Column]:
     """Sums partials made by ``exact_sum_partials`` again (for a coarser grouping)."""
-    return [F.sum(f"{name}_whole").alias(f"{name}_whole"), F.sum(f"{name}_micros").alias(f"{name}_micros")]
+    return [F.sum(f"{name}_{kind}").alias(f"{name}_{kind}") for kind in PARTS]
 
 
-def _total(whole: Column, micros: Column) -> Column:
+def _total(whole: Column, micros: Column, picos: Column) -> Column:
     exact = whole.cast("decimal(38,0)") * F.lit(MICROS) + micros.cast("decimal(38,0)")
-    return (exact / F.lit(MICROS)).cast("double")
+    return (exact / F.lit(MICROS)).cast("double") + picos / F.lit(1e12)
 
 
 def exact_total(name: str) -> Column:
-    """The DOUBLE nearest to the exact sum held in ``<name>_whole`` / ``<name>_micros``."""
-    return _total(F.col(f"{name}_whole"), F.col(f"{name}_micros"))
+    """The DOUBLE nearest to the exact sum held in the partials of ``name``."""
+    return _total(*[F.col(f"{name}_{kind}") for kind in PARTS])
 
 
 def exact_sum(c: str | Column) -> Column:
     """Sum of a DOUBLE column accumulated exactly, returned as DOUBLE."""
-    whole, micros = _micro_parts(c)
-    return _total(F.sum(whole), F.sum(micros))
+    return _total(*map(F.sum, _sum_parts(c)))
 
 
 def exact_mean(c: str | Column) -> Column:

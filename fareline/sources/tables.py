@@ -15,7 +15,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, DoubleType, StructType
 
 from fareline.functions.trips import DROPOFF, NUMERIC_TRIP_COLUMNS, PICKUP, TRIP_COLUMNS, as_double
 
@@ -63,9 +63,12 @@ _NUMERIC_RANK = {"byte": 1, "short": 2, "integer": 3, "long": 4, "float": 5, "do
 
 def _wider(a: DataType, b: DataType) -> DataType:
     ra, rb = _NUMERIC_RANK.get(a.typeName()), _NUMERIC_RANK.get(b.typeName())
-    if ra is not None and rb is not None:
-        return a if ra >= rb else b
-    return a
+    if ra is None or rb is None:
+        return a
+    # A float holds only seven digits, so integers and floats meet in DOUBLE.
+    if (ra < _NUMERIC_RANK["float"]) != (rb < _NUMERIC_RANK["float"]):
+        return DoubleType()
+    return a if ra >= rb else b
 
 
 def read_reconciled(spark: SparkSession, paths: list[str]) -> DataFrame:
