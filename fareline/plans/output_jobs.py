@@ -22,7 +22,15 @@ from fareline.sinks.delimited import read_lines, report_lines, write_single_file
 from fareline.sinks.tables import write_partitioned
 from fareline.sinks.workbook import write_workbook
 from fareline.sources import monthly
-from fareline.sources.tables import CURRENT_LAYOUT, TRIP_TABLES, project_trips, read_table, read_trips, union_all
+from fareline.sources.tables import (
+    CURRENT_LAYOUT,
+    TRIP_SCHEMA_DDL,
+    TRIP_TABLES,
+    project_trips,
+    read_table,
+    read_trips,
+    union_all,
+)
 
 ENRICHED_SCHEMA = (
     "tpep_pickup_datetime TIMESTAMP_NTZ, tpep_dropoff_datetime TIMESTAMP_NTZ, passenger_count DOUBLE, "
@@ -70,7 +78,10 @@ def _sheet_rows(spark: SparkSession, written: dict[str, list[tuple]]) -> DataFra
 def monthly_workbook(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Writes the monthly report as a workbook (JFK, Regular, Others) and returns the sheet rows."""
     target = target or storage.output_dir(spark, "reports", "monthly_report.xlsx")
-    sheets = reports.split_monthly(reports.monthly_stats(load_clean(spark, tables_dir, FULL_START, FULL_END)))
+    storage.ensure_checkpoint_dir(spark)
+    # The finished report is a few hundred rows; every sheet is cut from this one copy of it.
+    monthly_rows = reports.monthly_stats(load_clean(spark, tables_dir, FULL_START, FULL_END)).checkpoint()
+    sheets = reports.split_monthly(monthly_rows)
     return _sheet_rows(spark, write_workbook(spark, sheets, target, sort_by=["year_month", "day_type"]))
 
 
@@ -90,12 +101,20 @@ def trip_report_job(spark: SparkSession, tables_dir: str, start: str = FULL_STAR
     """
     window = TripWindow.of(start, end)
     out_dir = out_dir or storage.output_dir(spark, "trip_report_job")
-    storage.ensure_checkpoint_dir(spark)
     if monthly_roots:
         raw = monthly.scan_months_of_layouts(spark, list(monthly_roots.values()), start, end)
         trips = union_all([project_trips(df) for df in raw])
     else:
         trips = read_trips(spark, tables_dir, TRIP_TABLES)
+    return write_reports(spark, trips, window, style, out_dir)
+
+
+def write_reports(spark: SparkSession, trips: DataFrame, window: TripWindow, style: str, out_dir: str) -> DataFrame:
+    """Cleans projected trips once and writes ``weekly_report.csv`` and ``monthly_report.xlsx``.
+
+    Returns (output, rows) for the weekly file and each sheet.
+    """
+    storage.ensure_checkpoint_dir(spark)
     clean = cleaning.clean_trips(trips, window)
     cube = reports.report_cube(clean).checkpoint(eager=True)
     weekly = reports.weekly_report_from_cube(cube, style)
@@ -113,8 +132,9 @@ def trip_report_job(spark: SparkSession, tables_dir: str, start: str = FULL_STAR
 def write_monthly_trip_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Writes every raw row of the current layout under its pick-up month; rows per month written."""
     root = root or storage.output_dir(spark, "monthly_trips")
-    monthly.write_monthly_files(read_table(spark, tables_dir, CURRENT_LAYOUT), root)
-    return monthly.rows_per_month(spark, root)
+    trips = read_table(spark, tables_dir, CURRENT_LAYOUT)
+    monthly.write_monthly_files(trips, root)
+    return monthly.rows_per_month(spark, root, monthly.months_of(trips))
 
 
 def quarantine_rejected_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -130,5 +150,5 @@ def quarantine_rejected_trips(spark: SparkSession, tables_dir: str, out_dir: str
     trips = read_trips(spark, tables_dir, TRIP_TABLES)
     dispositions = cleaning.copies_by_disposition(trips, window)
     write_partitioned(dispositions.withColumn("trip_time_in_seconds", trip_seconds()), out_dir, "output")
-    stored = spark.read.parquet(f"{out_dir}/output=rejected")
-    return stored.select(*TRIP_COLUMNS, "rule")
+    stored = spark.read.schema(f"{TRIP_SCHEMA_DDL}, rule STRING, output STRING").parquet(out_dir)
+    return stored.where("output = 'rejected'").select(*TRIP_COLUMNS, "rule")

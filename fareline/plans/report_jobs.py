@@ -27,7 +27,18 @@ from fareline.operators import approx, cleaning, reports
 from fareline.operators.cleaning import TripWindow
 from fareline.operators.compare import compare_headers_and_counts, diff_weekly_reports
 from fareline.plans.trip_jobs import CURRENT_END, CURRENT_START, FULL_END, FULL_START, load_clean
-from fareline.sources.tables import CURRENT_LAYOUT, TRIP_TABLES, project_trips, read_table, read_trips, union_all
+from fareline.sinks.tables import write_partitioned
+from fareline.sources.tables import (
+    CURRENT_LAYOUT,
+    TRIP_TABLES,
+    project_trips,
+    read_table,
+    read_trips,
+    report_column_exprs,
+    union_all,
+)
+
+ZONE = "PULocationID"
 
 
 def weekly_report(spark: SparkSession, tables_dir: str, start: str = FULL_START, end: str = FULL_END,
@@ -42,9 +53,34 @@ def weekly_report_legacy(spark: SparkSession, tables_dir: str, start: str = FULL
     return weekly_report(spark, tables_dir, start, end, style="legacy")
 
 
-def monthly_report(spark: SparkSession, tables_dir: str, start: str = FULL_START, end: str = FULL_END) -> DataFrame:
-    """Trips, miles and passengers per rate category, drop-off month and day type."""
-    return reports.monthly_report(load_clean(spark, tables_dir, start, end))
+def monthly_report(spark: SparkSession, tables_dir: str, start: str = FULL_START, end: str = FULL_END,
+                   out_dir: str | None = None) -> DataFrame:
+    """Trips, miles and passengers per rate category, drop-off month and day type.
+
+    The report is written once as one output per category (``rate_category=jfk``, ``=regular``
+    and ``=other``), each without the category column, and returned as stored.
+    """
+    report = reports.monthly_stats(load_clean(spark, tables_dir, start, end))
+    out_dir = out_dir or storage.new_run_dir(spark, "monthly_report")
+    write_partitioned(report.coalesce(1), out_dir, "rate_category")
+    stored = spark.read.schema(report.schema).parquet(out_dir)
+    return stored.select(*report.columns).orderBy(*reports.MONTHLY_KEYS)
+
+
+def zone_weekly_report(spark: SparkSession, tables_dir: str, start: str = FULL_START, end: str = FULL_END) -> DataFrame:
+    """The weekly measures of each pick-up zone, unrounded, with the change within the zone.
+
+    A trip is still one distinct six-column row; where its resends name different zones, the
+    smallest counts. Busy zones cost nothing extra: trips are shuffled by their six columns and
+    reduced to one row per zone and day before zones meet.
+    """
+    window = TripWindow.of(start, end)
+    zone = F.col(ZONE).cast("bigint").alias(ZONE)
+    raw = union_all([read_table(spark, tables_dir, t).select(*report_column_exprs(), zone) for t in TRIP_TABLES])
+    distinct = raw.groupBy(*TRIP_COLUMNS).agg(F.min(ZONE).alias(ZONE))
+    passing = distinct.where(cleaning.all_rules(cleaning.rule_predicates(window)))
+    clean = cleaning.with_clean_columns(passing, ZONE)
+    return reports.with_variation(reports.weekly_stats(clean, by=(ZONE,)), by=(ZONE,))
 
 
 def monthly_sheets(spark: SparkSession, tables_dir: str, start: str = FULL_START,

@@ -1,6 +1,12 @@
 """Reference SQL (DuckDB dialect) stating what the report jobs return."""
 
-from fareline.plans.trip_sql import CLEAN_CURRENT_TRIPS_SQL, CLEAN_TRIPS_SQL, _clean, PROJECTED_TRIPS_SQL
+from fareline.plans.trip_sql import (
+    CLEAN_CURRENT_TRIPS_SQL,
+    CLEAN_TRIPS_SQL,
+    PROJECTED_TRIPS_SQL,
+    UNION_OF_LAYOUTS_SQL,
+    _clean,
+)
 
 
 def _sum(x: str) -> str:
@@ -145,3 +151,21 @@ SELECT CAST(CASE WHEN isodow(tpep_dropoff_datetime) >= 6 THEN 2 ELSE 1 END AS IN
        {_mean('trip_time_in_seconds')} AS mean_trip_time, {_mean('trip_distance')} AS mean_trip_distance
 FROM ({CLEAN_TRIPS_SQL}) GROUP BY ALL
 """
+
+# Every distinct trip with the smallest pick-up zone of its rows, then the weekly measures per zone.
+ZONE_WEEKLY_REPORT_SQL = f"""
+WITH raw AS (
+  SELECT p.*, PULocationID FROM (SELECT row_number() OVER () AS i, * FROM ({UNION_OF_LAYOUTS_SQL})) p
+  JOIN (SELECT row_number() OVER () AS i, PULocationID FROM (
+    SELECT PULocationID FROM taxi_trips UNION ALL SELECT PULocationID FROM taxi_trips_legacy)) z USING (i)),
+zones AS (SELECT * EXCLUDE (i, PULocationID, RatecodeID), CAST(trunc(RatecodeID) AS INTEGER) AS RatecodeID,
+                 min(PULocationID) AS PULocationID FROM raw GROUP BY ALL),
+clean AS (
+  SELECT c.*, z.PULocationID FROM ({CLEAN_TRIPS_SQL}) c JOIN zones z
+  ON c.tpep_pickup_datetime = z.tpep_pickup_datetime AND c.tpep_dropoff_datetime = z.tpep_dropoff_datetime
+  AND c.passenger_count = z.passenger_count AND c.trip_distance = z.trip_distance
+  AND c.total_amount = z.total_amount AND c.RatecodeID IS NOT DISTINCT FROM z.RatecodeID),
+weeks AS ({_weekly_stats("SELECT * FROM clean", _ISO, "PULocationID")})
+SELECT *, (total_services - lag(total_services) OVER w) / lag(total_services) OVER w * 100 AS percentage_variation
+FROM weeks WINDOW w AS (PARTITION BY PULocationID ORDER BY year_week)
+"""

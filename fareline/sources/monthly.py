@@ -8,6 +8,7 @@ so a window's months are found by path instead of by scanning every file.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import urllib.parse
 import urllib.request
@@ -41,9 +42,21 @@ def write_monthly_files(trips: DataFrame, root: str) -> None:
     write_partitioned(keyed, root, MONTH_COLUMN, replace_partitions_only=True)
 
 
-def rows_per_month(spark: SparkSession, root: str) -> DataFrame:
-    """(year_month, rows) of a monthly folder tree, read back from what is stored."""
-    return _read_tree(spark, root).groupBy(MONTH_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
+def rows_per_month(spark: SparkSession, root: str, months: list[str | None] | None = None) -> DataFrame:
+    """(year_month, rows) of a monthly folder tree, read back from what is stored.
+
+    With ``months`` only these are counted; others may have been written by earlier runs.
+    """
+    rows = _read_tree(spark, root).groupBy(MONTH_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
+    if months is None:
+        return rows
+    own = F.col(MONTH_COLUMN).isin([m for m in months if m is not None])
+    return rows.where(F.coalesce(own, F.lit(None in months)))
+
+
+def months_of(trips: DataFrame) -> list[str | None]:
+    """The pick-up months that a trip table has rows of, a NULL month included."""
+    return [r[0] for r in trips.select(F.date_format(F.col(PICKUP), "yyyy-MM")).distinct().collect()]
 
 
 def _read_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -82,6 +95,15 @@ def scan_months(spark: SparkSession, root: str, start: str, end: str) -> DataFra
     return read_reconciled(spark, folders)
 
 
+def scan_named_months(spark: SparkSession, template: str, start: str, end: str) -> DataFrame:
+    """Like ``scan_months``, for files named by month: ``template`` holds ``{month}`` for 'YYYY-MM'."""
+    paths = [template.format(month=m) for m in months_between(start, end)]
+    missing = [p for p in paths if not storage.exists(spark, p)]
+    if missing:
+        raise FileNotFoundError(f"no trip files for months: {', '.join(missing)}")
+    return read_reconciled(spark, paths)
+
+
 def scan_months_of_layouts(spark: SparkSession, roots: list[str], start: str, end: str) -> list[DataFrame]:
     """Raw rows of every month the window overlaps, from several monthly trees (one per layout).
 
@@ -101,27 +123,31 @@ def scan_months_of_layouts(spark: SparkSession, roots: list[str], start: str, en
 MANIFEST_SCHEMA = "year_month STRING, source STRING, path STRING, bytes BIGINT"
 
 
-def _copy_batches(dest_root: str):
+def staged_name(url: str) -> str:
+    """A file name that no other source has: a digest of the URL, then its own name."""
+    name = os.path.basename(urllib.parse.urlparse(url).path)
+    return f"{hashlib.sha256(url.encode()).hexdigest()[:16]}-{name}"
+
+
+def _copy_batches(staged_name):
     def copy(batches):
         from pyarrow import fs as pafs
 
         for pdf in batches:
             out = []
-            for month, url in zip(pdf["year_month"], pdf["url"]):
-                name = os.path.basename(urllib.parse.urlparse(url).path)
-                target = f"{dest_root.rstrip('/')}/{MONTH_COLUMN}={month}/{name}"
-                filesystem, target_path = pafs.FileSystem.from_uri(target) if "://" in target else (
-                    pafs.LocalFileSystem(), target)
-                filesystem.create_dir(os.path.dirname(target_path), recursive=True)
-                tmp = f"{target_path}.{uuid.uuid4().hex}.part"
+            for month, url, folder in zip(pdf["year_month"], pdf["url"], pdf["folder"]):
+                filesystem, target_folder = pafs.FileSystem.from_uri(folder)
+                filesystem.create_dir(target_folder, recursive=True)
+                name = staged_name(url)
+                # Readers skip names that start with a dot; a retry writes the same name again.
+                tmp = f"{target_folder}/.{name}.part"
                 size = 0
                 with urllib.request.urlopen(url) as src, filesystem.open_output_stream(tmp) as dst:
                     while chunk := src.read(1 << 22):
                         dst.write(chunk)
                         size += len(chunk)
-                # A retried task rewrites its own temporary name, then renames over the target.
-                filesystem.move(tmp, target_path)
-                out.append((month, url, target, size))
+                filesystem.move(tmp, f"{target_folder}/{name}")
+                out.append((month, url, f"{folder}/{name}", size))
             yield pd.DataFrame(out, columns=["year_month", "source", "path", "bytes"])
 
     return copy
@@ -132,13 +158,27 @@ def stage_files(sources: DataFrame, dest_root: str, manifest_path: str, parallel
 
     Each file is one row, spread over tasks so many files download at once; a
     copy lands under a temporary name and is renamed into place, so a retried or
-    restarted copy never leaves a partial file under the final name. The manifest
+    restarted copy never leaves a partial file that a reader would pick up. Names carry
+    a digest of the URL, so sources that share a file name stay apart. The manifest
     is written once, to a new ``run-<id>`` folder under ``manifest_path``, and read
     back, so later reads of it do not copy the files again.
     """
     spark = sources.sparkSession
     n = parallelism or max(1, spark.sparkContext.defaultParallelism)
-    manifest = sources.repartition(n).mapInPandas(_copy_batches(dest_root), MANIFEST_SCHEMA)
+    root = storage.qualified(spark, dest_root)
+    month = F.coalesce(F.col(MONTH_COLUMN), F.lit(NULL_MONTH_FOLDER))
+    placed = sources.select(MONTH_COLUMN, "url", F.concat(F.lit(f"{root}/{MONTH_COLUMN}="), month).alias("folder"))
+    manifest = placed.repartition(n).mapInPandas(_copy_batches(staged_name), MANIFEST_SCHEMA)
     path = f"{manifest_path.rstrip('/')}/run-{uuid.uuid4().hex}"
     manifest.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def stage_window(spark: SparkSession, start: str, end: str, url_template: str, dest_root: str,
+                 manifest_path: str) -> DataFrame:
+    """Stages the file of every month that the window overlaps.
+
+    ``url_template`` holds ``{month}`` for 'YYYY-MM'; a month that the server lacks fails the run.
+    """
+    sources = [(m, url_template.format(month=m)) for m in months_between(start, end)]
+    return stage_files(spark.createDataFrame(sources, f"{MONTH_COLUMN} STRING, url STRING"), dest_root, manifest_path)

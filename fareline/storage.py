@@ -50,6 +50,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme; one without belongs to the cluster's default file system."""
+    fs, p = _fs(spark, path)
+    return p.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
