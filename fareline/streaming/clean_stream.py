@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from fareline import storage
 from fareline.functions.trips import TRIP_COLUMNS, rate_code, trip_seconds
 from fareline.operators.cleaning import REPEAT_RULE, TripWindow, first_failed_rule, rule_predicates
 from fareline.sources.tables import TRIP_SCHEMA_DDL, report_column_exprs
@@ -84,8 +85,13 @@ def expand_outcomes(outcomes: DataFrame) -> DataFrame:
 
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = expand_outcomes(batch).withColumn("trip_time_in_seconds", trip_seconds())
-        rows.write.mode("overwrite").partitionBy("output").parquet(f"{out_dir}/batches/batch_id={batch_id}")
+        # First copies and repeats both read the batch; kept, its state is updated once.
+        batch.persist()
+        try:
+            rows = expand_outcomes(batch).withColumn("trip_time_in_seconds", trip_seconds())
+            rows.write.mode("overwrite").partitionBy("output").parquet(f"{out_dir}/batches/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     return write
 
@@ -127,5 +133,8 @@ def quarantine_output(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _read_output(spark: SparkSession, out_dir: str, output: str) -> DataFrame:
-    # A batch without rows of this output has no folder for it; the pattern skips such batches.
-    return spark.read.option("basePath", f"{out_dir}/batches").parquet(f"{out_dir}/batches/*/output={output}")
+    # The schema is given, so that nothing written yet, or no row of this output, is an empty result.
+    schema = f"{TRIP_SCHEMA_DDL}, rule STRING, trip_time_in_seconds DOUBLE, batch_id BIGINT, output STRING"
+    if not storage.exists(spark, f"{out_dir}/batches"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out_dir}/batches").where(F.col("output") == output)

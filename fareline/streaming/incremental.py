@@ -5,7 +5,8 @@ streaming deduplication keeps the distinct clean trips in the state store), and
 maintains mergeable partials per drop-off day (and rate category) with a streaming
 aggregation in update mode. Each micro-batch therefore carries only the days whose
 partials changed, with their new totals; those rows are upserted by key into a
-small table, from which the reports are derived on read.
+small table, and the report rows that change with them are upserted into the report
+table, keyed by week or by category, month and day type.
 
 The report table is versioned by batch: batch ``n`` merges its updates into the
 latest version written by an earlier batch and writes ``v=<n>``. A batch replayed
@@ -26,6 +27,7 @@ from fareline.functions.trips import DROPOFF, TRIP_COLUMNS, rate_category
 from fareline.operators import reports
 from fareline.operators.cleaning import TripWindow, all_rules, rule_predicates, with_clean_columns
 from fareline.operators.reports import MONTHLY_REPORT_COLUMNS, WEEKLY_REPORT_COLUMNS
+from fareline.sources.report_files import WEEKLY_REPORT_SCHEMA
 from fareline.sources.tables import report_column_exprs
 from fareline.streaming.state import use_disk_backed_state
 
@@ -99,6 +101,9 @@ def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: list[str],
     return previous, spark.read.parquet(f"{root}/v={batch_id}")
 
 
+MONTHLY_REPORT_SCHEMA = (
+    "rate_category STRING, year_month STRING, day_type INT, services BIGINT, distances DOUBLE, passengers DOUBLE"
+)
 REVISION_SCHEMA = "batch_id BIGINT, year_week STRING, figure STRING, old_value DOUBLE, new_value DOUBLE"
 
 
@@ -115,10 +120,18 @@ def revisions(before: DataFrame, after: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
+def upsert_report(spark: SparkSession, root: str, report: DataFrame, keys: list[str], batch_id: int) -> None:
+    """Upserts the rows of a finished report that are new or changed into its stored table."""
+    stored = latest_version(spark, root, before=batch_id)
+    upsert(spark, root, report if stored is None else report.subtract(stored.select(*report.columns)), keys, batch_id)
+
+
 def _weekly_batch(out_dir: str, style: str):
     def handle(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         previous, current = upsert(spark, f"{out_dir}/stats", updates, WEEKLY_KEYS, batch_id)
+        report = weekly_report_from_partials(current, style)
+        upsert_report(spark, f"{out_dir}/report", report, ["year_week"], batch_id)
         if previous is not None:
             before = weekly_report_from_partials(previous, style)
             log = revisions(before, weekly_report_from_partials(current, style), batch_id)
@@ -129,7 +142,10 @@ def _weekly_batch(out_dir: str, style: str):
 
 def _monthly_batch(out_dir: str):
     def handle(updates: DataFrame, batch_id: int) -> None:
-        upsert(updates.sparkSession, f"{out_dir}/stats", updates, MONTHLY_KEYS, batch_id)
+        spark = updates.sparkSession
+        _, current = upsert(spark, f"{out_dir}/stats", updates, MONTHLY_KEYS, batch_id)
+        report = monthly_report_from_partials(current)
+        upsert_report(spark, f"{out_dir}/report", report, list(reports.MONTHLY_KEYS), batch_id)
 
     return handle
 
@@ -169,14 +185,20 @@ def start_monthly_report_stream(spark: SparkSession, source_dir: str, schema, ou
     )
 
 
-def current_weekly_report(spark: SparkSession, out_dir: str, style: str = "iso") -> DataFrame:
-    """The weekly report as of the newest complete batch."""
-    return weekly_report_from_partials(latest_version(spark, f"{out_dir}/stats"), style)
+def current_weekly_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The weekly report as of the newest complete batch; no rows before the first."""
+    stored = latest_version(spark, f"{out_dir}/report")
+    if stored is None:
+        return spark.createDataFrame([], WEEKLY_REPORT_SCHEMA)
+    return stored.select(*WEEKLY_REPORT_COLUMNS).orderBy("year_week")
 
 
 def current_monthly_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The monthly report as of the newest complete batch."""
-    return monthly_report_from_partials(latest_version(spark, f"{out_dir}/stats")).orderBy(*reports.MONTHLY_KEYS)
+    """The monthly report as of the newest complete batch; no rows before the first."""
+    stored = latest_version(spark, f"{out_dir}/report")
+    if stored is None:
+        return spark.createDataFrame([], MONTHLY_REPORT_SCHEMA)
+    return stored.select(*MONTHLY_REPORT_COLUMNS).orderBy(*reports.MONTHLY_KEYS)
 
 
 def revision_log(spark: SparkSession, out_dir: str) -> DataFrame:
