@@ -79,7 +79,7 @@ def test_calendar_keys_exist_and_are_well_formed(clean):
     keyed = reports.with_calendar_columns(clean)
     for c in ("year_month", "year_week", "year_month_day"):
         assert keyed.where(F.col(c).isNull()).count() == 0
-    assert keyed.where(~F.col("year_week").rlike(r"^\d{4}-\d{2,3}$")).count() == 0
+    assert keyed.where(~F.col("year_week").rlike(r"^20\d\d-[0-5]\d$")).count() == 0
 
 
 def test_weekly_report_shape_and_invariants(weekly):
