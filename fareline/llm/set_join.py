@@ -1,18 +1,24 @@
 """Near-duplicate documents: an exact Jaccard join over word shingles.
 
 A document's set is its distinct five-word shingles; two documents link when their sets'
-Jaccard similarity reaches the threshold (0.8). Equal sets are one set throughout.
-
-Index lists. Each set's hashed shingles are sorted, and every two neighbours among its
-first ones form an index key. Two linked sets of sizes m and n differ in at most a
-quarter of their common shingles, so between the first common ones at least one pair
-stays adjacent in both: they meet in a list within the first 0.4 m + 2 positions. List
-entries carry position and size, and a pair is skipped unread when those rule a link out.
-
-Answers from similar sets. Every set is first compared with one representative of its
-lists. Sets that link to the same representative share a component at once. Other
-pairs that still lie in different components are judged from the two known answers where
-these bound the overlap tightly enough, and only the rest is compared in full.
+Jaccard similarity reaches 0.8. Equal sets are one set throughout.
+
+Hopeless sets first. Of a linked set's first 0.4 n + 2 shingles in hash order, at most 0.2 n
+are missing in the partner, so a set with fewer shared ones links with nothing. The same
+holds for neighbours: at most a quarter of the common shingles lie between two that are
+adjacent in one set only, so 0.6 n of a linked set's adjacent pairs are the partner's too.
+Documents that merely share a common line or passage end here.
+
+Index lists. The adjacent pairs of the sets that remain are index keys; linked sets meet in
+a list within their first 0.4 n + 2 positions. Entries carry position and size, and pairs
+that these rule out are skipped unread.
+
+Answers from similar sets. Every set is compared with the most connected set of its lists,
+and with that set's own choice. Sets that link to the same one share a component at once.
+What is known of two sets x and y against a third then bounds their overlap: if x does not
+link to it, y must make up for that with differences that x and y share. Only pairs of
+different components that pass this bound are compared, so a large group of copies costs
+about one comparison per copy.
 """
 
 from __future__ import annotations
@@ -25,13 +31,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.common import batch_of, text_rows, written
+from fareline.llm.common import batch_of, slices, text_rows, written
 from fareline.llm.components import connected_components
 from fareline.llm.shared_keys import Entries, shared_entries, text_groups
 
 SHINGLE_WORDS = 5
-THRESHOLD_PCT = 80
-PLACE_BITS = 32
+SIZE_BITS = 31
 
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)]
 # A fixed random value for each byte; capital letters share those of small letters.
@@ -100,19 +105,31 @@ def set_id(hashes: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(hashes.tobytes(), digest_size=8).digest(), "little") >> 1
 
 
-def list_keys(_: np.ndarray, texts: list[bytes]) -> Entries:
-    """Index entries of each distinct set: adjacent pairs of its first sorted shingles, with position and size."""
-    keys, owners, infos = [], [], []
-    for hashes in {set_id(x): x for x in shingle_sets(texts)}.items():
-        owner, members = hashes
-        n = min(len(members), 2 * len(members) // 5 + 2) - 1
-        if n > 0:
-            keys.append(mix(members[:n] * _ODD[0] + members[1 : n + 1]))
-            owners.append(np.full(n, owner))
-            infos.append((np.arange(n) << PLACE_BITS >> 1) + len(members))
-    if not keys:
+def joined(parts: list[Entries]) -> Entries:
+    if not parts:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    return np.concatenate(keys), np.concatenate(owners), np.concatenate(infos)
+    return tuple(np.concatenate(column) for column in zip(*parts))
+
+
+def first_shingles(_: np.ndarray, texts: list[bytes]) -> Entries:
+    """The first shingles of each distinct set; infos hold how many of them a linked set must share."""
+    parts = []
+    for owner, members in {set_id(x): x for x in shingle_sets(texts) if len(x)}.items():
+        n = min(len(members), 2 * len(members) // 5 + 2)
+        parts.append((members[:n], np.full(n, owner), np.full(n, max(1, n - len(members) // 5))))
+    return joined(parts)
+
+
+def adjacent_pairs(ids: np.ndarray, sets: list[bytes]) -> Entries:
+    """All adjacent pairs of each sorted set; infos hold position and size."""
+    parts = []
+    for owner, raw in zip(ids, sets):
+        members = np.frombuffer(raw, np.uint64)
+        n = len(members) - 1
+        if n > 0:
+            keys = mix(members[:-1] * _ODD[0] + members[1:])
+            parts.append((keys, np.full(n, owner), (np.arange(n) << SIZE_BITS) + len(members)))
+    return joined(parts)
 
 
 def document_sets(texts: DataFrame, with_hashes: bool = False) -> DataFrame:
@@ -130,27 +147,67 @@ def document_sets(texts: DataFrame, with_hashes: bool = False) -> DataFrame:
 
 
 def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``a, b, n_a, n_b, common``: the exact overlap of each pair of sets."""
-    fields = pa.schema([(c, pa.int64()) for c in ("a", "b", "n_a", "n_b", "common")])
+    """``a, b, n_a, n_b, common, added``: the exact overlap of two sets, and the shingles of ``a`` that ``b`` lacks."""
+    fields = pa.schema([(c, pa.int64()) for c in ("a", "b", "n_a", "n_b", "common")] + [("added", pa.list_(pa.int64()))])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for a, b, first, second in zip(*(c.to_pylist() for c in batch.columns)):
-                x, y = np.frombuffer(first, np.uint64), np.frombuffer(second, np.uint64)
-                at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-                rows.append((a, b, len(x), len(y), int((y[at] == x).sum())))
-            if rows:
+            for part in slices(batch):
+                rows = []
+                for a, b, first, second in zip(*(c.to_pylist() for c in part.columns)):
+                    x, y = np.frombuffer(first, np.uint64), np.frombuffer(second, np.uint64)
+                    both = y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x
+                    rows.append((a, b, len(x), len(y), int(both.sum()), x[~both].view(np.int64)))
                 yield batch_of(fields, list(zip(*rows)))
 
     first = sets.select(F.col("set_id").alias("a"), F.col("hashes").alias("first"))
     second = sets.select(F.col("set_id").alias("b"), F.col("hashes").alias("second"))
     both = pairs.select("a", "b").join(first, "a").join(second, "b").select("a", "b", "first", "second")
-    return both.mapInArrow(apply, "a long, b long, n_a long, n_b long, common long")
+    return both.mapInArrow(apply, "a long, b long, n_a long, n_b long, common long, added array<long>")
+
+
+def linked(compared: DataFrame) -> DataFrame:
+    """The pairs whose similarity is 0.8 or more."""
+    return compared.where("100 * common >= 80 * (n_a + n_b - common)").select("a", "b")
 
 
-def is_link(common, n_a, n_b):
-    return F.lit(100) * common >= F.lit(THRESHOLD_PCT) * (n_a + n_b - common)
+def candidate_sets(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """``set_id, hashes`` of the sets that share enough first shingles with others to link."""
+    shared = shared_entries(texts, first_shingles).groupBy(F.col("owner").alias("set_id"))
+    enough = shared.agg(F.count("*").alias("n"), F.max("info").alias("needed")).where("n >= needed").select("set_id")
+    # One document of each set is enough to read the set again.
+    listed = members.join(enough, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    readers = written(listed.select("doc_id"), "set-readers")
+    sets = document_sets(texts.join(readers, "doc_id", "left_semi"), with_hashes=True)
+    return written(sets.select("set_id", "hashes").dropDuplicates(["set_id"]), "candidate-sets", "none")
+
+
+def index_lists(sets: DataFrame) -> DataFrame:
+    """``key, set_id, place, size``: the lists in which linked sets meet."""
+    size = F.col("info").bitwiseAND((1 << SIZE_BITS) - 1)
+    entries = shared_entries(sets.select("set_id", "hashes"), adjacent_pairs).select(
+        "key", F.col("owner").alias("set_id"), F.shiftright("info", SIZE_BITS).alias("place"), size.alias("size")
+    )
+    entries = written(entries, "adjacent-pairs")
+    enough = entries.groupBy("set_id").agg(F.count("*").alias("n"), F.max("size").alias("size"))
+    enough = enough.where("5 * (n + 1) >= 3 * size").select("set_id")
+    return written(entries.where("5 * place <= 2 * size + 5").join(enough, "set_id", "left_semi"), "set-lists")
+
+
+def representatives(lists: DataFrame) -> DataFrame:
+    """``set_id, leader``: for each set the best connected set that it shares most lists with."""
+    sizes = lists.groupBy("key").agg(F.count("*").alias("n"))
+    weights = lists.join(sizes, "key").groupBy("set_id").agg(F.sum("n").alias("weight"))
+    weighted = lists.select("key", "set_id").join(weights, "set_id")
+    tops = weighted.groupBy("key").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("leader"))
+    votes = lists.join(tops, "key").where("leader != set_id").groupBy("set_id", "leader").agg(F.count("*").alias("n"))
+    return votes.groupBy("set_id").agg(F.max(F.struct("n", "leader"))["leader"].alias("leader"))
+
+
+def followed(leaders: DataFrame) -> DataFrame:
+    """The same table with each leader replaced by its own leader, where it has one."""
+    above = leaders.select(F.col("set_id").alias("leader"), F.col("leader").alias("above"))
+    return leaders.join(above, "leader", "left").select("set_id", F.coalesce("above", "leader").alias("leader"))
 
 
 def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -161,38 +218,19 @@ def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     texts = text_rows(docs, id_col, text_col)
     members = written(document_sets(texts), "sets")
-    entries = written(
-        shared_entries(texts, list_keys).select(
-            "key",
-            F.col("owner").alias("set_id"),
-            F.shiftright("info", PLACE_BITS - 1).alias("place"),
-            F.col("info").bitwiseAND((1 << PLACE_BITS - 1) - 1).alias("size"),
-        ),
-        "set-lists",
-    )
-    # One document per listed set is enough to read the set again.
-    listed = members.join(entries.select("set_id").distinct(), "set_id", "left_semi")
-    readers = written(listed.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "set-readers")
-    sets = written(
-        document_sets(texts.join(readers, "doc_id", "left_semi"), with_hashes=True).dropDuplicates(["set_id"]),
-        "listed-sets",
-        compression="none",
-    )
+    sets = candidate_sets(texts, members)
+    lists = index_lists(sets)
 
-    # First answers: each set against the representative it shares most lists with.
-    leaders = entries.groupBy("key").agg(F.min("set_id").alias("leader"))
-    votes = entries.join(leaders, "key").where("leader < set_id").groupBy("set_id", "leader").agg(F.count("*").alias("n"))
-    chosen = votes.groupBy("set_id").agg(F.max(F.struct("n", "leader"))["leader"].alias("b"))
-    answers = written(overlaps(chosen.select(F.col("set_id").alias("a"), "b"), sets), "first-overlaps")
-    links = answers.where(is_link(F.col("common"), F.col("n_a"), F.col("n_b"))).select("a", "b")
-    groups = written(connected_components(links), "first-components")
-
-    pairs = written(open_pairs(entries, groups, answers), "open-pairs")
-    known = pairs.where("linked").select("a", "b")
-    compared = overlaps(pairs.where("NOT linked"), sets)
-    more = compared.where(is_link(F.col("common"), F.col("n_a"), F.col("n_b"))).select("a", "b")
+    near = written(representatives(lists), "leaders")
+    far = written(followed(followed(near)).where("leader != set_id"), "far-leaders")
+    pairs = near.unionAll(far).distinct().select(F.col("set_id").alias("a"), F.col("leader").alias("b"))
+    answers = written(overlaps(pairs, sets), "first-overlaps")
+    groups = written(connected_components(linked(answers)), "first-components")
+
+    known = answers.join(far.select(F.col("set_id").alias("a"), F.col("leader").alias("b")), ["a", "b"])
+    open_pairs = written(unsettled_pairs(lists, groups, known), "open-pairs")
     tree = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    groups = written(connected_components(tree.unionAll(known).unionAll(more)), "set-components")
+    groups = written(connected_components(tree.unionAll(linked(overlaps(open_pairs, sets)))), "set-components")
 
     placed = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id")
@@ -203,43 +241,68 @@ def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
 
 
-def open_pairs(entries: DataFrame, groups: DataFrame, answers: DataFrame) -> DataFrame:
-    """``a, b, linked`` for pairs that share a list, lie in different components and may link.
+def unsettled_pairs(lists: DataFrame, groups: DataFrame, known: DataFrame) -> DataFrame:
+    """``a, b``: pairs of different components that may still link.
 
-    Only lists with several components are read, and of these only the sets outside the
-    list's first component are joined with the rest. Position, size and the two sets'
-    overlaps with a common representative exclude pairs; where the overlaps prove a link,
-    ``linked`` is true and nothing is left to compare.
+    ``known`` has each set's overlap with its representative r. For two sets with the same
+    r, let s be the differences from r that both have. They link only if 9 s reaches
+    5 (missing) + 4 (added) - size of r, summed over both. Shared missing shingles are at
+    most the smaller number of missing ones; pairs that also share added ones are found
+    through these.
     """
-    placed = entries.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "component", F.coalesce("component", "set_id")
+    answers = known.select(
+        F.col("a").alias("set_id"),
+        F.col("b").alias("leader"),
+        F.col("n_b").alias("n_leader"),
+        (F.col("n_b") - F.col("common")).alias("missing"),
+        (F.col("n_a") - F.col("common")).alias("n_added"),
+        "added",
     )
-    mixed = (
-        placed.groupBy("key")
-        .agg(F.min("component").alias("main"), F.max("component").alias("last"))
-        .where("main < last")
-        .select("key", "main")
+    own = lists.groupBy("set_id").agg(F.max("size").alias("size"))
+    facts = (
+        own.join(answers, "set_id", "left")
+        .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+        .select(
+            "set_id",
+            "size",
+            F.coalesce("component", "set_id").alias("component"),
+            # A set that represents others is its own representative, without differences.
+            F.coalesce("leader", "set_id").alias("leader"),
+            F.coalesce("n_leader", "size").alias("n_leader"),
+            F.coalesce("missing", F.lit(0)).alias("missing"),
+            F.coalesce("n_added", F.lit(0)).alias("n_added"),
+            "added",
+        )
     )
-    seen = answers.select(F.col("a").alias("set_id"), F.col("b").alias("leader"), F.col("n_b").alias("n_leader"), "common")
-    rest = written(placed.join(mixed, "key").join(seen, "set_id", "left"), "mixed-lists")
-    one, other = rest.where("component > main").alias("x"), rest.alias("y")
+    facts = written(facts, "set-facts")
     x, y = lambda c: F.col(f"x.{c}"), lambda c: F.col(f"y.{c}")
     total = x("size") + y("size")
-    needed = F.ceil(total * THRESHOLD_PCT / (100 + THRESHOLD_PCT))
-    apart = total - 2 * needed
-    same = x("leader") == y("leader")
-    most = F.least(x("common"), y("common")) + F.least(x("size") - x("common"), y("size") - y("common"))
-    least = x("common") + y("common") - x("n_leader")
-    possible = (
-        (x("component") != y("component"))
-        & ((x("component") < y("component")) | (y("component") == y("main")))
-        & (F.least(x("size"), y("size")) >= needed)
-        & (F.abs(x("place") - y("place")) <= apart)
-        & F.coalesce(~same | (most >= needed), F.lit(True))
+    sizes_fit = (x("component") != y("component")) & (9 * F.least(x("size"), y("size")) >= 4 * total)
+    gap = 5 * (x("missing") + y("missing")) + 4 * (x("n_added") + y("n_added")) - x("n_leader")
+    shared_missing = F.least(x("missing"), y("missing"))
+    shared_added = F.least(x("n_added"), y("n_added"))
+
+    placed = lists.select("key", "set_id", "place").join(facts.drop("added"), "set_id")
+    spread = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    placed = written(placed.join(spread.where("low < high").select("key"), "key", "left_semi"), "mixed-lists")
+    in_lists = placed.alias("x").join(
+        placed.alias("y"),
+        (x("key") == y("key"))
+        & (x("set_id") < y("set_id"))
+        & sizes_fit
+        & (9 * F.abs(x("place") - y("place")) <= total)
+        & ((x("leader") != y("leader")) | (9 * shared_missing >= gap)),
     )
-    return (
-        one.join(other, (x("key") == y("key")) & possible)
-        .select(x("set_id").alias("a"), y("set_id").alias("b"), F.coalesce(same & (least >= needed), F.lit(False)).alias("linked"))
-        .groupBy("a", "b")
-        .agg(F.max("linked").alias("linked"))
+    added = facts.select("*", F.explode("added").alias("shingle")).drop("added")
+    repeated = added.groupBy("leader", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    added = written(added.join(repeated.where("low < high").select("leader", "shingle"), ["leader", "shingle"]), "added")
+    in_added = added.alias("x").join(
+        added.alias("y"),
+        (x("leader") == y("leader"))
+        & (x("shingle") == y("shingle"))
+        & (x("set_id") < y("set_id"))
+        & sizes_fit
+        & (9 * (shared_missing + shared_added) >= gap),
     )
+    pair = (x("set_id").alias("a"), y("set_id").alias("b"))
+    return in_lists.select(*pair).unionAll(in_added.select(*pair)).distinct()

@@ -54,7 +54,7 @@ def shared_entries(
 ) -> DataFrame:
     """``key, owner, info`` of every entry whose key has two or more owners.
 
-    ``rows`` holds ids and texts; ``entries_of`` turns some of them into arrays of keys
+    ``rows`` holds ids and texts (or other bytes); ``entries_of`` turns some of them into arrays of keys
     (uint64), owners (int64) and infos (int64, not negative). Repeated entries come once
     per batch.
     """
