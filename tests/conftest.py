@@ -12,7 +12,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("taxi_trips", "taxi_trips_legacy", "rate_codes", "report_requests")
+TABLES = (
+    "taxi_trips",
+    "taxi_trips_legacy",
+    "rate_codes",
+    "report_requests",
+    "trip_arrivals",
+    "week_publications",
+)
 
 
 def data_root() -> str:
