@@ -10,6 +10,7 @@ revisit record, which keeps the HTTP headers and names that page.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import gzip
 import hashlib
 import posixpath
@@ -78,6 +79,7 @@ def write_archives(
     names archives of tasks that finished.
     """
     folder = folder or storage.new_run_dir(pages.sparkSession, "corpus", "archives")
+    written_at = dt.datetime.now(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     fields = pa.schema(
         [("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("archive", pa.string())]
         + [("offset", pa.int64()), ("length", pa.int64()), ("payload_digest", pa.string())]
@@ -88,7 +90,7 @@ def write_archives(
         http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
         block = http.encode() + (payload if refers_to is None else b"")
         lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page_id}>"]
-        lines += ["WARC-Date: 1970-01-01T00:00:00Z", "Content-Type: application/http; msgtype=response"]
+        lines += [f"WARC-Date: {written_at}", "Content-Type: application/http; msgtype=response"]
         lines += [f"WARC-Target-URI: {re.sub(r'[\x00-\x20\x7f]', '%20', url)}"] if url else []
         lines += [f"WARC-Payload-Digest: sha1:{digest}", f"Content-Length: {len(block)}"]
         if refers_to is not None:
