@@ -37,6 +37,7 @@ from fareline.llm.shared_keys import Entries, shared_entries, text_groups
 
 SHINGLE_WORDS = 5
 SIZE_BITS = 31
+BIT_WORDS = 8
 
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)]
 # A fixed random value for each byte; capital letters share those of small letters.
@@ -146,9 +147,17 @@ def document_sets(texts: DataFrame, with_hashes: bool = False) -> DataFrame:
     return texts.mapInArrow(apply, "doc_id long, n_shingles long, set_id long" + ", hashes binary" * with_hashes)
 
 
-def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``a, b, n_a, n_b, common, added``: the exact overlap of two sets, and the shingles of ``a`` that ``b`` lacks."""
-    fields = pa.schema([(c, pa.int64()) for c in ("a", "b", "n_a", "n_b", "common")] + [("added", pa.list_(pa.int64()))])
+def difference_bits(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """A bitmap of the shingles that only one of two sets has, as ``BIT_WORDS`` 64-bit numbers."""
+    bits = np.zeros(64 * BIT_WORDS, np.uint8)
+    bits[(np.setxor1d(x, y, assume_unique=True) >> np.uint64(20)) % np.uint64(len(bits))] = 1
+    return np.packbits(bits).view(np.int64)
+
+
+def overlaps(pairs: DataFrame, sets: DataFrame, with_bits: bool = False) -> DataFrame:
+    """``a, b, n_a, n_b, common``: the exact overlap of two sets, and on demand ``bits`` of their difference."""
+    names = ["a", "b", "n_a", "n_b", "common"]
+    fields = pa.schema([(c, pa.int64()) for c in names] + [("bits", pa.list_(pa.int64()))] * with_bits)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,14 +165,15 @@ def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 rows = []
                 for a, b, first, second in zip(*(c.to_pylist() for c in part.columns)):
                     x, y = np.frombuffer(first, np.uint64), np.frombuffer(second, np.uint64)
-                    both = y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x
-                    rows.append((a, b, len(x), len(y), int(both.sum()), x[~both].view(np.int64)))
+                    common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+                    rows.append((a, b, len(x), len(y), common, *([difference_bits(x, y)] if with_bits else [])))
                 yield batch_of(fields, list(zip(*rows)))
 
     first = sets.select(F.col("set_id").alias("a"), F.col("hashes").alias("first"))
     second = sets.select(F.col("set_id").alias("b"), F.col("hashes").alias("second"))
     both = pairs.select("a", "b").join(first, "a").join(second, "b").select("a", "b", "first", "second")
-    return both.mapInArrow(apply, "a long, b long, n_a long, n_b long, common long, added array<long>")
+    schema = ", ".join(f"{c} long" for c in names) + ", bits array<long>" * with_bits
+    return both.mapInArrow(apply, schema)
 
 
 def linked(compared: DataFrame) -> DataFrame:
@@ -224,7 +234,7 @@ def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     near = written(representatives(lists), "leaders")
     far = written(followed(followed(near)).where("leader != set_id"), "far-leaders")
     pairs = near.unionAll(far).distinct().select(F.col("set_id").alias("a"), F.col("leader").alias("b"))
-    answers = written(overlaps(pairs, sets), "first-overlaps")
+    answers = written(overlaps(pairs, sets, with_bits=True), "first-overlaps")
     groups = written(connected_components(linked(answers)), "first-components")
 
     known = answers.join(far.select(F.col("set_id").alias("a"), F.col("leader").alias("b")), ["a", "b"])
@@ -242,23 +252,16 @@ def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def unsettled_pairs(lists: DataFrame, groups: DataFrame, known: DataFrame) -> DataFrame:
-    """``a, b``: pairs of different components that may still link.
+    """``a, b``: pairs of different components that share a list and may still link.
 
     ``known`` has each set's overlap with its representative r. For two sets with the same
     r, let s be the differences from r that both have. They link only if 9 s reaches
-    5 (missing) + 4 (added) - size of r, summed over both. Shared missing shingles are at
-    most the smaller number of missing ones; pairs that also share added ones are found
-    through these.
+    5 (missing) + 4 (added) - size of r, summed over both. Bits that one set's differences
+    have and the other's lack are differences of its own, which bounds s from above.
     """
-    answers = known.select(
-        F.col("a").alias("set_id"),
-        F.col("b").alias("leader"),
-        F.col("n_b").alias("n_leader"),
-        (F.col("n_b") - F.col("common")).alias("missing"),
-        (F.col("n_a") - F.col("common")).alias("n_added"),
-        "added",
-    )
     own = lists.groupBy("set_id").agg(F.max("size").alias("size"))
+    answers = known.select(F.col("a").alias("set_id"), F.col("b").alias("leader"), "n_a", "n_b", "common", "bits")
+    missing, added = F.col("n_b") - F.col("common"), F.col("n_a") - F.col("common")
     facts = (
         own.join(answers, "set_id", "left")
         .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -268,41 +271,31 @@ def unsettled_pairs(lists: DataFrame, groups: DataFrame, known: DataFrame) -> Da
             F.coalesce("component", "set_id").alias("component"),
             # A set that represents others is its own representative, without differences.
             F.coalesce("leader", "set_id").alias("leader"),
-            F.coalesce("n_leader", "size").alias("n_leader"),
-            F.coalesce("missing", F.lit(0)).alias("missing"),
-            F.coalesce("n_added", F.lit(0)).alias("n_added"),
-            "added",
+            F.coalesce("n_b", "size").alias("n_leader"),
+            F.coalesce(missing + added, F.lit(0)).alias("differences"),
+            F.coalesce(5 * missing + 4 * added, F.lit(0)).alias("cost"),
+            *[F.coalesce(F.get("bits", F.lit(i)), F.lit(0)).alias(f"bits_{i}") for i in range(BIT_WORDS)],
         )
     )
-    facts = written(facts, "set-facts")
+    placed = lists.select("key", "set_id", "place").join(facts, "set_id")
+    main = placed.groupBy("key").agg(F.mode("component").alias("main"), F.count_distinct("component").alias("n"))
+    placed = written(placed.join(main.where("n > 1").select("key", "main"), "key"), "mixed-lists")
+
     x, y = lambda c: F.col(f"x.{c}"), lambda c: F.col(f"y.{c}")
+    only = lambda p, q: sum(
+        (F.bit_count(p(f"bits_{i}").bitwiseAND(F.bitwise_not(q(f"bits_{i}")))) for i in range(1, BIT_WORDS)),
+        F.bit_count(p("bits_0").bitwiseAND(F.bitwise_not(q("bits_0")))),
+    )
+    shared = F.least(x("differences") - only(x, y), y("differences") - only(y, x))
     total = x("size") + y("size")
-    sizes_fit = (x("component") != y("component")) & (9 * F.least(x("size"), y("size")) >= 4 * total)
-    gap = 5 * (x("missing") + y("missing")) + 4 * (x("n_added") + y("n_added")) - x("n_leader")
-    shared_missing = F.least(x("missing"), y("missing"))
-    shared_added = F.least(x("n_added"), y("n_added"))
-
-    placed = lists.select("key", "set_id", "place").join(facts.drop("added"), "set_id")
-    spread = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = written(placed.join(spread.where("low < high").select("key"), "key", "left_semi"), "mixed-lists")
-    in_lists = placed.alias("x").join(
+    # Sets outside the list's main component meet all others, each pair once.
+    pairs = placed.where("component != main").alias("x").join(
         placed.alias("y"),
         (x("key") == y("key"))
-        & (x("set_id") < y("set_id"))
-        & sizes_fit
+        & (x("component") != y("component"))
+        & ((y("component") == y("main")) | (x("set_id") < y("set_id")))
+        & (9 * F.least(x("size"), y("size")) >= 4 * total)
         & (9 * F.abs(x("place") - y("place")) <= total)
-        & ((x("leader") != y("leader")) | (9 * shared_missing >= gap)),
-    )
-    added = facts.select("*", F.explode("added").alias("shingle")).drop("added")
-    repeated = added.groupBy("leader", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    added = written(added.join(repeated.where("low < high").select("leader", "shingle"), ["leader", "shingle"]), "added")
-    in_added = added.alias("x").join(
-        added.alias("y"),
-        (x("leader") == y("leader"))
-        & (x("shingle") == y("shingle"))
-        & (x("set_id") < y("set_id"))
-        & sizes_fit
-        & (9 * (shared_missing + shared_added) >= gap),
+        & ((x("leader") != y("leader")) | (9 * shared >= x("cost") + y("cost") - x("n_leader"))),
     )
-    pair = (x("set_id").alias("a"), y("set_id").alias("b"))
-    return in_lists.select(*pair).unionAll(in_added.select(*pair)).distinct()
+    return pairs.select(x("set_id").alias("a"), y("set_id").alias("b")).distinct()
