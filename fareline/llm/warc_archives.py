@@ -41,27 +41,24 @@ def base32_sha1(payload: bytes) -> str:
 def page_records(
     pages: DataFrame, id_col: str, url_col: str, payload_col: str, min_revisit_bytes: int
 ) -> DataFrame:
-    """``page_id, url, payload, refers_to``; ``refers_to`` is set where a smaller id has the same payload."""
+    """Ids, URLs and payloads, with ``refers_to`` set where a page with a smaller id has the same payload."""
     rows = pages.select(
         pages[id_col].cast("long").alias("page_id"),
         pages[url_col].cast("string").alias("url"),
         F.coalesce(pages[payload_col].cast("string"), F.lit("")).alias("payload"),
-    )
+    ).withColumn("digest", F.sha1(F.col("payload").cast("binary")))
     digests = written(
-        rows.where(F.octet_length("payload") >= min_revisit_bytes).select(
-            "page_id", F.sha1(F.col("payload").cast("binary")).alias("digest")
-        ),
-        "page-digests",
+        rows.where(F.octet_length("payload") >= min_revisit_bytes).select("page_id", "digest"), "page-digests"
     )
     shared = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
     revisits = written(
         digests.join(shared.where("last > refers_to"), "digest")
         .where("page_id > refers_to")
-        .select("page_id", "refers_to")
+        .select("page_id", "digest", "refers_to")
         .distinct(),
         "page-revisits",
     )
-    return rows.join(revisits, "page_id", "left")
+    return rows.join(revisits, ["page_id", "digest"], "left")
 
 
 def write_archives(
