@@ -76,7 +76,7 @@ def shared_entries(
             keys, owners, infos = entries_of(ids, texts)
             if not len(keys):
                 continue
-            order = np.lexsort((infos, owners, keys)) if len(keys) < 1000 else np.argsort(keys, kind="stable")
+            order = np.argsort(keys)
             keys, owners, infos = keys[order], owners[order], infos[order]
             starts = group_starts(keys)
             sizes = np.diff(np.append(starts, len(keys)))
@@ -96,7 +96,7 @@ def shared_entries(
         keys = np.concatenate([np.frombuffer(b.as_py(), np.uint64) for b in table["keys"]])
         owners = np.concatenate([planes(b.as_py()) for b in table["owners"]])
         infos = np.concatenate([planes(b.as_py()) for b in table["infos"]]).view(np.uint64)
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         keys, owners, infos = keys[order], owners[order], infos[order]
         starts = group_starts(keys)
         sizes = np.diff(np.append(starts, len(keys)))

@@ -3,7 +3,7 @@
 Every byte of a text that lies in a 50-byte string which also starts in a document with a
 smaller id is removed. The search runs in four steps:
 
-1. Anchors. Each 50-byte window has one anchor, its 16-byte piece with the smallest hash,
+1. Anchors. Each 50-byte window has one anchor, its 24-byte piece with the smallest hash,
    so equal windows have equal anchors. Windows whose anchor no other document has
    cannot repeat and are dropped.
 2. Segments. The neighbouring windows of one anchor are one segment of text, and equal
@@ -33,11 +33,12 @@ from fareline.llm.set_join import mix
 from fareline.llm.shared_keys import Entries, group_starts, shared_entries
 
 MATCH_BYTES = 50
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 24
 RUN_WINDOWS = 128
 SHARD_BYTES = 4 << 20
 CROWDED_ANCHOR = 5_000
 NEVER_IN_UTF8 = 0xFF
+RUN = pa.struct([("from", pa.int32()), ("until", pa.int32()), ("first_doc", pa.int64())])
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -49,9 +50,10 @@ def anchored_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     width, hashes = 1, mix((data.astype(np.uint64) + np.uint64(1)) * _ODD)
     while width < ANCHOR_BYTES:
-        hashes = hashes[:-width] * np.uint64(0xD6E8FEB86659FD93) + hashes[width:]
+        further = min(width, ANCHOR_BYTES - width)
+        hashes = hashes[:-further] * np.uint64(0xD6E8FEB86659FD93) + hashes[further:]
         hashes ^= hashes >> np.uint64(32)
-        width *= 2
+        width += further
     hashes = mix(hashes)
     span, least, reach = MATCH_BYTES - ANCHOR_BYTES + 1, hashes, 1
     while 2 * reach <= span:
@@ -96,7 +98,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     keys = np.zeros(n, np.uint64)
     for i in range(8):
         keys = (keys << np.uint64(8)) | padded[i : i + n]
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     starts = group_starts(keys[order]) if n else np.empty(0, np.int64)
     rank = np.empty(n + 1, np.int64)
     rank[n] = -1
@@ -108,7 +110,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         suffixes = order[tied]
         follows = rank[np.minimum(suffixes + depth, n)] + 1
         keys = rank[suffixes] * (n + 1) + follows
-        by_key = np.argsort(keys, kind="stable")
+        by_key = np.argsort(keys)
         suffixes, keys = suffixes[by_key], keys[by_key]
         order[tied] = suffixes
         starts = group_starts(keys)
@@ -119,19 +121,21 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return order
 
 
-def common_prefixes(text: np.ndarray, order: np.ndarray, begins: np.ndarray, limit: int) -> np.ndarray:
+def common_prefixes(
+    text: np.ndarray, order: np.ndarray, begins: np.ndarray, ends: np.ndarray, limit: int
+) -> np.ndarray:
     """Bytes that each suffix shares with the one before it in order, up to ``limit``.
 
     Kasai's method: the next suffix of a text shares at most one byte less than this one.
-    All segments (``begins`` to the next) are walked side by side.
+    All stretches from ``begins`` to ``ends`` are walked side by side; suffixes outside
+    them get 0.
     """
     n = len(text)
     padded = np.concatenate((text, np.zeros(limit + 1, np.uint8)))
     previous = np.full(n, -1)
     previous[order[1:]] = order[:-1]
     shared = np.zeros(n, np.int64)
-    ends = np.append(begins[1:], n)
-    at, ends = begins.copy(), ends
+    at = begins.copy()
     height = np.zeros(len(at), np.int64)
     while len(at):
         other = previous[at]
@@ -161,7 +165,9 @@ class Shard:
         self.begins = np.cumsum(lengths + 1) - lengths - 1
         self.windows = lengths - MATCH_BYTES + 1
         self.order = suffix_array(self.text)
-        equal = common_prefixes(self.text, self.order, self.begins, MATCH_BYTES) >= MATCH_BYTES
+        # Only windows have enough bytes left before their segment ends to be equal to others.
+        ends = self.begins + self.windows
+        equal = common_prefixes(self.text, self.order, self.begins, ends, MATCH_BYTES) >= MATCH_BYTES
         self.group_starts = np.flatnonzero(~equal)
         sizes = np.diff(np.append(self.group_starts, len(equal)))
         owner = np.repeat(np.array(docs), lengths + 1)[self.order]
@@ -202,13 +208,18 @@ class Shard:
         self.first[mine] = np.where(from_later >= 0, np.minimum(self.first[mine], from_later), self.first[mine])
         later.first[theirs] = np.where(from_mine >= 0, np.minimum(later.first[theirs], from_mine), later.first[theirs])
 
-    def results(self) -> Iterator[tuple[int, bytes, list[dict]]]:
-        """Each segment with the smallest document of its windows, as runs ``from, until, first_doc``."""
-        for key, content, begin, n in zip(self.keys.tolist(), self.contents, self.begins.tolist(), self.windows.tolist()):
-            first = self.first[begin : begin + n]
-            starts = group_starts(first).tolist()
-            runs = [{"from": a, "until": b, "first_doc": int(first[a])} for a, b in zip(starts, [*starts[1:], n])]
-            yield key, content, runs
+    def results(self) -> list[pa.Array]:
+        """Keys, contents, and for each segment the smallest document of its windows as runs."""
+        segment = np.repeat(np.arange(len(self.windows)), self.windows)
+        nth = np.arange(len(segment)) - np.repeat(np.cumsum(self.windows) - self.windows, self.windows)
+        first = self.first[self.begins[segment] + nth]
+        starts = np.flatnonzero((nth == 0) | np.concatenate(([True], first[1:] != first[:-1])))
+        until = np.append(nth[starts[1:] - 1], nth[-1]) + 1
+        runs = pa.StructArray.from_arrays(
+            [pa.array(nth[starts], pa.int32()), pa.array(until, pa.int32()), pa.array(first[starts])], fields=list(RUN)
+        )
+        offsets = np.searchsorted(segment[starts], np.arange(len(self.windows) + 1))
+        return [pa.array(self.keys), pa.array(self.contents, pa.binary()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), runs)]
 
 
 RUNS = "array<struct<from:int,until:int,first_doc:long>>"
@@ -216,8 +227,7 @@ RUNS = "array<struct<from:int,until:int,first_doc:long>>"
 
 def first_documents(segments: DataFrame) -> DataFrame:
     """Adds to distinct segments (``key, content, doc_id``) the runs of windows with their smallest document."""
-    run = pa.struct([("from", pa.int32()), ("until", pa.int32()), ("first_doc", pa.int64())])
-    fields = pa.schema([("key", pa.int64()), ("content", pa.binary()), ("runs", pa.list_(run))])
+    fields = pa.schema([("key", pa.int64()), ("content", pa.binary()), ("runs", pa.list_(RUN))])
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
         keys: list[int] = []
@@ -241,10 +251,10 @@ def first_documents(segments: DataFrame) -> DataFrame:
         for shard in shards(batches):
             if before:
                 before.merge(shard)
-                yield batch_of(fields, list(zip(*before.results())))
+                yield batch_of(fields, before.results())
             before = shard
         if before:
-            yield batch_of(fields, list(zip(*before.results())))
+            yield batch_of(fields, before.results())
 
     dealt = segments.select("key", "content", "doc_id").repartition("key").sortWithinPartitions("key")
     return dealt.mapInArrow(apply, f"key long, content binary, runs {RUNS}")
@@ -280,23 +290,45 @@ def cut_segments(texts: DataFrame) -> DataFrame:
     )
 
 
+def set_apart(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, n_bytes`` of documents whose whole text a smaller one has, and the ids of rows that clash.
+
+    Rows clash when they have one id but different texts.
+    """
+    text_key = F.md5(F.col("text").cast("binary"))
+    keyed = texts.select("doc_id", F.octet_length("text").alias("n_bytes"), text_key.alias("text_key"))
+    keyed = written(keyed.distinct(), "text-keys")
+    clashing = written(keyed.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"), "clashing-ids")
+    keyed = keyed.join(clashing, "doc_id", "left_anti")
+    first = keyed.groupBy("text_key").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    copied = keyed.join(first.where("first_doc < last_doc"), "text_key").where("doc_id > first_doc")
+    return written(copied.select("doc_id", "n_bytes"), "repeated-texts"), clashing
+
+
 def repeated_passages(texts: DataFrame) -> DataFrame:
-    """``doc_id, start, end``: byte ranges of each document that smaller documents cover; ranges may overlap."""
-    segments = written(cut_segments(texts), "segments")
-    distinct = segments.groupBy("key", "content").agg(F.min("doc_id").alias("doc_id"))
-    distinct = written(distinct, "distinct-segments")
+    """``doc_id, start, end``: byte ranges of each document that smaller documents cover; ranges may overlap.
+
+    A document whose whole text an earlier one has is covered as a whole; passages are
+    searched in the first document of each text only.
+    """
+    copies, clashing = set_apart(texts)
+    whole = copies.where(F.col("n_bytes") >= MATCH_BYTES).select(
+        "doc_id", F.lit(0).cast("long").alias("start"), F.col("n_bytes").cast("long").alias("end")
+    )
+    apart = written(copies.select("doc_id").unionAll(clashing), "unsearched-ids")
+    segments = written(cut_segments(texts.join(apart, "doc_id", "left_anti")), "segments")
+    mark = F.xxhash64("content").alias("mark")
+    distinct = written(segments.groupBy("key", "content").agg(F.min("doc_id").alias("doc_id")), "distinct-segments")
     crowded = written(distinct.groupBy("key").count().where(F.col("count") > CROWDED_ANCHOR).select("key"), "crowded")
     found = first_documents(distinct.join(crowded, "key", "left_anti")).unionAll(
         crowded_first_documents(distinct.join(crowded, "key", "left_semi"))
     )
-    found = written(found, "first-documents")
-    return (
-        segments.join(found, ["key", "content"])
-        .select("doc_id", "start", F.explode("runs").alias("run"))
-        .where("run.first_doc < doc_id")
-        .select("doc_id", (F.col("start") + F.col("run.from")).alias("start"),
-                (F.col("start") + F.col("run.until") + MATCH_BYTES - 1).alias("end"))
-    )
+    found = written(found.select("key", mark, "runs"), "first-documents")
+    # Anchor and mark together are 128 bits of a segment's content.
+    parts = segments.select("doc_id", "start", "key", mark).join(found, ["key", "mark"])
+    covered = parts.select("doc_id", "start", F.explode("runs").alias("run")).where("run.first_doc < doc_id")
+    end = F.col("start") + F.col("run.until") + MATCH_BYTES - 1
+    return covered.select("doc_id", (F.col("start") + F.col("run.from")).alias("start"), end.alias("end")).unionAll(whole)
 
 
 def without(text: str, ranges: list[dict] | None) -> tuple[int, int, int, bytes]:
@@ -316,8 +348,8 @@ def without(text: str, ranges: list[dict] | None) -> tuple[int, int, int, bytes]
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: bool = False) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept (binary)`` of every document.
 
-    NULL and empty texts have nothing to remove. Rows with the same id count as one
-    document: they do not cover each other. ``kept`` may hold part of a character where a
+    NULL and empty texts have nothing to remove. Repeated rows are one
+    document. Rows that have one id but different texts stay whole and cover nothing. ``kept`` may hold part of a character where a
     passage ended inside it. ``carry`` adds the other columns as the struct ``carried``.
     """
     covered = written(repeated_passages(text_rows(docs, id_col, text_col)), "repeated-passages")
