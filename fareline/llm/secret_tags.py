@@ -18,6 +18,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -36,6 +37,8 @@ TAGGED = "tagged"
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 TAGS = (OUTSIDE, BEGIN, INSIDE)
 WORD = re.compile(r"""[^\s"'`,;()<>\[\]{}]+""")
+QUOTED_REST = {quote: re.compile(f"[^{quote}\\n]*(?={quote})") for quote in "\"'"}
+KEY_START = re.compile("[A-Za-z_.-]+")
 DIGIT = re.compile("[0-9]")
 TRAINING_TEXTS = 2_000
 
@@ -233,10 +236,39 @@ def train_tagger(
     return ChainModel().fit(examples)
 
 
+def value_rests(text: str, base: list[Span]) -> Iterator[Span]:
+    """What follows a matched assignment up to the closing quote, or else to the end of the word."""
+    for span in base:
+        if span.kind == "assign":
+            value = ASSIGNMENT.match(text, span.start).start(2)
+            quoted = QUOTED_REST.get(text[value - 1])
+            rest = quoted and quoted.match(text, span.end) or WORD.match(text, span.end)
+            if rest and rest[0]:
+                yield Span(*rest.span(), TAGGED)
+
+
+def uncovered(text: str, tagged: list[Span], base: list[Span]) -> Iterator[Span]:
+    """The parts of tagged spans that no pattern match covers, each place once."""
+    at = first = 0
+    for span in sorted(tagged):
+        at = max(at, span.start)
+        while first < len(base) and base[first].end <= at:
+            first += 1
+        for match in takewhile(lambda b: b.start < span.end, islice(base, first, None)):
+            if match.end > at:
+                # The start of a longer key name, as in db_password, is no secret.
+                if match.start > at and not (match.kind == "assign" and KEY_START.fullmatch(text, at, match.start)):
+                    yield Span(at, match.start, TAGGED)
+                at = match.end
+        if at < span.end:
+            yield Span(at, span.end, TAGGED)
+            at = span.end
+
+
 def find_spans(text: str, model: ChainModel) -> tuple[list[Span], list[Span]]:
-    """The pattern spans, and those together with tagged ones that touch none of them."""
+    """The pattern spans, and those together with the parts of tagged ones that they leave open."""
     base = pattern_spans(text)
-    added = []
+    added = list(value_rests(text, base))
     for run in secret_runs(text):
         tags = model.viterbi(run) if model.weights else []
         for i, tag in enumerate(tags):
@@ -244,7 +276,7 @@ def find_spans(text: str, model: ChainModel) -> tuple[list[Span], list[Span]]:
                 added.append(Span(run[i].start, run[i].end, TAGGED))
             elif tag == INSIDE:
                 added[-1] = Span(added[-1].start, run[i].end, TAGGED)
-    added = [a for a in added if not any(b.start < a.end and a.start < b.end for b in base)]
+    added = uncovered(text, added, base)
     return base, sorted([*base, *added], key=lambda s: (s.start, s.kind == TAGGED, s.kind not in ("assign",), s.kind))
 
 
