@@ -7,18 +7,22 @@ trained on words of a bounded sample of the corpus, labelled by the patterns; th
 pattern's own key words are only one neighbour feature among others, so the model
 also finds values that no pattern covers.
 
-A word can be tagged as secret only if it has eight or more characters and a digit.
-Other words are outside by definition, which splits the chain into short runs; each
-run is decoded by Viterbi on its own, with the same result as decoding the whole text.
+Invented assignments add kinds of values that the patterns miss, such as letters only.
+
+Every word is judged, and each line is a chain of its own. Lines in which no word comes
+near a secret's score are outside as a whole; the others are decoded by Viterbi.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import islice, takewhile
+from collections.abc import Callable, Iterator
+from itertools import accumulate, count, takewhile
+from operator import add
+from string import ascii_letters, digits
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -39,9 +43,23 @@ TAGS = (OUTSIDE, BEGIN, INSIDE)
 WORD = re.compile(r"""[^\s"'`,;()<>\[\]{}]+""")
 QUOTED_REST = {quote: re.compile(f"[^{quote}\\n]*(?={quote})") for quote in "\"'"}
 KEY_START = re.compile("[A-Za-z_.-]+")
-DIGIT = re.compile("[0-9]")
+JOINED = re.compile("([^=:]+)[=:]+(?=[^=:])")
+NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+HEX_VALUE = re.compile("[0-9a-f]+")
+PLAIN_WORD = re.compile(r"[^\W\d_]?[^\W\d_A-Z]+[.!?:]?")
+KNOWN_WORDS = 100_000
 TRAINING_TEXTS = 2_000
 
+SECRET_KEYS = (
+    "password passwd pass pwd passphrase secret token apikey key auth credential credentials access private signing login pin"
+).split()
+HARMLESS_KEYS = (
+    "title name class path file user host url type color city note version id model author subject label mode format"
+    " language source target http https mailto from to date time"
+).split()
+LEADING_WORDS = {"bearer", "basic", *SECRET_KEYS}
+SYLLABLES = "an ber cor dal en fer gor hin il jor kel lan mer nor ol per qui ras sta ter un ver wil hor se bat ple the ing tion".split()
+
 
 class Span(NamedTuple):
     start: int
@@ -63,66 +81,59 @@ class Word(NamedTuple):
     features: tuple[str, ...]
 
 
-def can_be_secret(word: str) -> bool:
-    return len(word) >= 8 and any("0" <= c <= "9" for c in word)
+def key_features(name: str) -> tuple[str, ...]:
+    """The parts of a key's name, so that db_pass and userPass have one in common."""
+    return tuple(f"key:{part.lower()}" for part in NAME_PART.findall(name[-40:])) or ("key:",)
 
 
-def word_features(word: str, before: str, after: str, file_features: tuple[str, ...]) -> tuple[str, ...]:
-    digits, letters = sum(c.isdigit() for c in word), sum(c.isalpha() for c in word)
-    value = re.split(r"[=:]", word)[-1]
-    classes = "".join(
-        "A" if c.isupper() else "a" if c.islower() else "0" if c.isdigit() else c for c in word[:40]
-    )
+def own_features(word: str) -> tuple[str, ...]:
+    """What a word says by itself: its shape, and the key it is assigned to if it holds one."""
+    joined = JOINED.match(word)
+    value = word[joined.end() :] if joined else word
+    n = len(value)
+    classes = "".join("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in value[:40])
+    digits, letters = classes.count("0"), classes.count("a") + classes.count("A")
     turns = sum(a != b for a, b in zip(classes, classes[1:]))
     return (
         "always",
-        f"length:{min(6, int(math.log2(len(word))))}",
-        f"digits:{5 * digits // len(word)}",
-        f"letters:{5 * letters // len(word)}",
-        f"turns:{5 * turns // len(word)}",
-        f"case:{word.upper() == word}{word.lower() == word}",
-        f"hex:{all(c in '0123456789abcdef' for c in value)}",
-        f"marks:{''.join(sorted(set(re.sub(r'[A-Za-z0-9]', '', classes))))[:4]}",
-        f"joined:{'=' in word[:-1] or ':' in word[:-1]}",
-        f"before:{re.sub(r'[^a-z]', '', before.lower())[:12] if before[-1:] in '=:' or before == '' else 'word'}",
-        f"after:{after[:1] in '=:' and after != ''}",
-        *file_features,
+        f"length:{min(12, n // 2)}",
+        f"digits:{5 * digits // len(classes)}",
+        f"letters:{5 * letters // len(classes)}",
+        f"turns:{5 * turns // len(classes)}",
+        f"case:{value.upper() == value}{value.lower() == value}{'aA' in classes}",
+        f"hex:{HEX_VALUE.fullmatch(value) is not None}",
+        f"marks:{''.join(sorted(set(classes) - set('Aa0')))[:4]}",
+        *(key_features(joined[1]) if joined else ()),
+    )
+
+
+def before_features(before: str, earlier: str) -> tuple[str, ...]:
+    """What the word before says: a key with its mark, a mark after a key, or a plain word."""
+    if before[-1:] in ("=", ":"):
+        return key_features(before if before.strip(":=") else earlier)
+    return (f"before:{before.lower()}" if before.lower() in LEADING_WORDS else "loose",)
+
+
+def file_features(text: str) -> tuple[str, ...]:
+    return (
+        f"assignments:{min(3, text.count('=') * 500 // (len(text) + 1))}",
+        f"code:{any(x in text for x in ('import ', 'def ', '#!/', '();', 'export '))}",
     )
 
 
-def lines_with_digits(text: str) -> Iterator[tuple[int, str]]:
-    """Start and text of each line that holds a digit."""
-    digit = DIGIT.search(text)
-    while digit:
-        start = text.rfind("\n", 0, digit.start()) + 1
-        end = text.find("\n", digit.end())
-        end = len(text) if end < 0 else end
-        yield start, text[start:end]
-        digit = DIGIT.search(text, end)
-
-
-def secret_runs(text: str) -> Iterator[list[Word]]:
-    """Runs of neighbouring words that can be secrets, with their features."""
-    file_features: tuple[str, ...] | None = None
-    for at, line in lines_with_digits(text):
-        words = list(WORD.finditer(line))
-        run: list[Word] = []
-        for i, m in enumerate(words):
-            if not can_be_secret(m[0]):
-                if run:
-                    yield run
-                run = []
-                continue
-            if file_features is None:
-                file_features = (
-                    f"assignments:{min(3, text.count('=') * 500 // (len(text) + 1))}",
-                    f"code:{any(x in text for x in ('import ', 'def ', '#!/', '();', 'export '))}",
-                )
-            before = words[i - 1][0] if i else ""
-            after = words[i + 1][0] if i + 1 < len(words) else ""
-            run.append(Word(at + m.start(), at + m.end(), word_features(m[0], before, after, file_features)))
-        if run:
-            yield run
+def word_runs(text: str, wanted: Callable[[int, int], bool] = lambda start, end: True) -> Iterator[list[Word]]:
+    """The words of each wanted line with all their features."""
+    whole = file_features(text)
+    at = 0
+    for line in text.split("\n"):
+        words = list(WORD.finditer(line)) if wanted(at, at + len(line)) else []
+        names = ["", "", *(m[0] for m in words)]
+        if words:
+            yield [
+                Word(at + m.start(), at + m.end(), (*own_features(m[0]), *before_features(names[i + 1], names[i]), *whole))
+                for i, m in enumerate(words)
+            ]
+        at += len(line) + 1
 
 
 class ChainModel:
@@ -132,16 +143,19 @@ class ChainModel:
         self.weights: dict[str, list[float]] = {}
         self.moves = [[0.0, 0.0, -9.0], [0.0, 0.0, 0.0], [0.0, 0.0, 0.0]]  # an inside never follows an outside
 
+    def score(self, features: tuple[str, ...]) -> list[float]:
+        known = [w for w in map(self.weights.get, features) if w]
+        return [sum(w[t] for w in known) for t in TAGS]
+
     def scores(self, run: list[Word]) -> list[list[float]]:
-        rows = []
-        for word in run:
-            known = [w for w in map(self.weights.get, word.features) if w]
-            rows.append([sum(w[t] for w in known) for t in TAGS])
-        return rows
+        return [self.score(word.features) for word in run]
 
     def viterbi(self, run: list[Word]) -> list[int]:
+        return self.best_tags(self.scores(run))
+
+    def best_tags(self, rows: list[list[float]]) -> list[int]:
         best, back = self.moves[OUTSIDE], []
-        for i, row in enumerate(self.scores(run)):
+        for i, row in enumerate(rows):
             if i:
                 steps = [max((best[a] + self.moves[a][b], -a) for a in TAGS) for b in TAGS]
                 back.append([-a for _, a in steps])
@@ -152,6 +166,12 @@ class ChainModel:
             tags.append(came_from[tags[-1]])
         return tags[::-1]
 
+    def move_gains(self) -> tuple[float, float]:
+        """The most that a move to a secret's tag, and one back from it, can add over staying outside."""
+        to_secret = max(max(row[BEGIN], row[INSIDE]) for row in self.moves)
+        from_secret = max(self.moves[BEGIN][OUTSIDE], self.moves[INSIDE][OUTSIDE])
+        return to_secret - self.moves[OUTSIDE][OUTSIDE], from_secret - self.moves[OUTSIDE][OUTSIDE]
+
     def marginals(self, run: list[Word]) -> tuple[list[list[float]], list[list[list[float]]]]:
         """Tag and move probabilities by the forward-backward algorithm."""
         rows = self.scores(run)
@@ -187,6 +207,8 @@ class ChainModel:
             for run, tags in examples:
                 expected, pairs = self.marginals(run)
                 for word, tag, shares in zip(run, tags, expected):
+                    if shares[tag] > 0.995:
+                        continue
                     steps = [(tag == t) - shares[t] for t in TAGS]
                     for feature in word.features:
                         w, q = self.weights.setdefault(feature, [0.0] * 3), squares[feature]
@@ -202,26 +224,152 @@ class ChainModel:
         return self
 
 
-def labelled_runs(text: str) -> Iterator[tuple[list[Word], list[int]]]:
-    """Runs with tags from the fixed patterns: words that a match touches are secret."""
+class Leanings(dict):
+    """By how much a word's score, or its effect on the next word's, favours a secret; kept for words that come again."""
+
+    def __init__(self, score: Callable[[str], list[float]]) -> None:
+        self.score = score
+
+    def __missing__(self, word: str) -> float:
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        row = self.score(word)
+        self[word] = found = max(row[BEGIN], row[INSIDE]) - row[OUTSIDE]
+        return found
+
+
+class Tagger:
+    """Tags the secrets of texts with a model."""
+
+    def __init__(self, model: ChainModel) -> None:
+        self.model = model
+        self.shapes: dict[tuple, list[float]] = {}
+        self.own = Leanings(self.score_word)
+        self.near = Leanings(self.score_neighbour)
+
+    def score_word(self, word: str) -> list[float]:
+        if not PLAIN_WORD.fullmatch(word) or HEX_VALUE.fullmatch(word):
+            return self.model.score(own_features(word))
+        # Plain words of one shape have the same features.
+        shape = (len(word), word[0].isupper(), word[1:].islower(), word[-1].isalpha() or word[-1])
+        if shape not in self.shapes:
+            self.shapes[shape] = self.model.score(own_features(word))
+        return self.shapes[shape]
+
+    def score_neighbour(self, word: str) -> list[float]:
+        # What follows a mark depends on the key before it, so it is always looked at.
+        return [0.0, math.inf, 0.0] if word[-1:] in ("=", ":") else self.model.score(before_features(word, ""))
+
+    def spans(self, text: str) -> Iterator[Span]:
+        """The tagged spans; every word of every line is judged."""
+        if not self.model.weights:
+            return
+        whole = self.model.score(file_features(text))
+        to_secret, from_secret = self.model.move_gains()
+        each = max(whole[BEGIN], whole[INSIDE]) - whole[OUTSIDE] + to_secret
+        at = 0
+        for line in text.split("\n"):
+            words = WORD.findall(line)
+            leanings = list(map(add, map(self.own.__getitem__, words), map(self.near.__getitem__, ["", *words])))
+            # A line is outside as a whole if no stretch of words can make up for the moves to and from a secret's tags.
+            if words and max(leanings) + each + max(0.0, from_secret) >= 0:
+                stretches = accumulate(leanings, lambda total, x: (total if total > 0 else 0.0) + x + each, initial=0.0)
+                if max(stretches) + from_secret >= 0:
+                    yield from self.line_spans(line, at, words, whole)
+            at += len(line) + 1
+
+    def line_spans(self, line: str, at: int, words: list[str], whole: list[float]) -> Iterator[Span]:
+        near = map(self.model.score, map(before_features, ["", *words], ["", "", *words]))
+        rows = [[a + b + c for a, b, c in zip(*x, whole)] for x in zip(map(self.score_word, words), near)]
+        start = end = -1
+        for m, tag in zip(WORD.finditer(line), self.model.best_tags(rows)):
+            if start >= 0 and tag != INSIDE:
+                yield Span(at + start, at + end, TAGGED)
+                start = -1
+            if tag != OUTSIDE:
+                start, end = (m.start() if start < 0 else start), m.end()
+        if start >= 0:
+            yield Span(at + start, at + end, TAGGED)
+
+
+def labelled_runs(text: str, plain_lines: int | None = None) -> Iterator[tuple[list[Word], list[int]]]:
+    """Runs with tags from the fixed patterns: words that a matched value touches are secret.
+
+    Of the lines without a match, only the first ``plain_lines`` are taken.
+    """
     spans = pattern_spans(text)
-    for run in secret_runs(text):
+    values = [(ASSIGNMENT.match(text, s.start).start(2) if s.kind == "assign" else s.start, s.end) for s in spans]
+    plain = count()
+
+    def wanted(start: int, end: int) -> bool:
+        return any(a < end and start < b for a, b in values) or plain_lines is None or next(plain) < plain_lines
+
+    for run in word_runs(text, wanted):
         tags, open_until = [], -1
         for word in run:
-            hit = next((s for s in spans if s.start < word.end and word.start < s.end), None)
+            hit = next((end for start, end in values if start < word.end and word.start < end), None)
             tags.append(OUTSIDE if hit is None else INSIDE if open_until > word.start else BEGIN)
-            open_until = hit.end if hit else -1
+            open_until = hit or -1
         yield run, tags
 
 
+def lessons(text: str) -> Iterator[tuple[list[Word], list[int]]]:
+    """The neighbourhoods of a text's first secrets, and a few stretches without any."""
+    left = {True: 4, False: 3}
+    for run, tags in labelled_runs(text, plain_lines=3):
+        for at in range(0, len(run), 8):
+            part = run[at : at + 8], tags[at : at + 8]
+            left[any(part[1])] -= 1
+            if left[any(part[1])] >= 0:
+                yield part
+
+
+def taught_lines(n: int = 1200) -> Iterator[tuple[list[Word], list[int]]]:
+    """Invented assignments whose values no pattern covers, and values of the same kinds under harmless keys."""
+    chance = random.Random(11)
+    name = lambda: "".join(chance.choice(SYLLABLES) for _ in range(chance.randrange(2, 4)))
+    kinds = [
+        lambda: "".join(name().capitalize() for _ in range(chance.randrange(2, 5))),
+        lambda: "".join(chance.choices(ascii_letters, k=chance.randrange(10, 40))),
+        lambda: "".join(chance.choices(ascii_letters + digits, k=chance.randrange(10, 40))),
+        lambda: "".join(chance.choices(ascii_letters + digits + "!$%&*+-_.~^#@", k=chance.randrange(8, 24))),
+        lambda: name() + name() + name(),
+    ]
+    harmless = [*kinds[:1], kinds[4], name, lambda: f"{name()}.{name()}", lambda: f"/{name()}/{name()}", lambda: str(chance.randrange(10**6))]
+    loose = [
+        name,
+        kinds[0],
+        kinds[4],
+        lambda: kinds[4]().capitalize(),
+        lambda: chance.choice(SECRET_KEYS),
+        lambda: f"https://{name()}.com/{name()}/{name()}?{name()}={name()}",
+        lambda: f"{name()}{chance.randrange(100)}@{name()}.org",
+        lambda: f"20{chance.randrange(10, 40)}-{chance.randrange(10, 13)}-{chance.randrange(10, 29)}",
+    ]
+    forms = ['{0} = "{1}"', "{0}: {1}", "{0}={1}", '"{0}": "{1}",', "{2} {0}={1} {2}", "{2} {2} {0}: {1} {2}"]
+    for i in range(n):
+        secret = i % 2
+        key = chance.choice(SECRET_KEYS if secret else HARMLESS_KEYS)
+        key = chance.choice([key, key.upper(), key.capitalize(), f"{name()}_{key}", f"{name()}{key.capitalize()}"])
+        value = chance.choice(kinds if secret else harmless)()
+        text = chance.choice(forms).format(key, value, name())
+        if i % 8 == 1:
+            text = f"{chance.choice(['', 'Authorization: ', name() + ' '])}{chance.choice(['Bearer', 'bearer', 'Basic'])} {value}"
+        if i % 8 == 2:
+            text = " ".join(chance.choice(loose)() for _ in range(8)) + "."
+        at = text.rindex(value) if secret else len(text)
+        for run in word_runs(text):
+            yield run, [BEGIN if w.start <= at < w.end else OUTSIDE for w in run]
+
+
 def train_tagger(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", training_texts: int = TRAINING_TEXTS
 ) -> ChainModel:
-    """Fits the model on at most ``training_texts`` texts that hold a digit, half of them with a secret's key word.
+    """Fits the model on invented assignments and at most ``training_texts`` texts, half of them with a secret's key word.
 
-    Texts are chosen by a hash of their id, at most 20,000 characters each. Without such texts the model has no weights and tags nothing.
+    Texts are chosen by a hash of their id, at most 20,000 characters each.
     """
-    texts = text_rows(docs, id_col, text_col).where((F.length("text") <= 20_000) & F.col("text").rlike("[0-9]"))
+    texts = text_rows(docs, id_col, text_col).where(F.length("text").between(1, 20_000))
     keyed = F.greatest(*[F.contains("text", F.lit(x)) for x in ("password", "token", "secret", "AKIA", "key=")])
     drawn = F.xxhash64("doc_id")
     # One id from each of a fixed number of hash classes, so no task ever holds more than the sample.
@@ -232,7 +380,8 @@ def train_tagger(
     )
     ids = sorted({row.doc_id for row in chosen})
     sample = texts.where(F.col("doc_id").isin(ids)).dropDuplicates(["doc_id"]).orderBy("doc_id").collect() if ids else []
-    examples = [example for row in sample for example in labelled_runs(row.text)]
+    examples = [*taught_lines(), *(lesson for row in sample for lesson in lessons(row.text))]
+    random.Random(12).shuffle(examples)
     return ChainModel().fit(examples)
 
 
@@ -254,7 +403,7 @@ def uncovered(text: str, tagged: list[Span], base: list[Span]) -> Iterator[Span]
         at = max(at, span.start)
         while first < len(base) and base[first].end <= at:
             first += 1
-        for match in takewhile(lambda b: b.start < span.end, islice(base, first, None)):
+        for match in takewhile(lambda b: b.start < span.end, map(base.__getitem__, range(first, len(base)))):
             if match.end > at:
                 # The start of a longer key name, as in db_password, is no secret.
                 if match.start > at and not (match.kind == "assign" and KEY_START.fullmatch(text, at, match.start)):
@@ -265,17 +414,10 @@ def uncovered(text: str, tagged: list[Span], base: list[Span]) -> Iterator[Span]
             at = span.end
 
 
-def find_spans(text: str, model: ChainModel) -> tuple[list[Span], list[Span]]:
+def find_spans(text: str, model: ChainModel, tagger: Tagger | None = None) -> tuple[list[Span], list[Span]]:
     """The pattern spans, and those together with the parts of tagged ones that they leave open."""
     base = pattern_spans(text)
-    added = list(value_rests(text, base))
-    for run in secret_runs(text):
-        tags = model.viterbi(run) if model.weights else []
-        for i, tag in enumerate(tags):
-            if tag == BEGIN or tag == INSIDE and (i == 0 or tags[i - 1] == OUTSIDE):
-                added.append(Span(run[i].start, run[i].end, TAGGED))
-            elif tag == INSIDE:
-                added[-1] = Span(added[-1].start, run[i].end, TAGGED)
+    added = [*value_rests(text, base), *(tagger or Tagger(model)).spans(text)]
     added = uncovered(text, added, base)
     return base, sorted([*base, *added], key=lambda s: (s.start, s.kind == TAGGED, s.kind not in ("assign",), s.kind))
 
@@ -304,9 +446,10 @@ def scan_secrets(
     columns as the struct ``carried``.
     """
     model = model or train_tagger(docs, id_col, text_col)
+    tagger = Tagger(model)
 
     def scan(text: str) -> tuple[list[str], list[str], str]:
-        base, spans = find_spans(text, model)
+        base, spans = find_spans(text, model, tagger)
         written_as = lambda found: [f"{s.kind}:{s.start}:{s.end}" for s in found]
         return written_as(base), written_as(spans), mask(text, spans, placeholder)
 
