@@ -27,20 +27,24 @@ NOTICES: dict[str, list[str]] = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.",
         "Released under the GPL version 2 or later.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
+        "Distributed under GPLv3.",
     ],
     "lgpl": [
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
         "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
         "SPDX-License-Identifier: LGPL-2.1-only",
+        "Distributed under LGPL v2.1 or later.",
     ],
     "agpl": [
         "Licensed under the GNU Affero General Public License, version 3.",
         "SPDX-License-Identifier: AGPL-3.0-only",
+        "Distributed under AGPLv3.",
     ],
     "mpl": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
+        "Distributed under MPL 2.0.",
     ],
     "cc-by": [
         "Licensed under CC BY 4.0.",

@@ -1,5 +1,6 @@
 """Which licences documents declare, by a trained paragraph classifier.
 
+A paragraph is a line, or a sentence that is wrapped over several lines.
 A sparse logistic regression over word n-grams gives every paragraph with licensing words
 a probability per licence family, with one more class for paragraphs that license
 nothing or name no known family. Its temperature is fitted on held-out notices. A
@@ -28,9 +29,13 @@ from fareline.llm.license_notices import LOOK_ALIKES, NOTICES
 UNKNOWN = "unknown"
 # Every notice has one of these; paragraphs without them are not judged.
 CUES = (
-    r"(?i)licen[cs]e|copyright|\brights reserved|public domain|redistribut|\bSPDX\b|permission is hereby"
-    r"|proprietary|creative commons|free software|\bGPL\b"
+    r"(?i)licen[cs]e|copyright|\brights\s+reserved|public\s+domain|redistribut|\bSPDX\b|permission\s+is\s+hereby"
+    r"|proprietary|creative\s+commons|free\s+software|\b[AL]?GPL|\bMPL|Mozilla\s+Public|\bCC[ -]?(?:BY|0)|\bApache[ -]2|\bBSD[ -][0-9]"
 )
+# Line ends after which no sentence goes on: those after a closing mark, though not after "v.", and empty lines.
+SENTENCE_END = r"""(?<=(?<!\bv)[.!?]["')]?)[ \t\r]*\n|\n[^\p{L}\p{N}\n]*\n"""
+# A version written right after a licence's short name, as in GPLv3, is a word of its own.
+JOINED_VERSION = r"(gpl|mpl|cc)(v?[0-9])"
 NOT_WORD = r"[^\p{L}\p{N}]+"
 MIN_WEIGHT = 0.02
 MIN_PROBABILITY = 0.5
@@ -40,7 +45,7 @@ MAX_TEMPERATURE = 4.0
 
 def word_ngrams(text: str) -> set[str]:
     """Lower-case words and word pairs of a paragraph."""
-    words = [w for w in re.split(r"[\W_]+", text.lower()) if w]
+    words = [w for w in re.split(r"[\W_]+", re.sub(JOINED_VERSION, r"\1 \2", text.lower())) if w]
     return {*words, *(f"{a} {b}" for a, b in zip(words, words[1:]))}
 
 
@@ -115,7 +120,7 @@ def classify(text: str, model: LicenseModel) -> tuple[str, float]:
 
 
 def ngrams_of(paragraph: Column) -> Column:
-    words = F.filter(F.split(F.lower(paragraph), NOT_WORD), lambda w: w != "")
+    words = F.filter(F.split(F.regexp_replace(F.lower(paragraph), JOINED_VERSION, "$1 $2"), NOT_WORD), lambda w: w != "")
     pairs = F.transform(
         F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda w, i: F.concat(F.get(words, i), F.lit(" "), w)
     )
@@ -173,14 +178,15 @@ def scan_licenses(
 ) -> DataFrame:
     """``doc_id, licenses, notices`` for every row.
 
-    ``notices`` lists each paragraph (line) with licensing words: its family, the family's
-    probability and the similarity to the family's closest notice. ``licenses`` holds the
+    ``notices`` lists each line with licensing words, and each sentence with such words that is
+    wrapped over several lines: its family, the family's probability and the similarity to the family's closest notice. ``licenses`` holds the
     confirmed families, sorted; it is empty for NULL and empty texts and where nothing is
     declared.
     """
     model = model or train_license_model()
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(CUES))
-    found = F.when(F.col("text").rlike(CUES), F.transform(lines, lambda line: judge_paragraph(line, model)))
+    wrapped = F.filter(F.split("text", SENTENCE_END), lambda part: part.contains("\n"))
+    paragraphs = F.filter(F.concat(F.split("text", "\n"), wrapped), lambda part: part.rlike(CUES))
+    found = F.when(F.col("text").rlike(CUES), F.transform(paragraphs, lambda part: judge_paragraph(part, model)))
     confirmed = F.filter(
         "notices",
         lambda n: (n["family"] != UNKNOWN)
