@@ -2,7 +2,7 @@
 
 Every line is judged on its own: a line without closing punctuation, a navigation
 or separator line, a line of symbols, a shouted line, one word over and over, a
-boilerplate phrase or a line seen before is removed. A document is then rejected
+boilerplate phrase in a short line or a line seen before is removed. A document is then rejected
 when the lines it has left hold too little of its text.
 
 Words are runs of characters other than space, tab and the line-break controls
@@ -40,6 +40,8 @@ class LineRules:
     max_shouted_share: float = 0.3
     min_distinct_share: float = 0.2
     distinct_from_words: int = 10
+    distinct_window: int = 200  # distinct words are counted in stretches of so many, as their share falls with length
+    words_per_phrase: int = 20  # a boilerplate phrase condemns a line of up to so many words, two phrases twice as many
     min_kept_text_pct: int = 50
 
 
@@ -61,6 +63,11 @@ def repeated_word_count(words: list[bytes]) -> int:
     return covered.count(1)
 
 
+def distinct_words(words: list[bytes], window: int) -> int:
+    """The distinct words of each stretch of ``window`` words, added up."""
+    return sum(len(set(words[i : i + window])) for i in range(0, len(words), window))
+
+
 def failed_rule(line: str, rules: LineRules) -> str | None:
     """The first rule that a line with words breaks, or None."""
     words = line.encode().split()
@@ -73,9 +80,9 @@ def failed_rule(line: str, rules: LineRules) -> str | None:
         return "symbols"
     if line.count("!!") > rules.max_shouted_share * n:
         return "shouting"
-    if n >= rules.distinct_from_words and len(set(words)) < rules.min_distinct_share * n:
+    if n >= rules.distinct_from_words and distinct_words(words, rules.distinct_window) < rules.min_distinct_share * n:
         return "repetition"
-    if BOILERPLATE.search(line):
+    if n <= rules.words_per_phrase * len(BOILERPLATE.findall(line)):
         return "boilerplate"
     return None
 
