@@ -6,8 +6,8 @@ masked, and what is left is tokenised and packed into sequences. Every stage is
 as Parquet and read again before the next one starts, so a failure costs one stage.
 
 Each stage takes ``(spark, docs, tables_dir)``. All but the last return the columns of
-``docs``, with ``n_chars`` counting the characters of the new text. Rows that repeat a
-document's id are reduced to one by the second stage; NULL texts are empty ones, which the
+``docs``, with ``n_chars`` counting the characters of the new text. Rows are
+told apart by id and text, so documents with a missing or shared id stay; NULL texts are empty ones, which the
 first stage rejects.
 """
 
@@ -34,10 +34,16 @@ def keep_good_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    first = set_join.linked_documents(docs).where("doc_id = component_id").select("component_id").distinct()
-    key = F.coalesce(docs["doc_id"], F.lit(-1))
-    return docs.join(first, key == first["component_id"], "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest id of each group of near-duplicates.
+
+    Different texts under one id, or without one, are different documents.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+    groups = set_join.linked_documents(keyed, id_col="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    ids = keyed.select("row_key", "doc_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = groups.join(ids, "row_key").groupBy("component_id").agg(F.min(order)["row_key"].alias("row_key"))
+    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
