@@ -8,13 +8,17 @@ from __future__ import annotations
 
 import os
 import posixpath
+import zlib
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareline.llm import (
     balanced_shards,
     byte_bpe,
+    centroid_clusters,
     license_scan,
     line_rules,
     packing,
@@ -22,8 +26,11 @@ from fareline.llm import (
     set_join,
     suffix_dedup,
     syncmer_prints,
+    token_files,
     warc_archives,
+    word_runs,
 )
+from fareline.llm.common import batch_of
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -133,3 +140,56 @@ def declared_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_max(F.transform("notices", lambda n: n["probability"])).alias("probability"),
         F.array_max(F.transform("notices", lambda n: n["similarity"])).alias("similarity"),
     )
+
+
+def repeated_word_runs(docs: DataFrame) -> DataFrame:
+    """The runs of repeated words in every document, its most repetitive one, and a digest of the text without them."""
+    found = word_runs.collapse_runs(docs)
+    ahead = "WHEN a.length * b.period > b.length * a.period THEN -1 WHEN a.length * b.period < b.length * a.period THEN 1"
+    # Runs come sorted by start, then period, so the first one wins among equally repetitive ones.
+    best = F.expr(
+        f"array_sort(runs, (a, b) -> CASE {ahead} WHEN (a.start, a.period) < (b.start, b.period) THEN -1"
+        " WHEN (a.start, a.period) > (b.start, b.period) THEN 1 ELSE 0 END)"
+    )
+    listed = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    return found.withColumn("best", F.get(best, F.lit(0))).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document's token ids begin in the written token files, with a checksum of the ids read back."""
+    path = token_files.write_tokens(
+        read_table(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json", tokenizer_dir)
+    )
+    names = ["doc_id", "start", "n_tokens", "ids_crc32"]
+    fields = pa.schema([(name, pa.int64()) for name in names])
+
+    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = memoryview(batch.column(2).flatten().to_numpy().astype("<u4")).cast("B")
+            ends = batch.column(2).value_lengths().to_numpy().cumsum().tolist()
+            sums = [zlib.crc32(ids[4 * a : 4 * b]) for a, b in zip([0, *ends], ends)]
+            yield batch_of(fields, [batch.column(0), batch.column(1), batch.column(2).value_lengths(), sums])
+
+    return token_files.read_tokens(spark, path).mapInArrow(checksums, ", ".join(f"{name} long" for name in names))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding of 64 numbers, its squared distance, and how tight the clusters are."""
+    order = F.sha2(F.concat(F.lit("1:"), F.coalesce(F.col("vec_id").cast("string"), F.lit(""))).cast("binary"), 256)
+    vectors, centroids = centroid_clusters.cluster_vectors(read_table(spark, tables_dir, "embeddings"), order)
+    inertia = vectors.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    digests = centroids.select("cluster", F.sha2(F.array_join("centroid", ",").cast("binary"), 256).alias("centroid_sha256"))
+    # One row per centroid.
+    clusters = inertia.join(digests, "cluster").withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+    return vectors.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
