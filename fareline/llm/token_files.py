@@ -17,15 +17,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareline import storage
-from fareline.llm.common import batch_of, kept_in_worker, slices, text_rows
+from fareline.llm.common import batch_of, kept_in_worker, slices, text_rows, written
 from fareline.llm.packing import END_OF_DOCUMENT, WordEncoder
 
-FILE_BYTES = 64 << 20
+FILE_BYTES = 32 << 20
+STORED = "doc_id long, start_in_file long, n_tokens long, ids array<int>"
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.create.index": "true",
     "orc.row.index.stride": "1000",
-    "orc.stripe.size": str(16 << 20),
+    "orc.stripe.size": str(8 << 20),
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
 }
@@ -39,7 +40,7 @@ def write_tokens(
     text_col: str = "text",
     file_bytes: int = FILE_BYTES,
 ) -> str:
-    """Writes ``doc_id, start_in_file, ids`` of every document to ORC files and returns their folder.
+    """Writes ``doc_id, start_in_file, n_tokens, ids`` of every document to ORC files and returns their folder.
 
     Each document's ids end with the end-of-document id, so NULL and empty texts have that one
     alone. Rows that share an id, or have none, stay in the order of the input. A file
@@ -52,22 +53,23 @@ def write_tokens(
     # The place in the input parts rows that share an id, so no file takes them all.
     placed = rows.withColumn("place", F.monotonically_increasing_id())
     ordered = placed.repartitionByRange(1 + size // file_bytes, "doc_id", "place").sortWithinPartitions("doc_id", "place")
-    fields = pa.schema([("doc_id", pa.int64()), ("start_in_file", pa.int64()), ("ids", pa.list_(pa.int32()))])
+    numbers = ("doc_id", "start_in_file", "n_tokens")
+    fields = pa.schema([(name, pa.int64()) for name in numbers] + [("ids", pa.list_(pa.int32()))])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = kept_in_worker(f"words {tokenizer_file}", lambda: WordEncoder(tokenizer_file))
         end = END_OF_DOCUMENT.to_bytes(4, "little")
-        written = 0
+        before = 0
         for batch in batches:
             for part in slices(batch):
                 encoded = [encoder.encode(text) + end for text in part.column(1).to_pylist()]
                 offsets = np.cumsum([0, *(len(ids) // 4 for ids in encoded)])
                 ids = pa.array(np.frombuffer(b"".join(encoded), "<i4"), pa.int32())
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
-                yield batch_of(fields, [part.column(0), written + offsets[:-1], lists])
-                written += int(offsets[-1])
+                yield batch_of(fields, [part.column(0), before + offsets[:-1], np.diff(offsets), lists])
+                before += int(offsets[-1])
 
-    tokens = ordered.select("doc_id", "text").mapInArrow(encode, "doc_id long, start_in_file long, ids array<int>")
+    tokens = ordered.select("doc_id", "text").mapInArrow(encode, STORED)
     tokens.write.options(**ORC_OPTIONS).orc(path)
     return path
 
@@ -77,10 +79,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     A filter on ``doc_id`` reaches the files' indexes.
     """
-    schema = "doc_id long, start_in_file long, ids array<int>"
-    rows = spark.read.schema(schema).orc(path).withColumn("file", F.col("_metadata.file_name"))
-    totals = rows.groupBy("file").agg(F.max(F.col("start_in_file") + F.size("ids")).alias("total"))
+    rows = spark.read.schema(STORED).orc(path).withColumn("file", F.col("_metadata.file_name"))
+    totals = rows.groupBy("file").agg(F.max(F.col("start_in_file") + F.col("n_tokens")).alias("total"))
     # One row per file; their names are in the order of the ids.
     before = F.sum("total").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
-    starts = totals.select("file", F.coalesce(before, F.lit(0)).alias("before"))
+    starts = written(totals.select("file", F.coalesce(before, F.lit(0)).alias("before")), "token-file-starts")
     return rows.join(starts, "file").select("doc_id", (F.col("before") + F.col("start_in_file")).alias("start"), "ids")
