@@ -38,6 +38,7 @@ from fareline.llm.shared_keys import Entries, shared_entries, text_groups
 SHINGLE_WORDS = 5
 SIZE_BITS = 31
 BIT_WORDS = 8
+FIRST_LISTS = 8
 
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)]
 # A fixed random value for each byte; capital letters share those of small letters.
@@ -238,9 +239,11 @@ def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     groups = written(connected_components(linked(answers)), "first-components")
 
     known = answers.join(far.select(F.col("set_id").alias("a"), F.col("leader").alias("b")), ["a", "b"])
-    open_pairs = written(unsettled_pairs(lists, groups, known), "open-pairs")
-    tree = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    groups = written(connected_components(tree.unionAll(linked(overlaps(open_pairs, sets)))), "set-components")
+    # Most sets still apart link in their first lists. Only those that do not are looked up in all of them.
+    for first_lists in (True, False):
+        open_pairs = written(unsettled_pairs(lists, groups, known, first_lists), "open-pairs")
+        tree = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = written(connected_components(tree.unionAll(linked(overlaps(open_pairs, sets)))), "set-components")
 
     placed = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id")
@@ -251,15 +254,20 @@ def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
 
 
-def unsettled_pairs(lists: DataFrame, groups: DataFrame, known: DataFrame) -> DataFrame:
+def unsettled_pairs(lists: DataFrame, groups: DataFrame, known: DataFrame, first_lists: bool) -> DataFrame:
     """``a, b``: pairs of different components that share a list and may still link.
 
+    Similar sets share very many lists, but each set names the ``FIRST_LISTS`` smallest keys of
+    its own, and two sets that have one of them in common meet in the smallest such list only.
+    With ``first_lists`` no other lists are read, which finds nearly all links.
+
     ``known`` has each set's overlap with its representative r. For two sets with the same
     r, let s be the differences from r that both have. They link only if 9 s reaches
     5 (missing) + 4 (added) - size of r, summed over both. Bits that one set's differences
     have and the other's lack are differences of its own, which bounds s from above.
     """
-    own = lists.groupBy("set_id").agg(F.max("size").alias("size"))
+    firsts = F.slice(F.array_sort(F.collect_set("key")), 1, FIRST_LISTS).alias("firsts")
+    own = lists.groupBy("set_id").agg(F.max("size").alias("size"), firsts)
     answers = known.select(F.col("a").alias("set_id"), F.col("b").alias("leader"), "n_a", "n_b", "common", "bits")
     missing, added = F.col("n_b") - F.col("common"), F.col("n_a") - F.col("common")
     facts = (
@@ -268,6 +276,7 @@ def unsettled_pairs(lists: DataFrame, groups: DataFrame, known: DataFrame) -> Da
         .select(
             "set_id",
             "size",
+            "firsts",
             F.coalesce("component", "set_id").alias("component"),
             # A set that represents others is its own representative, without differences.
             F.coalesce("leader", "set_id").alias("leader"),
@@ -278,6 +287,8 @@ def unsettled_pairs(lists: DataFrame, groups: DataFrame, known: DataFrame) -> Da
         )
     )
     placed = lists.select("key", "set_id", "place").join(facts, "set_id")
+    if first_lists:
+        placed = placed.where(F.array_contains("firsts", F.col("key")))
     main = placed.groupBy("key").agg(F.mode("component").alias("main"), F.count_distinct("component").alias("n"))
     placed = written(placed.join(main.where("n > 1").select("key", "main"), "key"), "mixed-lists")
 
@@ -288,6 +299,7 @@ def unsettled_pairs(lists: DataFrame, groups: DataFrame, known: DataFrame) -> Da
     )
     shared = F.least(x("differences") - only(x, y), y("differences") - only(y, x))
     total = x("size") + y("size")
+    met_before = F.coalesce(F.array_min(F.array_intersect(x("firsts"), y("firsts"))) < x("key"), F.lit(False))
     # Sets outside the list's main component meet all others, each pair once.
     pairs = placed.where("component != main").alias("x").join(
         placed.alias("y"),
@@ -296,6 +308,7 @@ def unsettled_pairs(lists: DataFrame, groups: DataFrame, known: DataFrame) -> Da
         & ((y("component") == y("main")) | (x("set_id") < y("set_id")))
         & (9 * F.least(x("size"), y("size")) >= 4 * total)
         & (9 * F.abs(x("place") - y("place")) <= total)
-        & ((x("leader") != y("leader")) | (9 * shared >= x("cost") + y("cost") - x("n_leader"))),
+        & ((x("leader") != y("leader")) | (9 * shared >= x("cost") + y("cost") - x("n_leader")))
+        & ~met_before,
     )
     return pairs.select(x("set_id").alias("a"), y("set_id").alias("b")).distinct()
