@@ -3,7 +3,8 @@
 Very long texts are split before they reach the encoder, only where no match of
 the split pattern can cross: a white-space character after a character that is
 not white space always starts a new match. The pieces' ids, joined, are the ids
-of the whole text. Ids are decoded to raw bytes, so that tokens which hold part
+of the whole text. A very long stretch of white space is one match of the pattern, less
+its last character if a word follows, and is encoded as such without the pattern. Ids are decoded to raw bytes, so that tokens which hold part
 of a character need no repair.
 """
 
@@ -21,6 +22,9 @@ from fareline.llm.common import kept_in_worker, map_texts, text_rows
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE_CHARS = 100_000
 SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
+# The characters with the Unicode property White_Space.
+WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_SPACE = re.compile(f"(?<![{WHITE_SPACE}])[{WHITE_SPACE}]{{{PIECE_CHARS},}}")
 
 
 def load_encoding(rank_file: str):
@@ -49,7 +53,14 @@ def text_pieces(text: str, piece_chars: int = PIECE_CHARS) -> Iterator[str]:
 
 def encode_text(encoding, text: str) -> list[int]:
     ids: list[int] = []
-    for piece in text_pieces(text):
+    start = 0
+    for space in LONG_SPACE.finditer(text) if len(text) > PIECE_CHARS else ():
+        end = space.end() if space.end() == len(text) else space.end() - 1
+        for piece in text_pieces(text[start : space.start()]):
+            ids += encoding.encode_ordinary(piece)
+        ids += encoding._encode_single_piece(text[space.start() : end])
+        start = end
+    for piece in text_pieces(text[start:]):
         ids += encoding.encode_ordinary(piece)
     return ids
 
