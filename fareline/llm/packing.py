@@ -63,7 +63,8 @@ class WordEncoder(dict):
         return ids
 
     def encode_word(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[-2:-1].isalpha():
+        # Some letters become a letter and a mark in lower case, which joins what follows.
+        if word[-1:] in (".", ",") and word[-2:-1].lower().isalpha():
             return self[word[:-1]] + self[word[-1]]
         lower = word.lower()
         if lower.isalpha() and max(word) < "\u0250":
