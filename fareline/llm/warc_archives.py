@@ -181,6 +181,7 @@ def read_records(index: DataFrame) -> DataFrame:
 
     chosen = index.select("page_id", "archive", "offset", "length")
     stretch = F.floor(F.col("offset") / TASK_BYTES)
-    return (
-        chosen.repartition("archive", stretch).sortWithinPartitions("archive", "offset").mapInArrow(apply, RECORDS)
-    )
+    # The index is small; tasks are counted by the bytes that they read from the archives.
+    tasks = 1 + (chosen.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    dealt = chosen.repartition(tasks, "archive", stretch).sortWithinPartitions("archive", "offset")
+    return dealt.mapInArrow(apply, RECORDS)
