@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from fareline.llm.common import batch_of, shuffle_width
 
 BATCH_CHARS = 4 << 20
+RANGE_BYTES = 16 << 20
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 KNOWN = np.uint64(1)
 BLOCKS = "key_range long, keys binary, owners binary, infos binary"
 ENTRIES = "key long, owner long, info long"
@@ -50,15 +52,21 @@ def group_starts(sorted_values: np.ndarray) -> np.ndarray:
 
 
 def shared_entries(
-    rows: DataFrame, entries_of: Callable[[np.ndarray, list[bytes]], Entries]
+    rows: DataFrame, entries_of: Callable[[np.ndarray, list[bytes]], Entries], measured: DataFrame | None = None
 ) -> DataFrame:
     """``key, owner, info`` of every entry whose key has two or more owners.
 
     ``rows`` holds ids and texts (or other bytes); ``entries_of`` turns some of them into arrays of keys
     (uint64), owners (int64) and infos (int64, not negative). Repeated entries come once
-    per batch.
+    per batch. Keys are returned under another number each, so that keys which crowd in a few places
+    still fill all ranges evenly.
+
+    A task holds one range at a time, so their number grows with the bytes in the second
+    column of ``measured``, by default ``rows``.
     """
-    ranges = 4 * shuffle_width(rows.sparkSession)
+    measured = rows if measured is None else measured
+    n_bytes = measured.agg(F.sum(F.octet_length(measured.columns[1]).cast("long"))).first()[0] or 0
+    ranges = max(4 * shuffle_width(rows.sparkSession), n_bytes // RANGE_BYTES)
     block_fields = pa.schema([("key_range", pa.int64())] + [(c, pa.binary()) for c in ("keys", "owners", "infos")])
     entry_fields = pa.schema([("key", pa.int64()), ("owner", pa.int64()), ("info", pa.int64())])
 
@@ -76,6 +84,7 @@ def shared_entries(
             keys, owners, infos = entries_of(ids, texts)
             if not len(keys):
                 continue
+            keys = keys * SPREAD
             order = np.argsort(keys)
             keys, owners, infos = keys[order], owners[order], infos[order]
             starts = group_starts(keys)

@@ -270,9 +270,9 @@ def crowded_first_documents(segments: DataFrame) -> DataFrame:
     return windows.drop("doc_id").join(first, "window").groupBy("key", "content").agg(runs.cast(RUNS).alias("runs"))
 
 
-def cut_segments(texts: DataFrame) -> DataFrame:
+def cut_segments(texts: DataFrame, measured: DataFrame) -> DataFrame:
     """``doc_id, start, key, content`` of every run of windows whose anchor another document has too."""
-    entries = written(shared_entries(texts, anchor_entries), "anchors")
+    entries = written(shared_entries(texts, anchor_entries, measured), "anchors")
     by_doc = entries.groupBy(F.col("owner").alias("doc_id")).agg(F.collect_list(F.struct("key", "info")).alias("found"))
     fields = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("key", pa.int64()), ("content", pa.binary())])
 
@@ -316,7 +316,7 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
         "doc_id", F.lit(0).cast("long").alias("start"), F.col("n_bytes").cast("long").alias("end")
     )
     apart = written(copies.select("doc_id").unionAll(clashing), "unsearched-ids")
-    segments = written(cut_segments(texts.join(apart, "doc_id", "left_anti")), "segments")
+    segments = written(cut_segments(texts.join(apart, "doc_id", "left_anti"), texts), "segments")
     mark = F.xxhash64("content").alias("mark")
     distinct = written(segments.groupBy("key", "content").agg(F.min("doc_id").alias("doc_id")), "distinct-segments")
     crowded = written(distinct.groupBy("key").count().where(F.col("count") > CROWDED_ANCHOR).select("key"), "crowded")
@@ -331,7 +331,7 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
     return covered.select("doc_id", (F.col("start") + F.col("run.from")).alias("start"), end.alias("end")).unionAll(whole)
 
 
-def without(text: str, ranges: list[dict] | None) -> tuple[int, int, int, bytes]:
+def without(text: str, ranges: list[dict] | None, whole_characters: bool) -> tuple[int, int, int, bytes]:
     """Bytes, removed bytes, removed runs and what is left of a text, for byte ranges in any order."""
     raw = text.encode()
     spans: list[list[int]] = []
@@ -341,23 +341,28 @@ def without(text: str, ranges: list[dict] | None) -> tuple[int, int, int, bytes]
         else:
             spans.append([start, end])
     edges = [0, *(x for span in spans for x in span), len(raw)]
-    kept = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))
-    return len(raw), len(raw) - len(kept), len(spans), kept
+    parts = [raw[a:b] for a, b in zip(edges[::2], edges[1::2])]
+    n_removed = len(raw) - sum(map(len, parts))
+    if whole_characters:
+        parts = [part.decode(errors="ignore").encode() for part in parts]
+    return len(raw), n_removed, len(spans), b"".join(parts)
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: bool = False) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: bool = False, whole_characters: bool = False
+) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept (binary)`` of every document.
 
     NULL and empty texts have nothing to remove. Repeated rows are one
     document. Rows that have one id but different texts stay whole and cover nothing. ``kept`` may hold part of a character where a
-    passage ended inside it. ``carry`` adds the other columns as the struct ``carried``.
+    passage ended inside it; with ``whole_characters`` such parts go too. ``carry`` adds the other columns as the struct ``carried``.
     """
     covered = written(repeated_passages(text_rows(docs, id_col, text_col)), "repeated-passages")
     by_doc = covered.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     rows = text_rows(docs, id_col, text_col, carry).join(by_doc, "doc_id", "left")
     return map_texts(
         rows.select("doc_id", "text", "ranges", *(["carried"] if carry else [])),
-        lambda texts, ranges: [without(*row) for row in zip(texts, ranges)],
+        lambda texts, ranges: [without(*row, whole_characters) for row in zip(texts, ranges)],
         "n_bytes long, n_removed long, n_spans long, kept binary",
         inputs=2,
     )
