@@ -38,19 +38,21 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
     Different texts under one id, or without one, are different documents.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
-    groups = set_join.linked_documents(keyed, id_col="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
-    ids = keyed.select("row_key", "doc_id").distinct()
+    row_key = F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text").alias("row_key")
+    keyed = docs.select(row_key, F.struct(*docs.columns).alias("row"))
+    groups = set_join.linked_documents(keyed.select("row_key", "row.text"), id_col="row_key")
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id")
+    ids = keyed.select("row_key", "row.doc_id").distinct()
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     first = groups.join(ids, "row_key").groupBy("component_id").agg(F.min(order)["row_key"].alias("row_key"))
-    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
+    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages of 50 bytes and more that an earlier one has; emptied ones go."""
-    left = suffix_dedup.remove_repeats(docs, carry=True).where("n_removed < n_bytes OR n_bytes = 0")
     # Where a passage ended inside a character, its other bytes go too.
-    return _like(docs, left, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
+    left = suffix_dedup.remove_repeats(docs, carry=True, whole_characters=True)
+    return _like(docs, left.where("n_removed < n_bytes OR n_bytes = 0"), F.col("kept").cast("string"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
