@@ -14,7 +14,7 @@ from fareline.functions.trips import (
     iso_week_key,
     merge_exact_sum_partials,
 )
-from fareline.operators import cleaning
+from fareline.operators import cleaning, reports
 from fareline.operators.cleaning import TripWindow
 from fareline.plans.trip_jobs import CURRENT_END, CURRENT_START, FULL_END, FULL_START, load_clean
 from fareline.sources.tables import project_trips, read_table, report_column_exprs
@@ -23,6 +23,66 @@ ARRIVALS_TABLE = "trip_arrivals"
 PUBLICATIONS_TABLE = "week_publications"
 
 
+def arrived_trips(spark: SparkSession, tables_dir: str, window: TripWindow) -> DataFrame:
+    """Clean trips of the feed with ``arrived_at``, the time at which the first of their copies came in."""
+    arrivals = read_table(spark, tables_dir, ARRIVALS_TABLE).select(*report_column_exprs(), "arrived_at")
+    trips = arrivals.groupBy(*TRIP_COLUMNS).agg(F.min("arrived_at").alias("arrived_at"))
+    passing = trips.where(cleaning.all_rules(cleaning.rule_predicates(window)))
+    return cleaning.with_clean_columns(passing, "arrived_at")
+
+
+def report_as_published(spark: SparkSession, tables_dir: str, start: str = CURRENT_START,
+                        end: str = CURRENT_END) -> DataFrame:
+    """The weekly figures as they stood at each publication, from the trips that had arrived by then.
+
+    Explains why published numbers differ from today's. Trips are reduced to mergeable partials per
+    week and arrival time. Each publication then asks its own week and every earlier one for
+    their state at that moment, which running totals over both answer in one pass; the latest
+    earlier week that had trips by then is the one its change refers to. A publication of a week
+    without trips by then has a count of 0 and no measures.
+    """
+    window = TripWindow.of(start, end)
+    by_arrival = arrived_trips(spark, tables_dir, window).groupBy(
+        iso_week_key().alias("week"), F.col("arrived_at").alias("at")
+    ).agg(*reports.measure_partials())
+    partials = by_arrival.columns[2:]
+
+    days = F.sequence(window.start_lit().cast("date"), window.end_lit().cast("date"), F.expr("INTERVAL 1 DAY"))
+    weeks = F.array_distinct(F.transform(days, lambda day: iso_week_key(day)))
+    publication = F.struct("publication_id", "year_week", "published_at").alias("publication")
+    earlier = F.filter(weeks, lambda week: week < F.col("year_week"))
+    questions = (
+        read_table(spark, tables_dir, PUBLICATIONS_TABLE)
+        .where("published_at IS NOT NULL")
+        .select(F.explode(F.array_append(earlier, F.col("year_week"))).alias("week"),
+                F.col("published_at").alias("at"), publication)
+    )
+    # What arrives at the very moment of a publication is part of it.
+    so_far = Window.partitionBy("week").orderBy("at", F.col("publication").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    merge = lambda name: {"min": F.min, "max": F.max}.get(name[:3], F.sum)(name).over(so_far)
+    states = by_arrival.unionByName(questions, allowMissingColumns=True).withColumns({c: merge(c) for c in partials})
+    answers = states.where("publication IS NOT NULL").select(
+        "publication.*", "week", *reports.measures_from_partials(), "total_services"
+    )
+    own = F.col("week") == F.col("year_week")
+    measures = answers.columns[4:-1]
+    before = F.when(~own & (F.col("total_services") > 0), F.col("week"))
+    total, previous = F.col("total_services"), F.col("previous")
+    change = F.try_divide((total - previous).cast("double"), previous.cast("double")) * 100.0
+    return (
+        answers.groupBy("publication_id", "year_week", "published_at")
+        .agg(
+            *[F.max(F.when(own, F.col(c))).alias(c) for c in measures],
+            F.max_by("total_services", before).alias("previous"),
+            F.coalesce(F.max(F.when(own, total)), F.lit(0)).alias("total_services"),
+        )
+        .select("publication_id", "year_week", "published_at", *measures, "total_services",
+                F.when(total > 0, change).alias("percentage_variation"))
+    )
+
+
 def late_arrival_profile(spark: SparkSession, tables_dir: str, start: str = CURRENT_START,
                          end: str = CURRENT_END) -> DataFrame:
     """Per published week: its clean trips, and how many of them and how much revenue came in afterwards.
@@ -31,10 +91,7 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str, start: str = CURR
     arrival time before they meet the publications, so only small tables are joined.
     """
     window = TripWindow.of(start, end)
-    arrivals = read_table(spark, tables_dir, ARRIVALS_TABLE).select(*report_column_exprs(), "arrived_at")
-    trips = arrivals.groupBy(*TRIP_COLUMNS).agg(F.min("arrived_at").alias("arrived_at"))
-    clean = trips.where(cleaning.all_rules(cleaning.rule_predicates(window)))
-    by_arrival = clean.groupBy(iso_week_key().alias("year_week"), "arrived_at").agg(
+    by_arrival = arrived_trips(spark, tables_dir, window).groupBy(iso_week_key().alias("year_week"), "arrived_at").agg(
         F.count(F.lit(1)).alias("n"), *exact_sum_partials("total_amount", "amount")
     )
     published = (

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what the feed and fleet jobs return."""
 
-from fareline.plans.report_sql import _ISO, _sum
+from fareline.plans.report_sql import _ISO, _STAT_COLUMNS, _STATS, _sum
 from fareline.plans.trip_sql import _PROJECT, CLEAN_TRIPS_SQL, _clean
 
 _ARRIVED = _PROJECT.format(table="trip_arrivals")
@@ -10,6 +10,22 @@ _SAME_TRIP = " AND ".join(
     for c in ("tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance")
 )
 
+# Every publication's state of the report, taken trip by trip.
+REPORT_AS_PUBLISHED_SQL = f"""
+WITH copies AS ({_ARRIVED.replace("SELECT ", "SELECT arrived_at, ", 1)}),
+first_copy AS (SELECT * EXCLUDE (arrived_at), min(arrived_at) AS arrived_at FROM copies GROUP BY ALL),
+clean AS (SELECT a.*, b.arrived_at, strftime(a.tpep_dropoff_datetime, '%G-%V') AS week
+          FROM ({_CLEAN_ARRIVED}) a JOIN first_copy b ON {_SAME_TRIP} AND a.total_amount = b.total_amount
+          AND a.RatecodeID IS NOT DISTINCT FROM CAST(trunc(b.RatecodeID) AS INTEGER)),
+states AS (SELECT publication_id, week, {_STATS} FROM week_publications JOIN clean ON arrived_at <= published_at GROUP BY 1, 2),
+changes AS (SELECT *, (total_services - lag(total_services) OVER w) / lag(total_services) OVER w * 100 AS percentage_variation
+            FROM states WINDOW w AS (PARTITION BY publication_id ORDER BY week))
+SELECT p.publication_id, year_week, published_at, {", ".join(_STAT_COLUMNS)},
+       coalesce(total_services, 0) AS total_services, percentage_variation
+FROM week_publications p LEFT JOIN changes c ON p.publication_id = c.publication_id AND year_week = week
+WHERE published_at IS NOT NULL
+"""
+
 LATE_ARRIVALS_SQL = f"""
 WITH copies AS ({_ARRIVED.replace("SELECT ", "SELECT arrived_at, ", 1)}),
 first_copy AS (SELECT * EXCLUDE (arrived_at), min(arrived_at) AS arrived_at FROM copies GROUP BY ALL),
@@ -44,3 +60,14 @@ counted AS (SELECT moment, sum(sum(change)) OVER (ORDER BY moment) AS n FROM cha
 SELECT CAST(moment AS DATE) AS day, CAST(max(n) AS BIGINT) AS peak_trips, arg_min(moment, (-n, moment)) AS first_at
 FROM counted GROUP BY 1 HAVING max(n) > 0
 """
+
+REVERSAL_MATCHES_SQL = f"""
+WITH copies AS ({_ARRIVED.replace("SELECT ", "SELECT arrived_at, ", 1)}),
+clean AS (SELECT * FROM ({_CLEAN_ARRIVED})),
+sides AS (SELECT * EXCLUDE (arrived_at, total_amount), abs(total_amount) AS total_amount,
+                 min(arrived_at) FILTER (total_amount > 0) AS trip_arrived_at,
+                 min(arrived_at) FILTER (total_amount < 0) AS reversal_arrived_at FROM copies GROUP BY ALL)
+SELECT b.* FROM sides b WHERE reversal_arrived_at IS NOT NULL AND EXISTS (SELECT 1 FROM clean a WHERE {_SAME_TRIP}
+  AND a.total_amount = b.total_amount AND trip_arrived_at IS NOT NULL
+  AND a.RatecodeID IS NOT DISTINCT FROM CAST(trunc(b.RatecodeID) AS INTEGER))
+"""

@@ -26,7 +26,7 @@ from fareline import storage
 from fareline.operators import approx, cleaning, reports
 from fareline.operators.cleaning import TripWindow
 from fareline.operators.compare import compare_headers_and_counts, diff_weekly_reports
-from fareline.plans.trip_jobs import CURRENT_END, CURRENT_START, FULL_END, FULL_START, load_clean
+from fareline.plans.trip_jobs import CURRENT_END, CURRENT_START, FULL_END, FULL_START, load_clean, load_clean_zones
 from fareline.sinks.tables import write_partitioned
 from fareline.sources.tables import (
     CURRENT_LAYOUT,
@@ -34,7 +34,6 @@ from fareline.sources.tables import (
     project_trips,
     read_table,
     read_trips,
-    report_column_exprs,
     union_all,
 )
 
@@ -70,16 +69,10 @@ def monthly_report(spark: SparkSession, tables_dir: str, start: str = FULL_START
 def zone_weekly_report(spark: SparkSession, tables_dir: str, start: str = FULL_START, end: str = FULL_END) -> DataFrame:
     """The weekly measures of each pick-up zone, unrounded, with the change within the zone.
 
-    A trip is still one distinct six-column row; where its resends name different zones, the
-    smallest counts. Busy zones cost nothing extra: trips are shuffled by their six columns and
+    Busy zones cost nothing extra: trips are shuffled by their six columns and
     reduced to one row per zone and day before zones meet.
     """
-    window = TripWindow.of(start, end)
-    zone = F.col(ZONE).cast("bigint").alias(ZONE)
-    raw = union_all([read_table(spark, tables_dir, t).select(*report_column_exprs(), zone) for t in TRIP_TABLES])
-    distinct = raw.groupBy(*TRIP_COLUMNS).agg(F.min(ZONE).alias(ZONE))
-    passing = distinct.where(cleaning.all_rules(cleaning.rule_predicates(window)))
-    clean = cleaning.with_clean_columns(passing, ZONE)
+    clean = load_clean_zones(spark, tables_dir, start, end)
     return reports.with_variation(reports.weekly_stats(clean, by=(ZONE,)), by=(ZONE,))
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline import storage
+from fareline.functions.trips import DROPOFF, PICKUP, TRIP_COLUMNS
 from fareline.operators import cleaning
 from fareline.operators.batch import weekly_reports_for_requests
 from fareline.operators.cleaning import TripWindow
-from fareline.operators.requests import months_of_requests, parse_requests, sundays_of_requests
+from fareline.operators.requests import months_of_requests, parse_requests, sundays_of_requests, valid_requests
 from fareline.sources.tables import TRIP_TABLES, read_table, read_trips
 
 REQUESTS_TABLE = "report_requests"
@@ -30,6 +31,39 @@ def week_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sundays_of_requests(read_table(spark, tables_dir, REQUESTS_TABLE))
 
 
+def write_daily_summaries(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Writes raw rows and distinct trips per pick-up and drop-off day of both layouts.
+
+    All copies of a trip share both days, so distinct trips add up over days without being read again.
+    """
+    copies = read_trips(spark, tables_dir, TRIP_TABLES).groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    days = copies.groupBy(F.to_date(PICKUP).alias("pickup_day"), F.to_date(DROPOFF).alias("dropoff_day"))
+    summary = days.agg(F.sum("copies").alias("raw_rows"), F.count(F.lit(1)).alias("distinct_trips"))
+    summary.coalesce(1).write.mode("errorifexists").parquet(path)
+
+
+def any_window_distinct_trips(spark: SparkSession, tables_dir: str, summary_dir: str | None = None) -> DataFrame:
+    """Raw rows and distinct trips in the window of every valid request, to size a run before it starts.
+
+    Answered from daily summaries, which are written to a new folder first; hand in ``summary_dir`` to use
+    ones that ``write_daily_summaries`` has stored. Windows hold whole days: pick-up from the first day on, and drop-off before
+    the last day.
+    """
+    if summary_dir is None:
+        summary_dir = storage.new_run_dir(spark, "daily_summaries")
+        write_daily_summaries(spark, tables_dir, summary_dir)
+    schema = "pickup_day date, dropoff_day date, raw_rows bigint, distinct_trips bigint"
+    days = spark.read.schema(schema).parquet(summary_dir)
+    requests = valid_requests(read_table(spark, tables_dir, REQUESTS_TABLE)).select(
+        "request_id", F.to_date("start_ts").alias("first"), F.to_date("end_ts").alias("end")
+    )
+    # Both tables are bounded by the calendar and the number of requests, not by the trips.
+    inside = (F.col("pickup_day") >= F.col("first")) & (F.col("dropoff_day") < F.col("end"))
+    return requests.join(days, inside, "left").groupBy("request_id").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("raw_rows", "distinct_trips")]
+    )
+
+
 def window_reports_batch(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
     """The weekly report of every valid request, each with its own window and week style.
 

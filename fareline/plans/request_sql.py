@@ -71,3 +71,12 @@ SELECT request_id, year_week, {", ".join(f"{_r2(c)} AS {c}" for c in _STAT_COLUM
        {_r2('pv')} AS percentage_variation
 FROM v
 """
+
+WINDOW_TRIP_COUNTS_SQL = f"""
+WITH requests AS (SELECT * FROM ({PARSED_REQUESTS_SQL}) WHERE valid), trips AS ({UNION_OF_LAYOUTS_SQL})
+SELECT request_id, count(tpep_pickup_datetime) AS raw_rows,
+       count(DISTINCT (tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, RatecodeID, total_amount))
+         FILTER (tpep_pickup_datetime IS NOT NULL) AS distinct_trips
+FROM requests LEFT JOIN trips
+ON tpep_pickup_datetime >= date_trunc('day', start_ts) AND tpep_dropoff_datetime < date_trunc('day', end_ts) GROUP BY 1
+"""

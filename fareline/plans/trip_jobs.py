@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fareline.functions.trips import (
     DROPOFF,
     PICKUP,
+    TRIP_COLUMNS,
     day_type as day_type_col,
     iso_week_key,
     legacy_week_key,
@@ -27,7 +28,14 @@ from fareline.functions.trips import (
 )
 from fareline.operators import cleaning
 from fareline.operators.cleaning import Thresholds, TripWindow
-from fareline.sources.tables import CURRENT_LAYOUT, TRIP_TABLES, read_trips
+from fareline.sources.tables import (
+    CURRENT_LAYOUT,
+    TRIP_TABLES,
+    read_table,
+    read_trips,
+    report_column_exprs,
+    union_all,
+)
 
 FULL_START, FULL_END = "2022-09-01", "2024-12-31"
 CURRENT_START, CURRENT_END = "2023-01-01", "2024-12-31"
@@ -40,6 +48,23 @@ def load_clean(spark: SparkSession, tables_dir: str, start: str, end: str,
     return cleaning.clean_trips(read_trips(spark, tables_dir, tables), window, thresholds)
 
 
+def load_clean_zones(spark: SparkSession, tables_dir: str, start: str, end: str, zones=("PULocationID",)) -> DataFrame:
+    """Clean trips of both layouts with their zones.
+
+    A trip is still one distinct six-column row. Where its resends name different zones, the
+    smallest first zone counts, and with it the smallest second one.
+    """
+    window = TripWindow.of(start, end)
+    numbers = [F.col(zone).cast("bigint").alias(zone) for zone in zones]
+    raw = union_all([read_table(spark, tables_dir, t).select(*report_column_exprs(), *numbers) for t in TRIP_TABLES])
+    first = F.min(zones[0]) if len(zones) == 1 else F.min(F.struct(*zones))
+    distinct = raw.groupBy(*TRIP_COLUMNS).agg(first.alias("zones"))
+    passing = distinct.where(cleaning.all_rules(cleaning.rule_predicates(window)))
+    if len(zones) == 1:
+        return cleaning.with_clean_columns(passing.withColumnRenamed("zones", zones[0]), zones[0])
+    return cleaning.with_clean_columns(passing, "zones.*")
+
+
 def project_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six report columns of the current layout, typed, NaN as NULL, repeats kept."""
     return read_trips(spark, tables_dir, (CURRENT_LAYOUT,))

@@ -13,7 +13,7 @@ from fareline import storage
 from fareline.operators import cleaning, reports
 from fareline.operators.cleaning import TripWindow
 from fareline.sources.tables import project_trips
-from fareline.streaming import clean_stream, incremental
+from fareline.streaming import clean_stream, incremental, reversals
 from tests.conftest import assert_same_rows, spark_rows
 
 SCHEMA = (
@@ -42,8 +42,8 @@ SECOND = [
 ]
 
 
-def _land(spark, rows, folder, name):
-    df = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+def _land(spark, rows, folder, name, schema=SCHEMA):
+    df = spark.createDataFrame(rows, schema).coalesce(1)
     tmp = f"{folder}/_{name}"
     df.write.parquet(tmp)
     part = [n for n in storage.list_names(spark, tmp) if n.startswith("part-")][0]
@@ -119,3 +119,26 @@ def test_executor_functions_load_where_the_package_is_not_installed(tmp_path):
     probe = "import pickle, sys; fns = pickle.loads(sys.stdin.buffer.read()); print(len(fns))"
     done = subprocess.run([sys.executable, "-c", probe], input=payload, cwd=tmp_path, env=env, capture_output=True)
     assert done.returncode == 0, done.stderr.decode()[-500:]
+
+
+def test_reversals_find_their_trips_in_any_order(spark):
+    root = storage.output_dir(spark, "tests", f"stream-{uuid.uuid4().hex}")
+    storage.make_dirs(spark, f"{root}/arrivals")
+    trip = lambda day, total, rate=1.0: (t(day, 8), t(day, 8, 20), 1.0, 3.0, rate, total)
+    waves = [
+        [(*trip(2, 20.0), t(5, 4)), (*trip(3, -30.0, None), t(5, 4)), (*trip(4, -9.0), t(5, 4))],
+        [(*trip(2, 20.0), t(6, 4)), (*trip(3, 30.0, None), t(6, 4)), (*trip(4, 9.5), t(6, 4))],
+        # The third trip has no passengers, so it is not a clean one.
+        [(*trip(2, -20.0), t(7, 4)), (t(8, 8), t(8, 9), 0.0, 1.0, 1.0, 5.0, t(7, 4)), (t(8, 8), t(8, 9), 0.0, 1.0, 1.0, -5.0, t(7, 4))],
+        [(*trip(2, -20.0), t(6, 9)), (*trip(3, -30.0, None), t(9, 4))],
+    ]
+    schema = f"{SCHEMA}, arrived_at TIMESTAMP_NTZ"
+    typed = spark.createDataFrame([], schema).schema
+    assert reversals.reversed_trips(spark, f"{root}/out").collect() == []
+    for n, rows in enumerate(waves):
+        _land(spark, rows, root, f"wave{n}", schema)
+        reversals.start_reversal_stream(
+            spark, f"{root}/arrivals", typed, f"{root}/out", f"{root}/checkpoint", WINDOW
+        ).awaitTermination()
+    found = sorted(map(tuple, reversals.reversed_trips(spark, f"{root}/out").collect()))
+    assert found == [(*trip(2, 20.0), t(5, 4), t(6, 9)), (*trip(3, 30.0, None), t(6, 4), t(5, 4))]
