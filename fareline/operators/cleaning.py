@@ -206,14 +206,19 @@ def outcome_counts(trips: DataFrame, window: TripWindow, thresholds: Thresholds
 
 
 def copies_by_disposition(trips: DataFrame, window: TripWindow, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """Every raw row copy with its fate, see ``expand_copies``. One pass: repeats collapse map-side."""
+    return expand_copies(classify_copies(trips, window, thresholds))
+
+
+def expand_copies(classified: DataFrame) -> DataFrame:
     """Every raw row copy with its fate: six columns, ``rule`` (NULL when kept) and ``output``.
 
     ``output`` is 'clean' for the one kept copy of each surviving trip and
     'rejected' for every dropped copy. Copies beyond the first of a six-column row
     are 'A1'; the first copy carries its first failed plausibility rule, if any.
 
-    One pass: rows are counted per distinct trip, which collapses repeats map-side.
-    Each trip then becomes one entry for its first copy and further entries of at most
+    ``classified`` has one row per distinct trip with its number of copies.
+    Each becomes one entry for its first copy and further entries of at most
     ``COPIES_PER_ENTRY`` repeats, and the entries are dealt out evenly before they are
     expanded, so a trip repeated in a third of all rows is written by many tasks.
     """
@@ -228,8 +233,7 @@ def copies_by_disposition(trips: DataFrame, window: TripWindow, thresholds: Thre
         ),
     )
     dealt = (
-        classify_copies(trips, window, thresholds)
-        .select(*TRIP_COLUMNS, F.explode(entries).alias("entry"))
+        classified.select(*TRIP_COLUMNS, F.explode(entries).alias("entry"))
         .hint("rebalance")
         .select(*TRIP_COLUMNS, "entry.rule", F.explode(F.sequence(F.lit(1), F.col("entry.n"))).alias("_copy"))
     )

@@ -1,97 +1,37 @@
 """Cleaning trips continuously as trip files arrive.
 
-Each arriving row is projected and checked by the cleaning rules (a rule is a
-function of the six report columns, so every copy of a trip gets the same
-outcome). A stateful operator keyed by the six columns remembers which trips
-were already seen: the first copy ever seen is kept (clean) or rejected with its
-first failed rule; every later copy, in the same batch or any later one, is
-rejected as a repeat. The state is one boolean per distinct trip, kept by
-Spark's state store and partitioned by key across executors.
-
-Outputs are written per micro-batch into ``batch_id=<n>`` folders with overwrite,
-so a batch replayed after a failure rewrites its own folder instead of adding
-rows, and the checkpoint lets a restarted query resume after the last batch.
+A streaming aggregation keyed by the six report columns counts the copies of every trip seen so
+far. Its state is one number per distinct trip, kept on disk by the state store and
+partitioned by key; all copies of a trip in one task collapse before they are shuffled. The
+cleaning rules are functions of those six columns, so each trip's outcome is known without
+looking at any other row: the first copy of a clean trip is kept, and every other copy is rejected.
+
+Each micro-batch writes the trips whose count has changed to its own ``batch_id=<n>`` folder with
+overwrite, so a batch replayed after a failure rewrites its folder instead of adding
+rows, and the checkpoint lets a restarted query resume after the last batch. Readers take
+the highest count per trip.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from fareline import storage
-from fareline.functions.trips import TRIP_COLUMNS, rate_code, trip_seconds
-from fareline.operators.cleaning import REPEAT_RULE, TripWindow, first_failed_rule, rule_predicates
-from fareline.sources.tables import TRIP_SCHEMA_DDL, report_column_exprs
+from fareline.functions.trips import TRIP_COLUMNS
+from fareline.operators import cleaning
+from fareline.operators.cleaning import TripWindow, first_failed_rule, rule_predicates
+from fareline.sources.tables import TRIP_SCHEMA_DDL, project_trips
 from fareline.streaming.state import use_disk_backed_state
 
-OUTCOME_SCHEMA = f"{TRIP_SCHEMA_DDL}, rule STRING, first_copy BOOLEAN, repeats BIGINT"
-SEEN_STATE_SCHEMA = "seen BOOLEAN"
-
-
-def _first_copy_outcomes():
-    """The per-trip state function, built as a closure so it ships to executors by value.
-
-    For each trip key and batch it yields one row: the trip's rule, whether this batch
-    holds its first copy ever, and how many further copies the batch holds.
-    """
-    columns = list(TRIP_COLUMNS)
-
-    def outcomes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        n = 0
-        rule = None
-        for pdf in batches:
-            if n == 0 and len(pdf):
-                rule = pdf["rule"].iloc[0]
-            n += len(pdf)
-        if n == 0:
-            return
-        seen = state.exists
-        if not seen:
-            state.update((True,))
-        row = dict(zip(columns, key))
-        row.update(rule=rule, first_copy=not seen, repeats=n - (0 if seen else 1))
-        yield pd.DataFrame([row], columns=[*columns, "rule", "first_copy", "repeats"])
-
-    return outcomes
-
-
-def outcome_stream(raw: DataFrame, window: TripWindow) -> DataFrame:
-    """Per (trip, batch): the trip's first failed rule, whether it was first seen now, and repeats."""
-    projected = raw.select(*report_column_exprs())
-    checked = projected.withColumn("rule", first_failed_rule(rule_predicates(window)))
-    return checked.groupBy(*TRIP_COLUMNS).applyInPandasWithState(
-        _first_copy_outcomes(), OUTCOME_SCHEMA, SEEN_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def expand_outcomes(outcomes: DataFrame) -> DataFrame:
-    """Turns outcome rows into row copies: (six columns, rule, output) with output clean/rejected."""
-    firsts = outcomes.where("first_copy").select(
-        *TRIP_COLUMNS,
-        "rule",
-        F.when(F.col("rule").isNull(), F.lit("clean")).otherwise(F.lit("rejected")).alias("output"),
-    )
-    repeats = outcomes.where(F.col("repeats") > 0).select(
-        *TRIP_COLUMNS,
-        F.explode(F.sequence(F.lit(1), F.col("repeats"))).alias("_i"),
-    ).select(*TRIP_COLUMNS, F.lit(REPEAT_RULE).alias("rule"), F.lit("rejected").alias("output"))
-    return firsts.unionByName(repeats)
+COUNTED_SCHEMA = f"{TRIP_SCHEMA_DDL}, copies BIGINT, rule STRING"
 
 
-def _write_batch(out_dir: str):
+def _write_batch(out_dir: str, window: TripWindow):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # First copies and repeats both read the batch; kept, its state is updated once.
-        batch.persist()
-        try:
-            rows = expand_outcomes(batch).withColumn("trip_time_in_seconds", trip_seconds())
-            rows.write.mode("overwrite").partitionBy("output").parquet(f"{out_dir}/batches/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        judged = batch.withColumn("rule", first_failed_rule(rule_predicates(window)))
+        judged.write.mode("overwrite").parquet(f"{out_dir}/batches/batch_id={batch_id}")
 
     return write
 
@@ -108,33 +48,28 @@ def start_clean_stream(spark: SparkSession, source_dir: str, schema: StructType
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    raw = reader.parquet(source_dir)
-    writer = outcome_stream(raw, window).writeStream.foreachBatch(_write_batch(out_dir)).option(
+    counted = project_trips(reader.parquet(source_dir)).groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    writer = counted.writeStream.outputMode("update").foreachBatch(_write_batch(out_dir, window)).option(
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def clean_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The clean trips written so far, in the clean-trip shape."""
-    stored = _read_output(spark, out_dir, "clean")
-    return stored.select(
-        *TRIP_COLUMNS[:4],
-        rate_code("RatecodeID").alias("RatecodeID"),
-        "total_amount",
-        "trip_time_in_seconds",
-    )
+def _counted_trips(spark: SparkSession, out_dir: str) -> DataFrame:
+    # The schema is given, so that nothing written yet is an empty result.
+    if not storage.exists(spark, f"{out_dir}/batches"):
+        return spark.createDataFrame([], COUNTED_SCHEMA)
+    return spark.read.schema(COUNTED_SCHEMA).parquet(f"{out_dir}/batches")
 
 
-def quarantine_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every rejected row copy written so far, with its rule."""
-    return _read_output(spark, out_dir, "rejected").select(*TRIP_COLUMNS, "rule")
+def clean_output(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The clean trips seen so far, in the clean-trip shape."""
+    kept = _counted_trips(spark, out_dir).where("rule IS NULL")
+    return cleaning.with_clean_columns(cleaning.dedup_trips(kept))
 
 
-def _read_output(spark: SparkSession, out_dir: str, output: str) -> DataFrame:
-    # The schema is given, so that nothing written yet, or no row of this output, is an empty result.
-    schema = f"{TRIP_SCHEMA_DDL}, rule STRING, trip_time_in_seconds DOUBLE, batch_id BIGINT, output STRING"
-    if not storage.exists(spark, f"{out_dir}/batches"):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{out_dir}/batches").where(F.col("output") == output)
+def quarantine_output(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every rejected row copy seen so far, with its rule."""
+    latest = _counted_trips(spark, out_dir).groupBy(*TRIP_COLUMNS, "rule").agg(F.max("copies").alias("copies"))
+    return cleaning.expand_copies(latest).where("output = 'rejected'").select(*TRIP_COLUMNS, "rule")

@@ -112,9 +112,8 @@ def test_executor_functions_load_where_the_package_is_not_installed(tmp_path):
     from pyspark import cloudpickle
 
     from fareline.sinks.delimited import plain_decimal_udf
-    from fareline.streaming.clean_stream import _first_copy_outcomes
 
-    payload = cloudpickle.dumps([_first_copy_outcomes(), plain_decimal_udf().func])
+    payload = cloudpickle.dumps([plain_decimal_udf().func])
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     probe = "import pickle, sys; fns = pickle.loads(sys.stdin.buffer.read()); print(len(fns))"
     done = subprocess.run([sys.executable, "-c", probe], input=payload, cwd=tmp_path, env=env, capture_output=True)
