@@ -3,10 +3,12 @@
 A paragraph is a line, or a sentence that is wrapped over several lines.
 A sparse logistic regression over word n-grams gives every paragraph with licensing words
 a probability per licence family, with one more class for paragraphs that license
-nothing or name no known family. Its temperature is fitted on held-out notices. A
-prediction counts when the paragraph also has enough n-grams of one of the family's own
-notices. Training takes a few hundred short texts on the driver; scanning uses SQL
-functions only, row by row and without a shuffle, with the weights as a constant map.
+nothing or name no known family. It learns from the names of licences in many sentence
+forms, some of which only speak about a licence. Its temperature is fitted on forms and
+notices that a first model has not seen. A prediction counts when the paragraph also has
+most n-grams of one of the family's names or notices. Training takes a few thousand short
+texts on the driver; scanning uses SQL functions only, row by row and without a shuffle,
+with the weights as a constant map.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import math
 import random
 import re
 from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -24,28 +27,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.common import text_rows
-from fareline.llm.license_notices import LOOK_ALIKES, NOTICES
+from fareline.llm.license_notices import DECLARING, LOOK_ALIKES, MENTIONING, NAMES, NOTICES, OTHER_NAMES
 
 UNKNOWN = "unknown"
-# Every notice has one of these; paragraphs without them are not judged.
+# Every name and notice has one of these; no paragraph without them could be confirmed, so those are not judged.
 CUES = (
     r"(?i)licen[cs]e|copyright|\brights\s+reserved|public\s+domain|redistribut|\bSPDX\b|permission\s+is\s+hereby"
-    r"|proprietary|creative\s+commons|free\s+software|\b[AL]?GPL|\bMPL|Mozilla\s+Public|\bCC[ -]?(?:BY|0)|\bApache[ -]2|\bBSD[ -][0-9]"
+    r"|proprietary|creative\s+commons|free\s+software|\b[AL]?GPL|\bMPL|Mozilla\s+Public|\bCC[ -]?(?:BY|0)|\bApache[ -]2|\bASL\s+2"
+    r"|\bGNU\b|\bAffero|unencumbered|free\s+to\s+copy|endorse\s+or|part\s+of\s+this|(?-i:\bMIT\b|\bBSD\b)"
 )
 # Line ends after which no sentence goes on: those after a closing mark, though not after "v.", and empty lines.
 SENTENCE_END = r"""(?<=(?<!\bv)[.!?]["')]?)[ \t\r]*\n|\n[^\p{L}\p{N}\n]*\n"""
 # A version written right after a licence's short name, as in GPLv3, is a word of its own.
 JOINED_VERSION = r"(gpl|mpl|cc)(v?[0-9])"
+# The German word "mit" is no licence; in lower case, the name is only told by the word after it.
+GERMAN_WITH = r"\bmit\b(?![ -]+licen[cs]e)"
 NOT_WORD = r"[^\p{L}\p{N}]+"
 MIN_WEIGHT = 0.02
 MIN_PROBABILITY = 0.5
-MIN_SIMILARITY = 0.5
+MIN_SIMILARITY = 0.7
 MAX_TEMPERATURE = 4.0
 
 
 def word_ngrams(text: str) -> set[str]:
     """Lower-case words and word pairs of a paragraph."""
-    words = [w for w in re.split(r"[\W_]+", re.sub(JOINED_VERSION, r"\1 \2", text.lower())) if w]
+    words = [w for w in re.split(r"[\W_]+", re.sub(JOINED_VERSION, r"\1 \2", re.sub(GERMAN_WITH, " ", text).lower())) if w]
     return {*words, *(f"{a} {b}" for a, b in zip(words, words[1:]))}
 
 
@@ -68,7 +74,7 @@ class LicenseModel:
     weights: dict[str, list[float]]
     bias: list[float]
     temperature: float
-    notices: dict[str, list[str]] = field(default_factory=lambda: NOTICES)
+    notices: dict[str, list[str]] = field(default_factory=lambda: {f: [*NAMES.get(f, []), *texts] for f, texts in NOTICES.items()})
 
 
 def probabilities(scores: np.ndarray) -> np.ndarray:
@@ -76,39 +82,55 @@ def probabilities(scores: np.ndarray) -> np.ndarray:
     return grown / grown.sum(axis=1, keepdims=True)
 
 
-@lru_cache(maxsize=1)
-def train_license_model(copies: int = 12, steps: int = 400) -> LicenseModel:
-    """Fits the classifier on ``copies`` variants of each notice and look-alike, with an L1 penalty."""
-    families = [*NOTICES, UNKNOWN]
-    classes = [*NOTICES.values(), LOOK_ALIKES]
-
-    def examples(seed: int, n: int) -> tuple[list[set[str]], np.ndarray]:
-        rows = [(word_ngrams(text), k) for k, texts in enumerate(classes) for text in variants(texts, seed + k, n)]
-        return [grams for grams, _ in rows], np.array([k for _, k in rows])
+def examples(seed: int, copies: int, wanted: Callable[[int], bool] = lambda place: True) -> Iterator[tuple[str, str]]:
+    """Paragraphs with their families, from the sentence forms, notices and look-alikes at the wanted places of their lists."""
+    chance = random.Random(seed)
+    at_wanted = lambda texts: [text for i, text in enumerate(texts) if wanted(i)]
+    known = [name for names in NAMES.values() for name in names]
+    for family, names in (*NAMES.items(), (UNKNOWN, OTHER_NAMES)):
+        for name in names:
+            yield from ((form.format(name), family) for form in at_wanted(DECLARING))
+    for name in known:
+        yield from ((form.format(*chance.sample([name, chance.choice(known)], 2)), UNKNOWN) for form in at_wanted(MENTIONING))
+    for family, texts in (*NOTICES.items(), (UNKNOWN, LOOK_ALIKES)):
+        yield from ((text, family) for text in variants(at_wanted(texts), chance.randrange(10**6), copies))
 
-    grams, labels = examples(0, copies)
-    counts = Counter(g for row in grams for g in row)
-    column = {g: i for i, g in enumerate(sorted(g for g, n in counts.items() if n >= 4))}
 
-    def table(rows: list[set[str]]) -> np.ndarray:
-        filled = np.zeros((len(rows), len(column) + 1))
+@lru_cache(maxsize=1)
+def train_license_model(copies: int = 12, steps: int = 150) -> LicenseModel:
+    """Fits the classifier with an L1 penalty, on ``copies`` variants of each notice and look-alike besides the sentence forms."""
+    families = [*NAMES, "proprietary", UNKNOWN]
+
+    def fit(rows: list[tuple[str, str]]) -> tuple[dict[str, int], np.ndarray]:
+        grams = [word_ngrams(text) for text, _ in rows]
+        counts = Counter(g for row in grams for g in row)
+        column = {g: i for i, g in enumerate(sorted(g for g, n in counts.items() if n >= 4))}
+        x, labels = table(grams, column), np.array([families.index(family) for _, family in rows])
+        y = np.eye(len(families), dtype=np.float32)[labels]
+        balance = (1 / np.bincount(labels))[labels][:, None].astype(np.float32) / len(families)
+        w = np.zeros((x.shape[1], len(families)), np.float32)
+        for _ in range(steps):
+            w += 6.0 * x.T @ ((y - probabilities(x @ w)) * balance)
+            w[:-1] = np.sign(w[:-1]) * np.maximum(np.abs(w[:-1]) - 6e-4, 0)
+        return column, w
+
+    def table(grams: list[set[str]], column: dict[str, int]) -> np.ndarray:
+        filled = np.zeros((len(grams), len(column) + 1), np.float32)
         filled[:, -1] = 1
-        for i, row in enumerate(rows):
+        for i, row in enumerate(grams):
             filled[i, [column[g] for g in row if g in column]] = 1
         return filled
 
-    x, y = table(grams), np.eye(len(families))[labels]
-    balance = (1 / np.bincount(labels))[labels][:, None] / len(families)
-    w = np.zeros((x.shape[1], len(families)))
-    for _ in range(steps):
-        w += 1.0 * x.T @ ((y - probabilities(x @ w)) * balance)
-        w[:-1] = np.sign(w[:-1]) * np.maximum(np.abs(w[:-1]) - 2e-4, 0)
-    held_out, truth = examples(1000, 4)
-    scores = table(held_out) @ w
+    column, w = fit(list(examples(0, copies, lambda place: place % 4 != 3)))
+    unseen = list(examples(1, 2, lambda place: place % 4 == 3))
+    scores = table([word_ngrams(text) for text, _ in unseen], column) @ w
+    truth = [families.index(family) for _, family in unseen]
     loss = lambda t: -np.log(probabilities(scores / t)[np.arange(len(truth)), truth] + 1e-12).mean()
     temperature = min((t / 20 for t in range(2, int(20 * MAX_TEMPERATURE) + 1)), key=loss)
-    sparse = {g: w[i].round(4).tolist() for g, i in column.items() if np.abs(w[i]).max() >= MIN_WEIGHT}
-    return LicenseModel(families, sparse, w[-1].round(4).tolist(), temperature)
+
+    column, w = fit(list(examples(2, copies)))
+    sparse = {g: [round(float(x), 4) for x in w[i]] for g, i in column.items() if np.abs(w[i]).max() >= MIN_WEIGHT}
+    return LicenseModel(families, sparse, [round(float(x), 4) for x in w[-1]], temperature)
 
 
 def classify(text: str, model: LicenseModel) -> tuple[str, float]:
@@ -120,7 +142,8 @@ def classify(text: str, model: LicenseModel) -> tuple[str, float]:
 
 
 def ngrams_of(paragraph: Column) -> Column:
-    words = F.filter(F.split(F.regexp_replace(F.lower(paragraph), JOINED_VERSION, "$1 $2"), NOT_WORD), lambda w: w != "")
+    lowered = F.lower(F.regexp_replace(paragraph, GERMAN_WITH, " "))
+    words = F.filter(F.split(F.regexp_replace(lowered, JOINED_VERSION, "$1 $2"), NOT_WORD), lambda w: w != "")
     pairs = F.transform(
         F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda w, i: F.concat(F.get(words, i), F.lit(" "), w)
     )
