@@ -32,9 +32,9 @@ from fareline.llm.license_notices import DECLARING, LOOK_ALIKES, MENTIONING, NAM
 UNKNOWN = "unknown"
 # Every name and notice has one of these; no paragraph without them could be confirmed, so those are not judged.
 CUES = (
-    r"(?i)licen[cs]e|copyright|\brights\s+reserved|public\s+domain|redistribut|\bSPDX\b|permission\s+is\s+hereby"
-    r"|proprietary|creative\s+commons|free\s+software|\b[AL]?GPL|\bMPL|Mozilla\s+Public|\bCC[ -]?(?:BY|0)|\bApache[ -]2|\bASL\s+2"
-    r"|\bGNU\b|\bAffero|unencumbered|free\s+to\s+copy|endorse\s+or|part\s+of\s+this|(?-i:\bMIT\b|\bBSD\b)"
+    r"(?i)\b(?:(?:un|sub)?licen[cs]e|copyright|rights\s+reserved|public\s+domain|redistribut|SPDX\b|permission\s+is\s+hereby"
+    r"|proprietary|creative\s+commons|free\s+software|[AL]?GPL|MPL|Mozilla\s+Public|CC[ -]?(?:BY|0)|Apache[ -]2|ASL\s+2"
+    r"|GNU\b|Affero|unencumbered|free\s+to\s+copy|endorse\s+or|part\s+of\s+this|(?-i:MIT\b|BSD\b))"
 )
 # Line ends after which no sentence goes on: those after a closing mark, though not after "v.", and empty lines.
 SENTENCE_END = r"""(?<=(?<!\bv)[.!?]["')]?)[ \t\r]*\n|\n[^\p{L}\p{N}\n]*\n"""
@@ -141,13 +141,9 @@ def classify(text: str, model: LicenseModel) -> tuple[str, float]:
     return model.families[int(shares.argmax())], float(shares.max())
 
 
-def ngrams_of(paragraph: Column) -> Column:
+def words_of(paragraph: Column) -> Column:
     lowered = F.lower(F.regexp_replace(paragraph, GERMAN_WITH, " "))
-    words = F.filter(F.split(F.regexp_replace(lowered, JOINED_VERSION, "$1 $2"), NOT_WORD), lambda w: w != "")
-    pairs = F.transform(
-        F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda w, i: F.concat(F.get(words, i), F.lit(" "), w)
-    )
-    return F.array_distinct(F.concat(words, pairs))
+    return F.filter(F.split(F.regexp_replace(lowered, JOINED_VERSION, "$1 $2"), NOT_WORD), lambda w: w != "")
 
 
 def constant(value: object, kind: str) -> Column:
@@ -162,8 +158,16 @@ def judge_paragraph(paragraph: Column, model: LicenseModel) -> Column:
         [{"family": f, "grams": sorted(word_ngrams(t))} for f, texts in model.notices.items() for t in texts],
         "array<struct<family:string,grams:array<string>>>",
     )
+    # Looking up a key in a map reads the whole map, so n-grams without any use are dropped first.
+    used = set(model.weights).union(*(word_ngrams(t) for texts in model.notices.values() for t in texts))
+    vocabulary = constant(sorted(used), "array<string>")
     names = F.array(*map(F.lit, model.families))
 
+    def ngrams(words: Column) -> Column:
+        following = F.slice(words, 2, F.greatest(F.size(words), F.lit(1)))
+        pairs = F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b))
+        return F.array_intersect(F.concat(words, pairs), vocabulary)
+
     def scored(grams: Column) -> Column:
         start = F.array(*[F.lit(float(b)) for b in model.bias])
         total = F.aggregate(
@@ -190,8 +194,8 @@ def judge_paragraph(paragraph: Column, model: LicenseModel) -> Column:
         )
 
     # Each step binds the one before to a name, so nothing is computed twice.
-    steps = F.array(ngrams_of(paragraph))
-    for step in (scored, named, compared):
+    steps = F.array(words_of(paragraph))
+    for step in (ngrams, scored, named, compared):
         steps = F.transform(steps, step)
     return F.get(steps, F.lit(0))
 
