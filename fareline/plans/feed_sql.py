@@ -71,3 +71,18 @@ SELECT b.* FROM sides b WHERE reversal_arrived_at IS NOT NULL AND EXISTS (SELECT
   AND a.total_amount = b.total_amount AND trip_arrived_at IS NOT NULL
   AND a.RatecodeID IS NOT DISTINCT FROM CAST(trunc(b.RatecodeID) AS INTEGER))
 """
+
+# Bursts of pick-ups per zone, hour by hour over the whole feed.
+DEMAND_SURGES_SQL = f"""
+WITH copies AS ({_ARRIVED.replace("SELECT ", "SELECT PULocationID, ", 1)}),
+trips AS (SELECT DISTINCT b.* FROM copies b JOIN ({_CLEAN_ARRIVED}) a ON {_SAME_TRIP} AND a.total_amount = b.total_amount
+          AND a.RatecodeID IS NOT DISTINCT FROM CAST(trunc(b.RatecodeID) AS INTEGER)),
+hours AS (SELECT PULocationID, date_trunc('hour', tpep_pickup_datetime) AS hour, count(*) AS trips FROM trips GROUP BY ALL),
+known AS (SELECT h.*, (SELECT coalesce(sum(p.trips), 0) FROM hours p WHERE p.PULocationID = h.PULocationID
+                       AND p.hour < h.hour AND p.hour >= h.hour - INTERVAL 7 DAY) / 168 AS usual,
+                 min(hour) OVER (PARTITION BY PULocationID) AS first_hour FROM hours h),
+busy AS (SELECT *, hour - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY PULocationID ORDER BY hour) AS stretch
+         FROM known WHERE hour >= first_hour + INTERVAL 7 DAY AND trips >= 3 AND trips >= 3 * usual)
+SELECT PULocationID, min(hour) AS started_at, max(hour) + INTERVAL 1 HOUR AS ended_at, CAST(sum(trips) AS BIGINT) AS trips,
+       max(trips) AS peak_trips, arg_min(usual, hour) AS usual_trips FROM busy GROUP BY PULocationID, stretch
+"""

@@ -13,7 +13,7 @@ from fareline import storage
 from fareline.operators import cleaning, reports
 from fareline.operators.cleaning import TripWindow
 from fareline.sources.tables import project_trips
-from fareline.streaming import clean_stream, incremental, reversals
+from fareline.streaming import clean_stream, incremental, reversals, surges
 from tests.conftest import assert_same_rows, spark_rows
 
 SCHEMA = (
@@ -141,3 +141,25 @@ def test_reversals_find_their_trips_in_any_order(spark):
         ).awaitTermination()
     found = sorted(map(tuple, reversals.reversed_trips(spark, f"{root}/out").collect()))
     assert found == [(*trip(2, 20.0), t(5, 4), t(6, 9)), (*trip(3, 30.0, None), t(6, 4), t(5, 4))]
+
+
+def test_late_rows_complete_a_surge(spark):
+    root = storage.output_dir(spark, "tests", f"stream-{uuid.uuid4().hex}")
+    storage.make_dirs(spark, f"{root}/arrivals")
+    trip = lambda day, hour, minute, zone=7: (t(day, hour, minute), t(day, hour + 1), 1.0, 3.0, 1.0, 20.0, zone)
+    waves = [
+        [trip(2, 8, 0), trip(2, 8, 1), trip(2, 8, 2), trip(12, 9, 0), trip(12, 9, 1), trip(12, 9, 1), trip(12, 10, 0, 8)],
+        # The late trip makes three in the hour; the next hour has four and the copy changes nothing.
+        [trip(12, 9, 5), trip(12, 9, 0), *[trip(12, 10, m) for m in range(4)], trip(12, 12, 0)],
+    ]
+    schema = f"{SCHEMA}, PULocationID BIGINT"
+    typed = spark.createDataFrame([], schema).schema
+    found = [surges.current_surges(spark, f"{root}/out").collect()]
+    for n, rows in enumerate(waves):
+        _land(spark, rows, root, f"wave{n}", schema)
+        surges.start_surge_stream(
+            spark, f"{root}/arrivals", typed, f"{root}/out", f"{root}/checkpoint", WINDOW
+        ).awaitTermination()
+        found.append([tuple(row) for row in surges.current_surges(spark, f"{root}/out").collect()])
+    # The first week, with three trips in an hour, has nothing to compare with.
+    assert found == [[], [], [(7, t(12, 9), t(12, 11), 7, 4, 0.0)]]
