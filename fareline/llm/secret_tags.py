@@ -7,7 +7,8 @@ trained on words of a bounded sample of the corpus, labelled by the patterns; th
 pattern's own key words are only one neighbour feature among others, so the model
 also finds values that no pattern covers.
 
-Invented assignments add kinds of values that the patterns miss, such as letters only.
+Invented lines add kinds of secrets that the patterns miss: values of letters only, passwords
+within addresses, and codes that a service issues with its prefix.
 
 Every word is judged, and each line is a chain of its own. Lines in which no word comes
 near a secret's score are outside as a whole; the others are decoded by Viterbi.
@@ -46,6 +47,8 @@ KEY_START = re.compile("[A-Za-z_.-]+")
 JOINED = re.compile("([^=:]+)[=:]+(?=[^=:])")
 NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 HEX_VALUE = re.compile("[0-9a-f]+")
+LOGIN = re.compile("://[^/:@]*:[^/@]+@")  # a password within an address
+ISSUED = re.compile("[A-Za-z]{2,8}(?:[_-][A-Za-z0-9]+)*[_-](?=[A-Za-z]*[0-9])[A-Za-z0-9]{16,}")  # a service's prefix, then a long code
 PLAIN_WORD = re.compile(r"[^\W\d_]?[^\W\d_A-Z]+[.!?:]?")
 KNOWN_WORDS = 100_000
 TRAINING_TEXTS = 2_000
@@ -103,6 +106,8 @@ def own_features(word: str) -> tuple[str, ...]:
         f"case:{value.upper() == value}{value.lower() == value}{'aA' in classes}",
         f"hex:{HEX_VALUE.fullmatch(value) is not None}",
         f"marks:{''.join(sorted(set(classes) - set('Aa0')))[:4]}",
+        *(("login",) if "@" in word and LOGIN.search(word) else ()),
+        *(("issued",) if len(value) > 18 and ISSUED.fullmatch(value) else ()),
         *(key_features(joined[1]) if joined else ()),
     )
 
@@ -325,7 +330,7 @@ def lessons(text: str) -> Iterator[tuple[list[Word], list[int]]]:
 
 
 def taught_lines(n: int = 1200) -> Iterator[tuple[list[Word], list[int]]]:
-    """Invented assignments whose values no pattern covers, and values of the same kinds under harmless keys."""
+    """Invented secrets that no pattern covers, and harmless values of the same kinds."""
     chance = random.Random(11)
     name = lambda: "".join(chance.choice(SYLLABLES) for _ in range(chance.randrange(2, 4)))
     kinds = [
@@ -344,8 +349,16 @@ def taught_lines(n: int = 1200) -> Iterator[tuple[list[Word], list[int]]]:
         lambda: chance.choice(SECRET_KEYS),
         lambda: f"https://{name()}.com/{name()}/{name()}?{name()}={name()}",
         lambda: f"{name()}{chance.randrange(100)}@{name()}.org",
+        lambda: f"http://{name()}.org:{chance.randrange(10**4)}/@{name()}/{name()}-{name()}-{chance.randrange(10**5)}",
+        lambda: "-".join([*chance.choices(SYLLABLES, k=chance.randrange(2, 9)), name(), str(chance.randrange(10**4))]),
         lambda: f"20{chance.randrange(10, 40)}-{chance.randrange(10, 13)}-{chance.randrange(10, 29)}",
     ]
+    code = lambda *sizes: "".join(chance.choices(ascii_letters + digits, k=chance.randrange(*sizes)))
+    given = [  # secrets that need no key before them
+        lambda: f"{name()}://{name()}:{chance.choice([name() + '7', code(8, 20)])}@{name()}.{name()}.com:{chance.randrange(10**4)}/{name()}",
+        lambda: f"{name()}{chance.choice('_-')}{code(20, 44)}",
+        lambda: f"{name()[:4]}-{chance.randrange(10**9, 10**10)}-{code(16, 30)}",
+    ]
     forms = ['{0} = "{1}"', "{0}: {1}", "{0}={1}", '"{0}": "{1}",', "{2} {0}={1} {2}", "{2} {2} {0}: {1} {2}"]
     for i in range(n):
         secret = i % 2
@@ -355,6 +368,9 @@ def taught_lines(n: int = 1200) -> Iterator[tuple[list[Word], list[int]]]:
         text = chance.choice(forms).format(key, value, name())
         if i % 8 == 1:
             text = f"{chance.choice(['', 'Authorization: ', name() + ' '])}{chance.choice(['Bearer', 'bearer', 'Basic'])} {value}"
+        if i % 8 == 3:
+            value = chance.choice(given)()
+            text = chance.choice(["{0}", "{1} {0}", "{1} {1} {0} {1}", "{1}: {0}"]).format(value, name())
         if i % 8 == 2:
             text = " ".join(chance.choice(loose)() for _ in range(8)) + "."
         at = text.rindex(value) if secret else len(text)
