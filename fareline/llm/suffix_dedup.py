@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.common import batch_of, map_texts, text_rows, written
@@ -37,6 +37,7 @@ ANCHOR_BYTES = 24
 RUN_WINDOWS = 128
 SHARD_BYTES = 4 << 20
 CROWDED_ANCHOR = 5_000
+LATE_IDS = 1 << 62
 NEVER_IN_UTF8 = 0xFF
 RUN = pa.struct([("from", pa.int32()), ("until", pa.int32()), ("first_doc", pa.int64())])
 
@@ -290,33 +291,37 @@ def cut_segments(texts: DataFrame, measured: DataFrame) -> DataFrame:
     )
 
 
-def set_apart(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``doc_id, n_bytes`` of documents whose whole text a smaller one has, and the ids of rows that clash.
-
-    Rows clash when they have one id but different texts.
-    """
-    text_key = F.md5(F.col("text").cast("binary"))
-    keyed = texts.select("doc_id", F.octet_length("text").alias("n_bytes"), text_key.alias("text_key"))
+def text_keys(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, text_key, n_bytes`` of all different rows, and the ids that different texts share."""
+    keyed = texts.select("doc_id", text_key(), F.octet_length("text").alias("n_bytes"))
     keyed = written(keyed.distinct(), "text-keys")
-    clashing = written(keyed.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"), "clashing-ids")
-    keyed = keyed.join(clashing, "doc_id", "left_anti")
-    first = keyed.groupBy("text_key").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    copied = keyed.join(first.where("first_doc < last_doc"), "text_key").where("doc_id > first_doc")
-    return written(copied.select("doc_id", "n_bytes"), "repeated-texts"), clashing
+    return keyed, written(keyed.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"), "shared-ids")
+
 
+def text_key() -> Column:
+    return F.md5(F.col("text").cast("binary")).alias("text_key")
 
-def repeated_passages(texts: DataFrame) -> DataFrame:
+
+def with_own_ids(rows: DataFrame, shared_ids: DataFrame, text_key: Column) -> DataFrame:
+    """The rows, those under a shared id with a number of their own: one from 2^62 on, by id and text."""
+    own = F.xxhash64("doc_id", text_key).bitwiseAND(F.lit(LATE_IDS - 1)).bitwiseOR(F.lit(LATE_IDS))
+    marked = rows.join(shared_ids.withColumn("is_shared", F.lit(True)), "doc_id", "left")
+    return marked.withColumn("doc_id", F.when(F.col("is_shared"), own).otherwise(F.col("doc_id"))).drop("is_shared")
+
+
+def repeated_passages(texts: DataFrame, keyed: DataFrame) -> DataFrame:
     """``doc_id, start, end``: byte ranges of each document that smaller documents cover; ranges may overlap.
 
     A document whose whole text an earlier one has is covered as a whole; passages are
-    searched in the first document of each text only.
+    searched in the first document of each text only. ``keyed`` holds the documents' ids and text keys.
     """
-    copies, clashing = set_apart(texts)
+    first = keyed.groupBy("text_key").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    copies = keyed.join(first.where("first_doc < last_doc"), "text_key").where("doc_id > first_doc")
+    copies = written(copies.select("doc_id", "n_bytes"), "repeated-texts")
     whole = copies.where(F.col("n_bytes") >= MATCH_BYTES).select(
         "doc_id", F.lit(0).cast("long").alias("start"), F.col("n_bytes").cast("long").alias("end")
     )
-    apart = written(copies.select("doc_id").unionAll(clashing), "unsearched-ids")
-    segments = written(cut_segments(texts.join(apart, "doc_id", "left_anti"), texts), "segments")
+    segments = written(cut_segments(texts.join(copies, "doc_id", "left_anti"), texts), "segments")
     mark = F.xxhash64("content").alias("mark")
     distinct = written(segments.groupBy("key", "content").agg(F.min("doc_id").alias("doc_id")), "distinct-segments")
     crowded = written(distinct.groupBy("key").count().where(F.col("count") > CROWDED_ANCHOR).select("key"), "crowded")
@@ -353,16 +358,22 @@ def remove_repeats(
 ) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept (binary)`` of every document.
 
-    NULL and empty texts have nothing to remove. Repeated rows are one
-    document. Rows that have one id but different texts stay whole and cover nothing. ``kept`` may hold part of a character where a
-    passage ended inside it; with ``whole_characters`` such parts go too. ``carry`` adds the other columns as the struct ``carried``.
+    NULL and empty texts have nothing to remove. Repeated rows are one document. Different texts under one
+    id, or several without any, are documents of their own that come after all others.
+    ``kept`` may hold part of a character where a passage ended inside it; with ``whole_characters`` such parts go too.
+    ``carry`` adds the other columns as the struct ``carried``.
     """
-    covered = written(repeated_passages(text_rows(docs, id_col, text_col)), "repeated-passages")
+    texts = text_rows(docs, id_col, text_col)
+    keyed, shared_ids = text_keys(texts)
+    texts, keyed = with_own_ids(texts, shared_ids, text_key()), with_own_ids(keyed, shared_ids, F.col("text_key"))
+    covered = written(repeated_passages(texts.select("doc_id", "text"), keyed), "repeated-passages")
     by_doc = covered.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    rows = text_rows(docs, id_col, text_col, carry).join(by_doc, "doc_id", "left")
-    return map_texts(
-        rows.select("doc_id", "text", "ranges", *(["carried"] if carry else [])),
+    rows = text_rows(docs, id_col, text_col, carry).withColumn("given_id", F.col("doc_id"))
+    rows = with_own_ids(rows, shared_ids, text_key()).join(by_doc, "doc_id", "left")
+    left = map_texts(
+        rows.select("doc_id", "text", "ranges", "given_id", *(["carried"] if carry else [])),
         lambda texts, ranges: [without(*row, whole_characters) for row in zip(texts, ranges)],
         "n_bytes long, n_removed long, n_spans long, kept binary",
         inputs=2,
     )
+    return left.withColumn("doc_id", F.col("given_id")).drop("given_id")
