@@ -23,7 +23,7 @@ from fareline.functions.trips import TRIP_COLUMNS
 from fareline.operators import cleaning
 from fareline.operators.cleaning import TripWindow, first_failed_rule, rule_predicates
 from fareline.sources.tables import TRIP_SCHEMA_DDL, project_trips
-from fareline.streaming.state import use_disk_backed_state
+from fareline.streaming.state import start_with_state, use_disk_backed_state
 
 COUNTED_SCHEMA = f"{TRIP_SCHEMA_DDL}, copies BIGINT, rule STRING"
 
@@ -53,7 +53,7 @@ def start_clean_stream(spark: SparkSession, source_dir: str, schema: StructType
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_state(spark, writer)
 
 
 def _counted_trips(spark: SparkSession, out_dir: str) -> DataFrame:

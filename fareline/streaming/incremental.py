@@ -29,7 +29,7 @@ from fareline.operators.cleaning import TripWindow, all_rules, rule_predicates,
 from fareline.operators.reports import MONTHLY_REPORT_COLUMNS, WEEKLY_REPORT_COLUMNS
 from fareline.sources.report_files import WEEKLY_REPORT_SCHEMA
 from fareline.sources.tables import report_column_exprs
-from fareline.streaming.state import use_disk_backed_state
+from fareline.streaming.state import start_with_state, use_disk_backed_state
 
 WEEKLY_KEYS = [reports.DAY]
 MONTHLY_KEYS = ["rate_category", reports.DAY]
@@ -163,7 +163,7 @@ def _start(spark: SparkSession, source_dir: str, schema, partials, handler, chec
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_state(spark, writer)
 
 
 def start_weekly_report_stream(spark: SparkSession, source_dir: str, schema, out_dir: str, checkpoint_dir: str,

@@ -21,7 +21,7 @@ from fareline.functions.trips import TRIP_COLUMNS
 from fareline.operators import cleaning
 from fareline.operators.cleaning import TripWindow
 from fareline.sources.tables import TRIP_SCHEMA_DDL, report_column_exprs
-from fareline.streaming.state import use_disk_backed_state
+from fareline.streaming.state import start_with_state, use_disk_backed_state
 
 SIDES = ("trip_arrived_at", "reversal_arrived_at")
 MATCH_SCHEMA = f"{TRIP_SCHEMA_DDL}, {', '.join(f'{side} TIMESTAMP_NTZ' for side in SIDES)}"
@@ -59,7 +59,7 @@ def start_reversal_stream(spark: SparkSession, source_dir: str, schema: StructTy
     found = matches(reader.parquet(source_dir), window)
     writer = found.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_state(spark, writer)
 
 
 def reversed_trips(spark: SparkSession, out_dir: str) -> DataFrame:

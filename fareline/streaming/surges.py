@@ -20,7 +20,7 @@ from fareline import storage
 from fareline.functions.trips import PICKUP, TRIP_COLUMNS
 from fareline.operators.cleaning import TripWindow, all_rules, rule_predicates
 from fareline.sources.tables import report_column_exprs
-from fareline.streaming.state import use_disk_backed_state
+from fareline.streaming.state import start_with_state, use_disk_backed_state
 
 ZONE = "PULocationID"
 COUNT_SCHEMA = f"{ZONE} BIGINT, hour BIGINT, trips BIGINT"
@@ -52,7 +52,7 @@ def start_surge_stream(spark: SparkSession, source_dir: str, schema: StructType
     counts = hourly_pickups(reader.parquet(source_dir), window)
     writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_state(spark, writer)
 
 
 def surges(counts: DataFrame, min_trips: int = MIN_TRIPS, min_ratio: float = MIN_RATIO) -> DataFrame:
