@@ -126,6 +126,20 @@ def upsert_report(spark: SparkSession, root: str, report: DataFrame, keys: list[
     upsert(spark, root, report if stored is None else report.subtract(stored.select(*report.columns)), keys, batch_id)
 
 
+def upsert_changes(spark: SparkSession, out_dir: str, updates: DataFrame, keys: list[str], batch_id: int) -> tuple:
+    """Merges a micro-batch's changed partials into the stored ones, see ``upsert``.
+
+    The changes are written once, by all tasks of the batch. Everything after that reads these few
+    rows; a second use of ``updates`` would read the files and go through the state again.
+    """
+    changes = f"{out_dir}/changes/batch_id={batch_id}"
+    updates.write.mode("overwrite").parquet(changes)
+    stored = spark.read.schema(updates.schema).parquet(changes)
+    versions = upsert(spark, f"{out_dir}/stats", stored, keys, batch_id)
+    storage.remove_own(spark, changes)
+    return versions
+
+
 def _weekly_batch(out_dir: str, style: str):
     def handle(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
@@ -140,10 +154,9 @@ def _weekly_batch(out_dir: str, style: str):
     return handle
 
 
-def _monthly_batch(out_dir: str):
+def _monthly_batch(spark: SparkSession, out_dir: str):
     def handle(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        _, current = upsert(spark, f"{out_dir}/stats", updates, MONTHLY_KEYS, batch_id)
+        _, current = upsert_changes(spark, out_dir, updates, MONTHLY_KEYS, batch_id)
         report = monthly_report_from_partials(current)
         upsert_report(spark, f"{out_dir}/report", report, list(reports.MONTHLY_KEYS), batch_id)
 
@@ -181,7 +194,7 @@ def start_monthly_report_stream(spark: SparkSession, source_dir: str, schema, ou
     """Starts the stream that keeps the monthly report current."""
     return _start(
         spark, source_dir, schema, lambda raw: monthly_partials(clean_trip_stream(raw, window)),
-        _monthly_batch(out_dir), checkpoint_dir, files_per_batch, available_now,
+        _monthly_batch(spark, out_dir), checkpoint_dir, files_per_batch, available_now,
     )
 
 
