@@ -140,10 +140,9 @@ def upsert_changes(spark: SparkSession, out_dir: str, updates: DataFrame, keys:
     return versions
 
 
-def _weekly_batch(out_dir: str, style: str):
+def _weekly_batch(spark: SparkSession, out_dir: str, style: str):
     def handle(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        previous, current = upsert(spark, f"{out_dir}/stats", updates, WEEKLY_KEYS, batch_id)
+        previous, current = upsert_changes(spark, out_dir, updates, WEEKLY_KEYS, batch_id)
         report = weekly_report_from_partials(current, style)
         upsert_report(spark, f"{out_dir}/report", report, ["year_week"], batch_id)
         if previous is not None:
@@ -185,7 +184,7 @@ def start_weekly_report_stream(spark: SparkSession, source_dir: str, schema, out
     """Starts the stream that keeps the weekly report (and its revision log) current."""
     return _start(
         spark, source_dir, schema, lambda raw: weekly_partials(clean_trip_stream(raw, window)),
-        _weekly_batch(out_dir, style), checkpoint_dir, files_per_batch, available_now,
+        _weekly_batch(spark, out_dir, style), checkpoint_dir, files_per_batch, available_now,
     )
 
 
