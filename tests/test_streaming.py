@@ -163,3 +163,24 @@ def test_late_rows_complete_a_surge(spark):
         found.append([tuple(row) for row in surges.current_surges(spark, f"{root}/out").collect()])
     # The first week, with three trips in an hour, has nothing to compare with.
     assert found == [[], [], [(7, t(12, 9), t(12, 11), 7, 4, 0.0)]]
+
+
+def test_a_batch_is_read_once_and_keeps_few_state_partitions(spark):
+    for start in (incremental.start_weekly_report_stream, incremental.start_monthly_report_stream):
+        root = storage.output_dir(spark, "tests", f"stream-{uuid.uuid4().hex}")
+        storage.make_dirs(spark, f"{root}/arrivals")
+        typed = spark.createDataFrame([], SCHEMA).schema
+        partitions = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", "100")
+        try:
+            for n, rows in enumerate((FIRST, SECOND)):
+                _land(spark, rows, root, f"wave{n}")
+                query = start(spark, f"{root}/arrivals", typed, f"{root}/out", f"{root}/checkpoint", WINDOW)
+                query.awaitTermination()
+                batches = [p for p in query.recentProgress if p["numInputRows"]]
+                assert sum(p["numInputRows"] for p in batches) == len(rows)
+                most = 2 * spark.sparkContext.defaultParallelism
+                assert all(s["numShufflePartitions"] <= most for p in batches for s in p["stateOperators"])
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "100"
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
