@@ -5,7 +5,6 @@ from __future__ import annotations
 import sys
 import types
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fareline import storage
+from fareline.settings import session_settings
 
 CLEANUP_CONF = "spark.sql.shuffleDependency.fileCleanup.enabled"
 
@@ -52,21 +52,6 @@ def map_texts(
     return rows.mapInArrow(apply, result)
 
 
-@contextmanager
-def _session_conf(spark: SparkSession, settings: dict[str, str]):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def written(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     """Writes ``df`` once to a new folder under the shared root and reads it back.
 
@@ -76,7 +61,7 @@ def written(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     """
     spark = df.sparkSession
     path = storage.new_run_dir(spark, "corpus", name)
-    with _session_conf(spark, {CLEANUP_CONF: "true"}):
+    with session_settings(spark, {CLEANUP_CONF: "true"}):
         df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -21,25 +21,34 @@ from pyspark.sql import functions as F
 from fareline import storage
 from fareline.functions.trips import PICKUP
 from fareline.operators.cleaning import parse_instant
+from fareline.settings import session_settings
 from fareline.sinks.tables import write_partitioned
 from fareline.sources.tables import read_reconciled
 
 MONTH_COLUMN = "year_month"
 NULL_MONTH_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# A task that writes to at most so many files at once need not sort its rows.
+OPEN_FILES_CONF, MOST_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 100
 
 
 def month_folder(root: str, month: str | None) -> str:
     return f"{root.rstrip('/')}/{MONTH_COLUMN}={month if month is not None else NULL_MONTH_FOLDER}"
 
 
-def write_monthly_files(trips: DataFrame, root: str) -> None:
+def write_monthly_files(trips: DataFrame, root: str, single_files: bool = False) -> None:
     """Writes every raw row unchanged under its pick-up month; NULL pick-ups under the NULL month.
 
-    A rerun replaces the months it writes and leaves other months in place. Rows
-    arrive roughly in pick-up order, so each task holds few months and writes few files.
+    A rerun replaces the months it writes and leaves other months in place. A task sorts its
+    rows by month, so rows are first regrouped by month into partitions of the advisory size;
+    large input files would otherwise be sorted whole. With ``single_files`` each month is one
+    file, whatever its size, written without sorting.
     """
     keyed = trips.withColumn(MONTH_COLUMN, F.date_format(F.col(PICKUP), "yyyy-MM"))
-    write_partitioned(keyed, root, MONTH_COLUMN, replace_partitions_only=True)
+    if single_files:
+        with session_settings(trips.sparkSession, {OPEN_FILES_CONF: str(MOST_OPEN_FILES)}):
+            write_partitioned(keyed.repartition(MONTH_COLUMN), root, MONTH_COLUMN, replace_partitions_only=True)
+    else:
+        write_partitioned(keyed.hint("rebalance", MONTH_COLUMN), root, MONTH_COLUMN, replace_partitions_only=True)
 
 
 def rows_per_month(spark: SparkSession, root: str, months: list[str | None] | None = None) -> DataFrame:
