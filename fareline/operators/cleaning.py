@@ -141,9 +141,19 @@ def dedup_trips(trips: DataFrame) -> DataFrame:
     """Whole-row distinct of the six report columns; NULL equals NULL.
 
     Planned as a partial aggregate before the shuffle, so a row repeated millions of
-    times is collapsed inside each map task and never concentrates in one reducer.
+    times is collapsed inside each map task and never concentrates in one reducer. Rows are
+    dealt out in even parts before that, see ``in_even_parts``.
     """
-    return trips.select(*TRIP_COLUMNS).dropDuplicates()
+    return in_even_parts(trips.select(*TRIP_COLUMNS)).dropDuplicates()
+
+
+def in_even_parts(rows: DataFrame) -> DataFrame:
+    """The same rows in partitions of the advisory size, equal rows near each other.
+
+    A task that groups rows keeps all its different ones in memory. Read straight from a file that
+    can be a whole row group of many millions of rows, however small it is on disk.
+    """
+    return rows.hint("rebalance", *rows.columns)
 
 
 def filter_by_rule(trips: DataFrame, name: str, window: TripWindow | None = None,
