@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.functions.trips import PICKUP, TRIP_COLUMNS, rate_category, year_month
-from fareline.operators.cleaning import ntz_literal
+from fareline.operators.cleaning import in_even_parts, ntz_literal
 from fareline.sources.tables import report_column_exprs
 
 
@@ -23,7 +23,8 @@ def duplicate_profile(table: DataFrame, source_table: str) -> DataFrame:
     Spark's grouping treats NULL as equal to NULL and NaN as equal to NaN.
     """
     return (
-        table.groupBy(*table.columns)
+        in_even_parts(table)
+        .groupBy(*table.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .groupBy("copies")
         .agg(F.count(F.lit(1)).alias("groups"))
