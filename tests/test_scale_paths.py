@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fareline import storage
 from fareline.commands import report_run
 from fareline.functions.trips import TRIP_COLUMNS, exact_sum
-from fareline.operators import batch, cleaning
+from fareline.operators import batch, cleaning, profiles
 from fareline.operators.cleaning import TripWindow
 from fareline.plans import output_jobs
 from fareline.sources import monthly
@@ -170,3 +170,20 @@ def test_months_with_different_column_types_load_together(spark):
     types = dict(scanned.dtypes)
     assert types["passenger_count"] == "double" and types["RatecodeID"] == "double"
     assert sorted(r["passenger_count"] for r in scanned.collect()) == [1.0, 2.0]
+
+
+def test_rows_are_dealt_out_before_they_are_sorted_or_grouped(spark, sf0001):
+    trips = read_trips(spark, sf0001)
+    for grouped in (cleaning.dedup_trips(trips), profiles.duplicate_profile(trips, "taxi_trips")):
+        plan = grouped._jdf.queryExecution().executedPlan().toString()
+        assert plan.index("FileScan") > plan.rindex("REBALANCE") > plan.rindex("HashAggregate")
+    # Every task of this input holds rows of all three months.
+    months = [(dt.datetime(2023, 1 + i % 3, 2), dt.datetime(2023, 1 + i % 3, 3), 1.0, 2.0, 1.0, float(i)) for i in range(90)]
+    mixed = spark.createDataFrame(months, SCHEMA).repartition(4)
+    for single_files in (False, True):
+        root = storage.output_dir(spark, "tests", f"mixed-{uuid.uuid4().hex}")
+        monthly.write_monthly_files(mixed, root, single_files)
+        for month in ("2023-01", "2023-02", "2023-03"):
+            names = storage.list_names(spark, monthly.month_folder(root, month))
+            assert len([n for n in names if n.startswith("part-")]) == 1
+        assert monthly.rows_per_month(spark, root).agg(F.sum("rows")).first()[0] == 90
