@@ -38,17 +38,20 @@ def month_folder(root: str, month: str | None) -> str:
 def write_monthly_files(trips: DataFrame, root: str, single_files: bool = False) -> None:
     """Writes every raw row unchanged under its pick-up month; NULL pick-ups under the NULL month.
 
-    A rerun replaces the months it writes and leaves other months in place. A task sorts its
-    rows by month, so rows are first regrouped by month into partitions of the advisory size;
-    large input files would otherwise be sorted whole. With ``single_files`` each month is one
-    file, whatever its size, written without sorting.
+    A rerun replaces the months it writes and leaves other months in place. Rows are first
+    regrouped by month into partitions of the advisory size, so a task has few months and
+    writes them side by side, without sorting its rows. With ``single_files`` each month is
+    one file, whatever its size.
     """
     keyed = trips.withColumn(MONTH_COLUMN, F.date_format(F.col(PICKUP), "yyyy-MM"))
-    if single_files:
-        with session_settings(trips.sparkSession, {OPEN_FILES_CONF: str(MOST_OPEN_FILES)}):
-            write_partitioned(keyed.repartition(MONTH_COLUMN), root, MONTH_COLUMN, replace_partitions_only=True)
-    else:
-        write_partitioned(keyed.hint("rebalance", MONTH_COLUMN), root, MONTH_COLUMN, replace_partitions_only=True)
+    dealt = keyed.repartition(MONTH_COLUMN) if single_files else keyed.hint("rebalance", MONTH_COLUMN)
+    with unsorted_writes(trips.sparkSession):
+        write_partitioned(dealt, root, MONTH_COLUMN, replace_partitions_only=True)
+
+
+def unsorted_writes(spark: SparkSession):
+    """While this holds, tasks write rows of up to ``MOST_OPEN_FILES`` folders without sorting them first."""
+    return session_settings(spark, {OPEN_FILES_CONF: str(MOST_OPEN_FILES)})
 
 
 def rows_per_month(spark: SparkSession, root: str, months: list[str | None] | None = None) -> DataFrame:

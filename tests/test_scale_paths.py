@@ -187,3 +187,13 @@ def test_rows_are_dealt_out_before_they_are_sorted_or_grouped(spark, sf0001):
             names = storage.list_names(spark, monthly.month_folder(root, month))
             assert len([n for n in names if n.startswith("part-")]) == 1
         assert monthly.rows_per_month(spark, root).agg(F.sum("rows")).first()[0] == 90
+
+
+def test_monthly_files_are_written_without_sorting(spark, monkeypatch):
+    # A task that may keep several files open at once does not sort its rows by month.
+    seen = []
+    monkeypatch.setattr(monthly, "write_partitioned", lambda *_, **__: seen.append(spark.conf.get(monthly.OPEN_FILES_CONF)))
+    trips = spark.createDataFrame([(dt.datetime(2023, 1, 2), dt.datetime(2023, 1, 3), 1.0, 2.0, 1.0, 9.0)], SCHEMA)
+    for single_files in (False, True):
+        monthly.write_monthly_files(trips, "unused", single_files)
+    assert seen == [str(monthly.MOST_OPEN_FILES)] * 2
