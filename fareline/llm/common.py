@@ -16,6 +16,7 @@ from fareline import storage
 from fareline.settings import session_settings
 
 CLEANUP_CONF = "spark.sql.shuffleDependency.fileCleanup.enabled"
+ARROW_ROWS_CONF, MOST_ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
 
 
 def text_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: bool = False) -> DataFrame:
@@ -57,11 +58,14 @@ def written(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
 
     This cuts the lineage: what follows reads files that every executor sees, so a
     lost executor costs only its own tasks. The shuffle files that the write
-    needed are released as soon as it ends.
+    needed are released as soon as it ends. Rows go to Python in batches of at most
+    ``MOST_ARROW_ROWS``, as each may hold whole texts and a batch is in memory several times.
     """
     spark = df.sparkSession
     path = storage.new_run_dir(spark, "corpus", name)
-    with session_settings(spark, {CLEANUP_CONF: "true"}):
+    given = int(spark.conf.get(ARROW_ROWS_CONF))
+    rows = min(given, MOST_ARROW_ROWS) if given > 0 else MOST_ARROW_ROWS
+    with session_settings(spark, {CLEANUP_CONF: "true", ARROW_ROWS_CONF: str(rows)}):
         df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

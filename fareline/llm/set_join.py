@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from fareline.llm.common import batch_of, slices, text_rows, written
 from fareline.llm.components import connected_components
-from fareline.llm.shared_keys import Entries, shared_entries, text_groups
+from fareline.llm.shared_keys import Entries, pieces, shared_entries, text_groups
 
 SHINGLE_WORDS = 5
 SIZE_BITS = 31
@@ -80,6 +80,11 @@ def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
 
     A text of one to four words has one shingle, its whole sequence; one without words has none.
     """
+    return [found for piece in pieces(texts) for found in piece_sets(texts[piece])]
+
+
+def piece_sets(texts: list[bytes]) -> list[np.ndarray]:
+    """The same for texts that are hashed at once, in arrays of several times their size."""
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
     begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
     starts, words = word_hashes(data)

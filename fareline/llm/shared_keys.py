@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fareline.llm.common import batch_of, shuffle_width
 
 BATCH_CHARS = 4 << 20
+PIECE_CHARS = 512 << 10
 RANGE_BYTES = 16 << 20
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 KNOWN = np.uint64(1)
@@ -46,6 +47,18 @@ def text_groups(batches: Iterator[pa.RecordBatch], chars: int = BATCH_CHARS) ->
         yield np.array(ids, np.int64), texts
 
 
+def pieces(texts: list[bytes], chars: int = PIECE_CHARS) -> Iterator[slice]:
+    """Slices of consecutive texts of about ``chars`` bytes, for work that needs many bytes of memory for each one."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size >= chars:
+            yield slice(start, i + 1)
+            start, size = i + 1, 0
+    if start < len(texts):
+        yield slice(start, len(texts))
+
+
 def group_starts(sorted_values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     return np.flatnonzero(np.concatenate(([True], sorted_values[1:] != sorted_values[:-1])))

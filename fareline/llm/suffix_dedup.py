@@ -29,8 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.common import batch_of, map_texts, text_rows, written
-from fareline.llm.set_join import mix
-from fareline.llm.shared_keys import Entries, group_starts, shared_entries
+from fareline.llm.set_join import joined, mix
+from fareline.llm.shared_keys import Entries, group_starts, pieces, shared_entries
 
 MATCH_BYTES = 50
 ANCHOR_BYTES = 24
@@ -73,6 +73,11 @@ def anchored_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def anchor_entries(ids: np.ndarray, texts: list[bytes]) -> Entries:
     """The runs of some texts; infos hold the run's start and number of windows."""
+    return joined([piece_entries(ids[piece], texts[piece]) for piece in pieces(texts)])
+
+
+def piece_entries(ids: np.ndarray, texts: list[bytes]) -> Entries:
+    """The same for texts that are hashed at once, in arrays of several times their size."""
     separator = bytes([NEVER_IN_UTF8]) * MATCH_BYTES
     data = np.frombuffer(separator.join(texts), np.uint8)
     lengths = np.array([len(t) for t in texts])
