@@ -35,8 +35,10 @@ from fareline.llm.shared_keys import Entries, group_starts, pieces, shared_entri
 MATCH_BYTES = 50
 ANCHOR_BYTES = 24
 RUN_WINDOWS = 128
-SHARD_BYTES = 4 << 20
 CROWDED_ANCHOR = 5_000
+# Sorting takes about 100 bytes of memory for each one. All segments of an anchor fit, so it lies in two shards at most.
+SHARD_BYTES = CROWDED_ANCHOR * (RUN_WINDOWS + MATCH_BYTES - 1)
+LOOK_UP_WINDOWS = 10_000
 LATE_IDS = 1 << 62
 NEVER_IN_UTF8 = 0xFF
 RUN = pa.struct([("from", pa.int32()), ("until", pa.int32()), ("first_doc", pa.int64())])
@@ -185,8 +187,14 @@ class Shard:
         own = np.flatnonzero(self.keys == key)
         return np.concatenate([np.arange(self.windows[i]) + self.begins[i] for i in own])
 
-    def look_up(self, windows: np.ndarray) -> np.ndarray:
-        """The smallest document of each window (a row of bytes) in this shard, by binary search; -1 if absent."""
+    def look_up(self, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The smallest document in this shard of each window of another text; -1 if absent."""
+        place = np.arange(MATCH_BYTES)
+        parts = [starts[i : i + LOOK_UP_WINDOWS] for i in range(0, len(starts), LOOK_UP_WINDOWS)]
+        return np.concatenate([self.search(text[part[:, None] + place]) for part in parts])
+
+    def search(self, windows: np.ndarray) -> np.ndarray:
+        """The same for windows given as rows of bytes, by binary search."""
         low, high = np.zeros(len(windows), np.int64), np.full(len(windows), len(self.order))
         padded = np.concatenate((self.text, np.zeros(MATCH_BYTES, np.uint8)))
         place = np.arange(MATCH_BYTES)
@@ -207,10 +215,9 @@ class Shard:
         key = later.keys[0]
         if self.keys[-1] != key:
             return
-        place = np.arange(MATCH_BYTES)
         mine, theirs = self.windows_of(key), later.windows_of(key)
-        from_later = later.look_up(self.text[mine[:, None] + place])
-        from_mine = self.look_up(later.text[theirs[:, None] + place])
+        from_later = later.look_up(self.text, mine)
+        from_mine = self.look_up(later.text, theirs)
         self.first[mine] = np.where(from_later >= 0, np.minimum(self.first[mine], from_later), self.first[mine])
         later.first[theirs] = np.where(from_mine >= 0, np.minimum(later.first[theirs], from_mine), later.first[theirs])
 
