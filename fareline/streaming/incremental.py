@@ -83,13 +83,15 @@ _WRITTEN_HERE: dict[str, set[int]] = {}
 def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: list[str], batch_id: int) -> tuple:
     """Merges updated rows by key into the newest earlier version and writes version ``batch_id``.
 
-    Returns (previous version or None, new version), both small report tables. Once
+    Returns (previous version or None, new version), both small report tables in one
+    partition, so that reports are made from them without shuffles. Once
     the new version is written, versions this process wrote before the previous one
     are removed; the previous version stays, as a replay of this batch merges into it.
     """
     earlier = [v for v in _versions(spark, root) if v < batch_id]
     previous_id = earlier[-1] if earlier else None
-    previous = spark.read.parquet(f"{root}/v={previous_id}") if previous_id is not None else None
+    read = lambda v: spark.read.schema(updates.schema).parquet(f"{root}/v={v}").coalesce(1)
+    previous = read(previous_id) if previous_id is not None else None
     merged = updates if previous is None else previous.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
     merged.coalesce(1).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
     written = _WRITTEN_HERE.setdefault(root, set())
@@ -98,7 +100,7 @@ def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: list[str],
         if previous_id is not None and v < previous_id:
             storage.remove_own(spark, f"{root}/v={v}")
             written.discard(v)
-    return previous, spark.read.parquet(f"{root}/v={batch_id}")
+    return previous, read(batch_id)
 
 
 MONTHLY_REPORT_SCHEMA = (
@@ -120,10 +122,11 @@ def revisions(before: DataFrame, after: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def upsert_report(spark: SparkSession, root: str, report: DataFrame, keys: list[str], batch_id: int) -> None:
-    """Upserts the rows of a finished report that are new or changed into its stored table."""
+def upsert_report(spark: SparkSession, root: str, report: DataFrame, keys: list[str], batch_id: int) -> tuple:
+    """Upserts the rows of a finished report that are new or changed into its stored table, see ``upsert``."""
     stored = latest_version(spark, root, before=batch_id)
-    upsert(spark, root, report if stored is None else report.subtract(stored.select(*report.columns)), keys, batch_id)
+    changed = report if stored is None else report.subtract(stored.select(*report.columns).coalesce(1))
+    return upsert(spark, root, changed, keys, batch_id)
 
 
 def upsert_changes(spark: SparkSession, out_dir: str, updates: DataFrame, keys: list[str], batch_id: int) -> tuple:
@@ -142,12 +145,11 @@ def upsert_changes(spark: SparkSession, out_dir: str, updates: DataFrame, keys:
 
 def _weekly_batch(spark: SparkSession, out_dir: str, style: str):
     def handle(updates: DataFrame, batch_id: int) -> None:
-        previous, current = upsert_changes(spark, out_dir, updates, WEEKLY_KEYS, batch_id)
-        report = weekly_report_from_partials(current, style)
-        upsert_report(spark, f"{out_dir}/report", report, ["year_week"], batch_id)
-        if previous is not None:
-            before = weekly_report_from_partials(previous, style)
-            log = revisions(before, weekly_report_from_partials(current, style), batch_id)
+        _, days = upsert_changes(spark, out_dir, updates, WEEKLY_KEYS, batch_id)
+        report = weekly_report_from_partials(days, style)
+        before, after = upsert_report(spark, f"{out_dir}/report", report, ["year_week"], batch_id)
+        if before is not None:
+            log = revisions(before, after, batch_id)
             log.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/revisions/batch_id={batch_id}")
 
     return handle

@@ -104,6 +104,15 @@ def test_report_versions_do_not_pile_up(spark):
     assert latest == {0: 4, 1: 3}
 
 
+def test_stored_report_tables_are_grouped_without_a_shuffle(spark):
+    root = storage.output_dir(spark, "tests", f"small-{uuid.uuid4().hex}")
+    for batch_id in range(2):
+        rows = spark.createDataFrame([(batch_id, 1)], "k INT, v INT")
+        previous, current = incremental.upsert(spark, root, rows, ["k"], batch_id)
+    for stored in (previous, current):
+        assert "Exchange" not in stored.groupBy("k").count()._jdf.queryExecution().executedPlan().toString()
+
+
 def test_executor_functions_load_where_the_package_is_not_installed(tmp_path):
     import os
     import subprocess
