@@ -147,13 +147,15 @@ def dedup_trips(trips: DataFrame) -> DataFrame:
     return in_even_parts(trips.select(*TRIP_COLUMNS)).dropDuplicates()
 
 
-def in_even_parts(rows: DataFrame) -> DataFrame:
-    """The same rows in partitions of the advisory size, equal rows near each other.
+def in_even_parts(rows: DataFrame, *keys: str) -> DataFrame:
+    """The same rows in as many partitions as the session has for shuffles, rows with equal ``keys`` together.
 
-    A task that groups rows keeps all its different ones in memory. Read straight from a file that
-    can be a whole row group of many millions of rows, however small it is on disk.
+    Without keys only equal rows are. A task that groups rows keeps all its different ones in memory.
+    Read straight from a file that can be a whole row group of many millions of rows, and partitions
+    merged up to the advisory size need over ten times that size once they are grouped.
     """
-    return rows.hint("rebalance", *rows.columns)
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(parts, *(keys or rows.columns))
 
 
 def filter_by_rule(trips: DataFrame, name: str, window: TripWindow | None = None,

@@ -163,14 +163,16 @@ def daily_peak_trips(spark: SparkSession, tables_dir: str, start: str = FULL_STA
         F.struct(F.col(PICKUP).alias("at"), F.lit(1).alias("change")),
         F.struct(F.col(DROPOFF).alias("at"), F.lit(-1).alias("change")),
     )
-    moments = clean.select(F.explode(ends).alias("e")).groupBy("e.at").agg(F.sum("e.change").alias("change"))
+    changes = clean.select(F.explode(ends).alias("e")).select("e.*")
+    moments = cleaning.in_even_parts(changes, "at").groupBy("at").agg(F.sum("change").alias("change"))
     by_day = moments.withColumn("day", F.to_date("at"))
     # One row at midnight of every day, so that days on which nothing starts or ends count too.
     span = by_day.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first IS NOT NULL")
     midnights = span.select(F.explode(F.sequence("first", "last")).alias("day")).select(
         F.col("day").cast("timestamp_ntz").alias("at"), F.lit(0).cast("long").alias("change"), "day"
     )
-    all_moments = by_day.unionByName(midnights).groupBy("day", "at").agg(F.sum("change").alias("change"))
+    dealt = cleaning.in_even_parts(by_day.unionByName(midnights), "day")
+    all_moments = dealt.groupBy("day", "at").agg(F.sum("change").alias("change"))
     earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         all_moments.groupBy("day")

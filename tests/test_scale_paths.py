@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import uuid
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from fareline.commands import report_run
 from fareline.functions.trips import TRIP_COLUMNS, exact_sum
 from fareline.operators import batch, cleaning, profiles
 from fareline.operators.cleaning import TripWindow
-from fareline.plans import output_jobs
+from fareline.plans import feed_jobs, output_jobs
 from fareline.sources import monthly
 from fareline.sources.tables import project_trips, read_reconciled, read_trips
 
@@ -176,7 +177,7 @@ def test_rows_are_dealt_out_before_they_are_sorted_or_grouped(spark, sf0001):
     trips = read_trips(spark, sf0001)
     for grouped in (cleaning.dedup_trips(trips), profiles.duplicate_profile(trips, "taxi_trips")):
         plan = grouped._jdf.queryExecution().executedPlan().toString()
-        assert plan.index("FileScan") > plan.rindex("REBALANCE") > plan.rindex("HashAggregate")
+        assert plan.index("FileScan") > plan.rindex("REPARTITION_BY_NUM") > plan.rindex("HashAggregate")
     # Every task of this input holds rows of all three months.
     months = [(dt.datetime(2023, 1 + i % 3, 2), dt.datetime(2023, 1 + i % 3, 3), 1.0, 2.0, 1.0, float(i)) for i in range(90)]
     mixed = spark.createDataFrame(months, SCHEMA).repartition(4)
@@ -189,6 +190,14 @@ def test_rows_are_dealt_out_before_they_are_sorted_or_grouped(spark, sf0001):
         assert monthly.rows_per_month(spark, root).agg(F.sum("rows")).first()[0] == 90
 
 
+def test_trips_are_not_merged_into_large_tasks_before_they_are_grouped(spark, sf0001):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert cleaning.dedup_trips(read_trips(spark, sf0001)).rdd.getNumPartitions() == parts
+    plan = feed_jobs.daily_peak_trips(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    for key in ("at", "day"):
+        assert re.search(rf"hashpartitioning\({key}#\d+, {parts}\), REPARTITION_BY_NUM", plan)
+
+
 def test_monthly_files_are_written_without_sorting(spark, monkeypatch):
     # A task that may keep several files open at once does not sort its rows by month.
     seen = []
