@@ -140,9 +140,7 @@ def first_failed_rule(rules: list[tuple[str, Column]]) -> Column:
 def dedup_trips(trips: DataFrame) -> DataFrame:
     """Whole-row distinct of the six report columns; NULL equals NULL.
 
-    Planned as a partial aggregate before the shuffle, so a row repeated millions of
-    times is collapsed inside each map task and never concentrates in one reducer. Rows are
-    dealt out in even parts before that, see ``in_even_parts``.
+    Rows are dealt out first, see ``in_even_parts``. All copies of a row meet in one task, which keeps one of them.
     """
     return in_even_parts(trips.select(*TRIP_COLUMNS)).dropDuplicates()
 
